@@ -278,7 +278,7 @@ def reviews(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, "reviews")
     rows = latest.select("url", F.posexplode(review_blocks("html")).alias("p", "r"))
     return rows.select(
-        "url", F.substring_index("url", "/reviews", 1).alias("movie_url"),
+        "url", F.regexp_extract("url", "^(.*)/reviews", 1).alias("movie_url"),
         F.col("url").endswith("?type=top_critics").alias("top_critics"),
         (F.col("p") + 1).cast("int").alias("pos"),
         F.col("r.reviewer").alias("reviewer"),
