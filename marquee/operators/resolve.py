@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.similarity import match_ratio
-from marquee.functions.text import lower_query, movie_slug, search_url, slug_title
+from marquee.functions.text import lower_query, movie_slug, search_url, slug_title, strip_ws
 from marquee.operators.keys import surrogate_keys
 from marquee.operators.responses import (REVIEW_SITE, details_rows, id_search_hits,
                                          movie_details, site_search_hits)
@@ -39,8 +39,7 @@ def resolve_title_ids(titles: DataFrame, responses: DataFrame) -> DataFrame:
     status: resolved, no_response (no id-search response), no_hits (empty
     results), no_details (no details response for the hit).
     """
-    hits = id_search_hits(responses).withColumn("t", F.regexp_replace(
-        "query", "(?U)^[\\s\\x{1c}-\\x{1f}]+|[\\s\\x{1c}-\\x{1f}]+$", ""))
+    hits = id_search_hits(responses).withColumn("t", strip_ws("query"))
     per_title = hits.groupBy("t").agg(
         F.min(F.when(F.col("pos") == 1, F.struct("query", "id"))).alias("first"))
     details = movie_details(responses).where(F.col("id").isNotNull()).groupBy("id").agg(
@@ -157,5 +156,5 @@ def append_synopses(stored: DataFrame | None, candidates: DataFrame, next_id: in
     fresh = candidates if stored is None else candidates.join(
         stored.select("title_id"), "title_id", "left_anti")
     keyed = surrogate_keys(fresh, "synopsis_id", order_by=["added", "title_id"],
-                           bucket_by=["added"], start=next_id)
+                           bucket_by=["added", F.substring("title_id", 1, 6)], start=next_id)
     return keyed.select("synopsis_id", "title_id", "synopsis", "added")

@@ -21,6 +21,10 @@ from marquee.plans.resolution import movie_urls, resolved_ids
 from marquee.session import run_dir
 from marquee.sources import chart_files, warehouse
 
+# Keys ordered by title are numbered per leading-text bucket; three characters
+# spread common openings ("THE ...") over many tasks.
+TITLE_BUCKET_CHARS = 3
+
 RATINGS_COLUMNS = ["rating_id", "title", "title_id", "imdb_rating", "tomato_meter",
                    "audience_score"]
 
@@ -123,7 +127,7 @@ def ratings(spark: SparkSession, root: str) -> DataFrame:
                        F.when(catalog_id, F.col("tomato_meter")).alias("tomato_meter"),
                        F.when(catalog_id, F.col("audience_score")).alias("audience_score"))
     keyed = surrogate_keys(rows, "rating_id", order_by=["title"],
-                           bucket_by=[F.substring("title", 1, 1)])
+                           bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
     return keyed.select(*RATINGS_COLUMNS)
 
 
@@ -158,7 +162,7 @@ def critic_reviews(spark: SparkSession, root: str) -> DataFrame:
     keyed = surrogate_keys(rows, "review_id",
                            order_by=["title", F.col("pos").asc_nulls_first(), "source",
                                      "reviewer", "review"],
-                           bucket_by=[F.substring("title", 1, 1)])
+                           bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
     return keyed.select(*REVIEW_COLUMNS)
 
 

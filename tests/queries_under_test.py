@@ -49,3 +49,31 @@ QUERIES = {
     "director_chart_counts": resolution.director_chart_counts,
     "audit_foreign_keys": jobs.audit_foreign_keys,
 }
+
+# Queries that only build a plan (nothing is written before an action).
+PLAN_ONLY = {
+    **{k: v for k, v in QUERIES.items()
+       if k not in {"chart_snapshots", "clean_chart_lines", "chart_history_backfill", "scd2_merge",
+                    "scd2_first_load", "snapshot_for_date", "chart_csv_export", "catalog_ingest",
+                    "synopsis_refresh"}},
+    "approx_distinct_titles": charts.approx_distinct_titles,
+    "approx_top_titles": charts.approx_top_titles,
+    "approx_rating_quantiles": catalog.approx_rating_quantiles,
+    "extract_listing_links": pages.extract_listing_links,
+    "extract_product_details": pages.extract_product_details,
+    "extract_review_scores": pages.extract_review_scores,
+    "extract_movie_info": pages.extract_movie_info,
+    "extract_reviews": pages.extract_reviews,
+    "extract_search_hit": pages.extract_search_hit,
+    "extract_highest_rated": pages.extract_highest_rated,
+    "extract_filmography": pages.extract_filmography,
+    "extract_director_credits": pages.extract_director_credits,
+    "reviews_with_fallback": pages.reviews_with_fallback,
+    "reviewer_activity": pages.reviewer_activity,
+    "landed_snapshots": pages.landed_snapshots,
+    "fuzzy_title_match": resolution.fuzzy_title_match,
+    "resolve_movie_url": resolution.resolve_movie_url,
+    "review_urls": resolution.review_urls,
+    "match_quality_report": resolution.match_quality_report,
+    "current_chart_report": jobs.current_chart_report,
+}
