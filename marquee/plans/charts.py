@@ -105,29 +105,30 @@ def chart_history_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _before_latest(spark: SparkSession, root: str):
+    """The newest run date, the history of all earlier snapshots and the newest snapshot."""
     snapshot_rows = snapshots_of(spark, root)
     newest = newest_run_date(spark, root)
     earlier = snapshot_rows.where(F.col("run_date") < F.lit(newest))
     latest = snapshot_rows.where(F.col("run_date") == F.lit(newest)).select(
         "store_id", "product_id", "title", "ordering")
-    return newest, scd2.history_from_snapshots(earlier), latest
+    return newest, earlier, latest
 
 
 def scd2_classify(spark: SparkSession, root: str) -> DataFrame:
-    _, history, latest = _before_latest(spark, root)
-    pairs = scd2.classify(history, latest)
+    _, earlier, latest = _before_latest(spark, root)
+    pairs = scd2.classify(scd2.history_from_snapshots(earlier), latest)
     return pairs.select("store_id", "product_id", "action", "old_title", "new_title",
                         "old_ordering", "new_ordering")
 
 
 def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the newest run date into the history stored before it."""
-    newest, history, latest = _before_latest(spark, root)
+    """Merge the newest run date into the history stored as of the date before it."""
+    newest, earlier, latest = _before_latest(spark, root)
     out = run_dir(spark, "chart_history")
-    stored_before = history.agg(F.max("start_date")).first()[0]
-    if stored_before is not None:
-        scd2.write_partition(history, out, stored_before)
-    return scd2.merge_stored(spark, out, latest, newest)
+    stored_day = earlier.agg(F.max("run_date")).first()[0]
+    if stored_day is not None:
+        scd2.write_partition(scd2.history_from_snapshots(earlier), out, stored_day)
+    return scd2.merge_stored(spark, out, latest, newest, allow_empty=True)
 
 
 def current_chart(spark: SparkSession, root: str) -> DataFrame:
