@@ -71,18 +71,18 @@ def number_versions(versions: DataFrame, start: int = 1,
     return keyed.select(*HISTORY_COLUMNS)
 
 
-def history_from_snapshots(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
-                           key: Sequence[str] = KEY,
-                           tracked: Sequence[str] = TRACKED) -> DataFrame:
-    """The whole type-2 history after folding every snapshot date in order.
+def version_spans(rows: DataFrame, scope: Sequence[str] = SCOPE, key: Sequence[str] = KEY,
+                  tracked: Sequence[str] = TRACKED, carry: Sequence[str] = ()) -> DataFrame:
+    """Versions of the keys in ``rows`` (one row per chart, key and run date).
 
-    ``snapshots`` holds one row per (chart, key, run_date) with the tracked
-    columns, as ``chart_snapshots`` gives it.
+    Returns one row per version: keys, tracked columns, start_date, end_date,
+    is_current and the ``carry`` columns of the version's first row.  One
+    shuffle by key; every key holds at most one row per run date.
     """
-    scope, key, tracked = list(scope), list(key), list(tracked)
+    scope, key, tracked, carry = list(scope), list(key), list(tracked), list(carry)
     keys = scope + key
-    dates = snapshot_dates(snapshots, tuple(scope))
-    rows = snapshots.select(*keys, "run_date", *tracked).join(dates, scope + ["run_date"])
+    dates = snapshot_dates(rows, tuple(scope))
+    rows = rows.select(*keys, "run_date", *tracked, *carry).join(dates, scope + ["run_date"])
     w = Window.partitionBy(*keys).orderBy("run_date")
     unchanged = F.lit(True)
     for t in tracked:
@@ -97,10 +97,54 @@ def history_from_snapshots(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
     marked = starts.withColumn("__end", end_if_last)
     ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     spans = marked.withColumn("end_date", F.first("__end", ignorenulls=True).over(ahead))
-    versions = spans.where("__start").select(
+    return spans.where("__start").select(
         *keys, *tracked, (F.col("end_date") == _open_end()).alias("is_current"),
-        F.col("run_date").alias("start_date"), "end_date")
-    return number_versions(versions, 1, scope, key)
+        F.col("run_date").alias("start_date"), "end_date", *carry)
+
+
+def history_from_snapshots(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
+                           key: Sequence[str] = KEY,
+                           tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """The whole type-2 history after folding every snapshot date in order.
+
+    ``snapshots`` holds one row per (chart, key, run_date) with the tracked
+    columns, as ``chart_snapshots`` gives it.
+    """
+    return number_versions(version_spans(snapshots, scope, key, tracked), 1, scope, key)
+
+
+def extend_history(open_rows: DataFrame, as_of: dt.date, snapshots: DataFrame, next_id: int,
+                   scope: Sequence[str] = SCOPE, key: Sequence[str] = KEY,
+                   tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """Continue a history from its open versions with snapshots dated after ``as_of``.
+
+    ``open_rows`` are the current versions of a history complete up to
+    ``as_of``; they equal each chart's latest snapshot, so they stand in for
+    it as rows dated ``as_of``.  A version that starts at such a row continues
+    the stored one (same key, same start); every other version is new and
+    takes keys from ``next_id`` in the order start_date, ordering, chart, key.
+    Returns the versions this step touched (continued, closed or new) plus
+    the untouched open rows of charts without a new snapshot.  Closed versions
+    outside ``open_rows`` never change, so the caller keeps them as they are.
+    """
+    scope, key, tracked = list(scope), list(key), list(tracked)
+    keys = scope + key
+    charts = snapshots.select(*scope).distinct()
+    carried = open_rows.join(charts, scope, "left_semi")
+    idle = open_rows.join(charts, scope, "left_anti")
+    stand_in = carried.select(*keys, F.lit(as_of).alias("run_date"), *tracked,
+                              F.col("rental_id").alias("__rid"),
+                              F.col("start_date").alias("__from"))
+    new = snapshots.select(*keys, "run_date", *tracked, F.lit(None).cast("bigint").alias("__rid"),
+                           F.lit(None).cast("date").alias("__from"))
+    spans = version_spans(stand_in.unionByName(new), scope, key, tracked, ["__rid", "__from"])
+    continued = spans.where(F.col("__rid").isNotNull()).select(
+        F.col("__rid").alias("rental_id"), *keys, *tracked, "is_current",
+        F.col("__from").alias("start_date"), "end_date")
+    fresh = number_versions(spans.where(F.col("__rid").isNull()).drop("__rid", "__from"),
+                            next_id, scope, key)
+    return (idle.select(*HISTORY_COLUMNS).unionByName(continued.select(*HISTORY_COLUMNS))
+            .unionByName(fresh))
 
 
 def first_load(snapshots: DataFrame, scope: Sequence[str] = SCOPE,

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import chart_stats, scd2, snapshots as snaps
+from marquee.operators import chart_stats, history_log, scd2, snapshots as snaps
 from marquee.session import run_dir
 from marquee.sources import chart_files
 from marquee.sources.tables import read_table
@@ -92,16 +92,22 @@ def scd2_first_load(spark: SparkSession, root: str) -> DataFrame:
     return first
 
 
-def chart_history_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The whole history in one pass, stored as the partition of the last date."""
-    snapshot_rows = snapshots_of(spark, root)
-    history = scd2.history_from_snapshots(snapshot_rows)
-    last = snapshot_rows.agg(F.max("run_date")).first()[0]
-    if last is None:
-        return history
+# Run dates applied per persisted step of the backfill; 1 persists after every date.
+BACKFILL_DATES_PER_STEP = 26
+
+
+def chart_history_backfill(spark: SparkSession, root: str,
+                           dates_per_step: int = BACKFILL_DATES_PER_STEP) -> DataFrame:
+    """Rebuild the whole history from the stored snapshot partitions, step by step.
+
+    Each step applies the next run dates to the open versions of the step
+    before and persists its result, so a stopped backfill resumes after its
+    last committed step.
+    """
     out = run_dir(spark, "chart_history")
-    scd2.write_partition(history, out, last)
-    return scd2.read_partition(spark, out, last)
+    chart_files.write_snapshots(snapshots_of(spark, root), out + "/snapshots")
+    stored = chart_files.read_snapshots(spark, out + "/snapshots")
+    return history_log.advance_history(spark, out + "/history", stored, dates_per_step)
 
 
 def _before_latest(spark: SparkSession, root: str):

@@ -1,11 +1,11 @@
 """Chart history kept current from streamed chart rows.
 
-After each micro-batch the history is rebuilt from every landed snapshot and
-stored as a version keyed by the batch id.  A late capture or same-day rerun
-therefore replaces its date's snapshot and renumbers versions from that date
-on, exactly as a backfill over the whole table would; a replayed batch
-rewrites the same version.  The rebuild is the one-pass history, one shuffle
-by key, so it costs far less than a fold from the changed date forward.
+Each micro-batch is landed under its batch id (a replay overwrites the same
+folder) and the stored history is advanced: from its last step when the batch
+holds only newer run dates, or rebuilt from the last step before the batch's
+earliest run date when it brings a late capture or a same-day rerun.  Keys of
+versions that began before that step never change, and the result equals a
+backfill over everything landed, row for row.
 """
 
 from __future__ import annotations
@@ -13,33 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import scd2
+from marquee.operators import history_log
 from marquee.operators import snapshots as snaps
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
 from marquee.streaming.common import file_stream, run_until_drained, write_batch
 
+# Run dates per persisted history step; a late capture redoes at most one step's dates.
+STREAM_DATES_PER_STEP = 26
+
 
 def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
+                       dates_per_step: int = STREAM_DATES_PER_STEP,
                        name: str = "chart_history") -> DataFrame:
-    landing, versions = out + "/landed", out + "/history"
+    landing, history = out + "/landed", out + "/history"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(snaps.latest_captures(batch).distinct(), landing, batch_id)
+        earliest = batch.agg(F.min("run_date")).first()[0]
+        if earliest is None:
+            return
         rows = snaps.chart_snapshots(spark.read.parquet(landing).drop("batch_id"))
-        write_batch(scd2.history_from_snapshots(rows), versions, batch_id)
+        history_log.advance_history(spark, history, rows, dates_per_step, rebuild_from=earliest)
 
     run_until_drained(stream, handle, out + "/checkpoint", name)
-    return latest_version(spark, versions)
-
-
-def latest_version(spark: SparkSession, versions: str) -> DataFrame:
-    """The history written by the newest committed batch."""
-    stored = spark.read.parquet(versions)
-    newest = stored.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return scd2.empty_history(spark)
-    return spark.read.parquet(f"{versions}/batch_id={newest}").select(*scd2.HISTORY_COLUMNS)
+    return history_log.read_history(spark, history)
 
 
 def chart_stream_merge(spark: SparkSession, root: str) -> DataFrame:

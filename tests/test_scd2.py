@@ -162,3 +162,23 @@ def test_one_pass_equals_in_memory_fold(spark, raw):
         merged = scd2.merge(history, snap, day, scd2.next_key(history))
         history = spark.createDataFrame(merged.collect(), scd2.HISTORY_SCHEMA)
     assert history_rows(scd2.history_from_snapshots(df)) == history_rows(history)
+
+
+def test_stepped_history_resumes_and_rebuilds(spark, data_dir, tmp_path):
+    from marquee.operators import history_log
+    rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
+    want = history_rows(scd2.history_from_snapshots(rows))
+    root = str(tmp_path / "log")
+    cut = D(2023, 9, 1)
+    # A stopped backfill: only the dates before the cut were applied.
+    history_log.advance_history(spark, root, rows.where(F.col("run_date") < F.lit(cut)), 10)
+    resumed = history_log.advance_history(spark, root, rows, 10)
+    assert history_rows(resumed) == want
+    # A late capture: rebuild from a date in the middle with the same input.
+    again = history_log.advance_history(spark, root, rows, 10, rebuild_from=D(2024, 3, 4))
+    assert history_rows(again) == want
+    assert history_rows(history_log.read_history(spark, root)) == want
+    per_date = history_log.advance_history(
+        spark, str(tmp_path / "daily"), rows.where(F.col("run_date") >= F.lit(D(2024, 10, 1))), 1)
+    assert history_rows(per_date) == history_rows(
+        scd2.history_from_snapshots(rows.where(F.col("run_date") >= F.lit(D(2024, 10, 1)))))
