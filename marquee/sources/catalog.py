@@ -116,6 +116,16 @@ CONFORM = {
 }
 
 
+# File name of each dump as published: dots instead of underscores, gzip TSV.
+DUMP_FILES = {name: name.replace("_", ".") + ".tsv.gz" for name in DUMP_COLUMNS}
+
+
+def read_dump_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six dumps of a landed folder (``title.basics.tsv.gz`` and so on)."""
+    return {name: read_dump_tsv(spark, f"{folder.rstrip('/')}/{file}", name)
+            for name, file in DUMP_FILES.items()}
+
+
 def ingest(raw_dumps: dict[str, DataFrame], out_root: str) -> dict[str, str]:
     """Conform each dump and write its table below ``out_root``, replacing it.
 

@@ -102,3 +102,33 @@ def test_snapshot_partitions_replace_only_their_date(spark, tmp_path):
     assert got == [(d1, 10), (d2, 12)]
     assert [r.product_id for r in chart_files.read_snapshots(spark, path, d1).collect()] == [10]
     assert chart_files.read_snapshots(spark, path, dt.date(2030, 1, 1)).count() == 0
+
+
+def test_legacy_chart_files_rank_by_line(spark, tmp_path):
+    # Made-up chart file in the older layout: no rank column, quoted synopses.
+    text = ('title,year,synopsis\n'
+            '"THE ""QUOTED"" ONE",2001,"A synopsis, with a comma ... READ MORE"\n'
+            'NIÑO (SPANISH),1999,\n'
+            'LAST,,"Plain"\n')
+    (tmp_path / "rentals-list-2022-03-01.csv").write_text(text, encoding="utf-8")
+    got = [(r.run_date.isoformat(), r.ordering, r.title, r.year, r.synopsis)
+           for r in chart_files.read_legacy_chart_csv(spark, str(tmp_path)).orderBy("ordering")
+           .collect()]
+    assert got == [("2022-03-01", 1, 'THE "QUOTED" ONE', 2001,
+                    "A synopsis, with a comma ... READ MORE"),
+                   ("2022-03-01", 2, "NIÑO (SPANISH)", 1999, None),
+                   ("2022-03-01", 3, "LAST", None, "Plain")]
+
+
+def test_dump_folder_ingest(spark, tmp_path):
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    for name, cols in catalog.DUMP_COLUMNS.items():
+        # Made-up single-row dumps.
+        with gzip.open(folder / catalog.DUMP_FILES[name], "wt", encoding="utf-8") as f:
+            f.write("\t".join(cols) + "\n" + "\t".join(["\\N"] * len(cols)) + "\n")
+    raw = catalog.read_dump_folder(spark, str(folder))
+    paths = catalog.ingest(raw, str(tmp_path / "out"))
+    counts = {t: spark.read.parquet(p).count() for t, p in paths.items()}
+    assert counts == {"titles": 1, "people": 1, "principals": 1, "title_ratings": 1,
+                      "crew": 0, "akas": 1}
