@@ -132,18 +132,13 @@ def parse(html: str | None) -> Element:
 
 
 def tag_is(name: str, cls: str | None = None) -> Callable[[Element], bool]:
+    """Predicate: element with this tag (and class, when given)."""
     def pred(e: Element) -> bool:
         return e.tag == name and (cls is None or e.has_class(cls))
     return pred
 
 
-def has_class(cls: str) -> Callable[[Element], bool]:
-    return lambda e: e.has_class(cls)
-
-
 def strip(s: str | None) -> str | None:
+    """Python-style strip that keeps null."""
     return None if s is None else s.strip()
 
-
-def blank_to_none(s: str | None) -> str | None:
-    return None if s is None or s == "" else s

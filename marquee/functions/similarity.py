@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ratio(a: str | None, b: str | None) -> float | None:
+    """Similarity of ``a`` to ``b`` (null when either is null)."""
     if a is None or b is None:
         return None
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()

@@ -22,6 +22,7 @@ _READ_MORE = "(?U)" + _WS + "*\\.\\.\\. READ MORE$"
 
 
 def col_(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -76,6 +77,7 @@ def clean_synopsis(c: str | Column) -> Column:
 
 
 def nonempty(c: str | Column) -> Column:
+    """Null for an empty text."""
     c = col_(c)
     return F.when(c != F.lit(""), c)
 
@@ -95,6 +97,7 @@ TOP_CRITICS_SUFFIX = "/reviews?type=top_critics"
 
 
 def top_critics_url(movie_url: str | Column) -> Column:
+    """The top-critics review page URL of a movie URL."""
     return F.concat(col_(movie_url), F.lit(TOP_CRITICS_SUFFIX))
 
 

@@ -156,6 +156,7 @@ _STRINGS = T.ArrayType(T.StringType())
 
 @F.pandas_udf(_STRINGS)
 def listing_hrefs(pages: pd.Series) -> pd.Series:
+    """Links of class movie-pdp-link in document order, per page."""
     return pd.Series([_listing_hrefs(p) for p in pages])
 
 
@@ -167,6 +168,7 @@ _PRODUCT = T.StructType([T.StructField("found", T.BooleanType()),
 
 @F.pandas_udf(_PRODUCT)
 def product_fields(pages: pd.Series) -> pd.DataFrame:
+    """Raw title, year and synopsis text of the product block, per page."""
     return pd.DataFrame([_product_fields(p) for p in pages],
                         columns=["found", "title", "year", "synopsis"])
 
@@ -177,6 +179,7 @@ _SCORES = T.StructType([T.StructField("tomatometer", T.StringType()),
 
 @F.pandas_udf(_SCORES)
 def score_attributes(pages: pd.Series) -> pd.DataFrame:
+    """Raw score attributes of the first score board, per page."""
     return pd.DataFrame([_scores(p) for p in pages], columns=["tomatometer", "audience"])
 
 
@@ -186,6 +189,7 @@ _LABELLED = T.ArrayType(T.StructType([T.StructField("label", T.StringType()),
 
 @F.pandas_udf(_LABELLED)
 def info_rows(pages: pd.Series) -> pd.Series:
+    """Label/value rows of the first info block (last value per label), per page."""
     return pd.Series([_info_rows(p) for p in pages])
 
 
@@ -195,21 +199,25 @@ _REVIEWS = T.ArrayType(T.StructType([T.StructField("reviewer", T.StringType()),
 
 @F.pandas_udf(_REVIEWS)
 def review_blocks(pages: pd.Series) -> pd.Series:
+    """Reviewer and text of each review block, per page."""
     return pd.Series([_reviews(p) for p in pages])
 
 
 @F.pandas_udf(T.StringType())
 def search_hit_href(pages: pd.Series) -> pd.Series:
+    """Link of the first movie search result, per page."""
     return pd.Series([_search_hit(p) for p in pages], dtype="object")
 
 
 @F.pandas_udf(_STRINGS)
 def highest_rated_lines(pages: pd.Series) -> pd.Series:
+    """Title lines of the highest-rated section, per page."""
     return pd.Series([_highest_rated(p) for p in pages])
 
 
 @F.pandas_udf(_STRINGS)
 def filmography_links(pages: pd.Series) -> pd.Series:
+    """Link texts of the filmography table, per page."""
     return pd.Series([_filmography(p) for p in pages])
 
 
@@ -221,6 +229,7 @@ _CREDITS = T.ArrayType(T.StructType([T.StructField("title", T.StringType()),
 
 @F.pandas_udf(_CREDITS)
 def director_rows(pages: pd.Series) -> pd.Series:
+    """Attributes of linked filmography rows credited as director, per page."""
     return pd.Series([_director_rows(p) for p in pages])
 
 
@@ -256,6 +265,7 @@ def _score(c: str):
 
 
 def review_scores(pages: DataFrame) -> DataFrame:
+    """Critic and audience score of each movie page's first score board."""
     latest = latest_pages(pages, "movie")
     s = latest.select("url", score_attributes("html").alias("s"))
     return s.select("url", _score("s.tomatometer").alias("tomato_meter"),
@@ -293,12 +303,14 @@ def search_hits(pages: DataFrame) -> DataFrame:
 
 
 def highest_rated(pages: DataFrame) -> DataFrame:
+    """Distinct titles of each person page's highest-rated section."""
     latest = latest_pages(pages, "person")
     return (latest.select("url", F.explode(highest_rated_lines("html")).alias("title"))
             .distinct())
 
 
 def filmography(pages: DataFrame) -> DataFrame:
+    """Distinct linked titles of each person page's filmography table."""
     latest = latest_pages(pages, "person")
     return latest.select("url", F.explode(filmography_links("html")).alias("title")).distinct()
 

@@ -1,4 +1,4 @@
-"""Dense surrogate keys and top-candidate selection.
+"""Dense surrogate keys without a global sort.
 
 A global ``row_number()`` without a partition collapses every row into one
 task.  ``surrogate_keys`` instead numbers rows inside order-preserving buckets
@@ -45,12 +45,3 @@ def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[str | Column],
     return joined.select(
         *cols, (numbered["__rn"] + offsets["__off"] - 1 + start_col).cast("bigint").alias(name))
 
-
-def first_hit(hits: DataFrame, by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Keep the first candidate of each group (``row_number() == 1``).
-
-    Catalyst plans this as a per-group limit, so no group is materialised in
-    full before the filter.
-    """
-    w = Window.partitionBy(*by).orderBy(*_as_cols(order_by))
-    return hits.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")

@@ -29,6 +29,7 @@ def chart_titles(snapshots: DataFrame) -> DataFrame:
 
 
 def search_keys(titles: DataFrame, site: str = REVIEW_SITE) -> DataFrame:
+    """Lower-cased query and review-site search URL of each title."""
     return titles.select("title", lower_query("title").alias("query"),
                          search_url("title", site).alias("search_url"))
 
@@ -109,6 +110,7 @@ def resolve_person_url(responses: DataFrame, site: str = REVIEW_SITE) -> DataFra
 
 
 def slug_to_title(responses: DataFrame, site: str = REVIEW_SITE) -> DataFrame:
+    """Slug and readable title of each distinct movie URL in the site-search hits."""
     urls = (site_search_hits(responses, site).where(F.col("hit_kind") == "movie")
             .select("url").where(F.col("url").isNotNull()).distinct())
     slug = movie_slug("url")

@@ -26,6 +26,7 @@ def reviews_with_fallback(reviews: DataFrame) -> DataFrame:
 
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per critic: reviews, distinct movies and top-critic reviews."""
     return (reviews.where(F.col("reviewer").isNotNull()).groupBy("reviewer")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_distinct("movie_url").alias("movies"),

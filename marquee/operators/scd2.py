@@ -160,6 +160,7 @@ def first_load(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
 
 
 def current_rows(history: DataFrame) -> DataFrame:
+    """The current (open) versions."""
     return history.where(F.col("is_current"))
 
 
@@ -232,6 +233,7 @@ def next_key(history: DataFrame) -> int:
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
+    """An empty history with the stored schema."""
     return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
@@ -260,6 +262,7 @@ def stored_dates(spark: SparkSession, root: str, column: str = "as_of") -> list[
 
 def read_partition(spark: SparkSession, root: str, day: dt.date,
                    column: str = "as_of") -> DataFrame:
+    """One stored dated partition."""
     return spark.read.parquet(f"{root.rstrip('/')}/{column}={day.isoformat()}")
 
 

@@ -16,26 +16,32 @@ def _conformed(spark: SparkSession, root: str, dump: str) -> DataFrame:
 
 
 def conform_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Typed titles: ids renamed, missing markers null, years and runtime as int, genres as an array."""
     return _conformed(spark, root, "title_basics")
 
 
 def conform_people(spark: SparkSession, root: str) -> DataFrame:
+    """Typed people: years as int, professions and known-for ids as arrays."""
     return _conformed(spark, root, "name_basics")
 
 
 def conform_principals(spark: SparkSession, root: str) -> DataFrame:
+    """Typed principal credits with the JSON character list parsed to an array."""
     return _conformed(spark, root, "title_principals")
 
 
 def conform_title_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ratings: average rating as double, votes as bigint."""
     return _conformed(spark, root, "title_ratings")
 
 
 def conform_crew(spark: SparkSession, root: str) -> DataFrame:
+    """Crew unpivoted to one row per title, role (director or writer) and person."""
     return _conformed(spark, root, "title_crew")
 
 
 def conform_title_akas(spark: SparkSession, root: str) -> DataFrame:
+    """Alternative titles kept as text, missing markers null."""
     return _conformed(spark, root, "title_akas")
 
 
@@ -52,25 +58,30 @@ def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def known_for_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's known-for ids in list order with the catalog title, when present."""
     return catalog_ops.known_for_lookup(read_table(spark, root, "name_basics"),
                                         read_table(spark, root, "title_basics"))
 
 
 def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog movie names shared by two or more titles, with their ids and years."""
     return catalog_ops.namesake_groups(read_table(spark, root, "title_basics"))
 
 
 def lookup_id_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog movie id per chart title by exact name (ignoring case): candidates and smallest id."""
     return catalog_ops.lookup_id_by_title(read_table(spark, root, "rental_charts"),
                                           read_table(spark, root, "title_basics"))
 
 
 def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: rated titles and approximate rating quartiles."""
     return catalog_ops.rating_quantiles(conform_title_ratings(spark, root),
                                         conform_titles(spark, root))
 
 
 def audit_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key violations of the conformed catalog tables, per table and rule."""
     return audit.audit_keys({
         "titles": conform_titles(spark, root),
         "people": conform_people(spark, root),

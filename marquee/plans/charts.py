@@ -22,14 +22,17 @@ SNAPSHOT_DAY_DEFAULT = dt.date(2024, 12, 23)
 
 
 def charts(spark: SparkSession, root: str) -> DataFrame:
+    """The landed chart rows."""
     return read_table(spark, root, "rental_charts")
 
 
 def snapshots_of(spark: SparkSession, root: str) -> DataFrame:
+    """Chart snapshots (latest capture per store and run date, one row per product)."""
     return snaps.chart_snapshots(charts(spark, root))
 
 
 def history_of(spark: SparkSession, root: str) -> DataFrame:
+    """The chart history rebuilt in one pass from the snapshots."""
     return scd2.history_from_snapshots(snapshots_of(spark, root))
 
 
@@ -57,10 +60,12 @@ def chart_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of latest captures kept out of the snapshots, with the reason."""
     return snaps.chart_rejects(charts(spark, root))
 
 
 def previous_snapshot_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and run date, the store's previous snapshot date and the gap in weeks."""
     return snaps.previous_snapshot_dates(snapshots_of(spark, root))
 
 
@@ -83,6 +88,7 @@ def chart_csv_export(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ history
 
 def scd2_first_load(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's first snapshot as current history rows, stored as the first dated partition."""
     first = scd2.first_load(snapshots_of(spark, root))
     out = run_dir(spark, "chart_history")
     first_day = first.agg(F.min("start_date")).first()[0]
@@ -121,6 +127,7 @@ def _before_latest(spark: SparkSession, root: str):
 
 
 def scd2_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of the newest run date's chart keys against the history of earlier dates."""
     _, earlier, latest = _before_latest(spark, root)
     pairs = scd2.classify(scd2.history_from_snapshots(earlier), latest)
     return pairs.select("store_id", "product_id", "action", "old_title", "new_title",
@@ -138,16 +145,19 @@ def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's chart as it stands now: the current history rows."""
     return scd2.current_rows(history_of(spark, root)).select(
         "store_id", "product_id", "rental_id", "title", "ordering", "start_date")
 
 
 def chart_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT) -> DataFrame:
+    """Each store's chart as it stood on ``day``, from the versioned history."""
     return scd2.as_of(history_of(spark, root), day).select(
         "store_id", "product_id", "rental_id", "title", "ordering")
 
 
 def history_invariants_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the type-2 laws in the rebuilt history, one row per rule."""
     rows = snapshots_of(spark, root)
     return scd2.invariant_violations(scd2.history_from_snapshots(rows), rows)
 
@@ -155,22 +165,27 @@ def history_invariants_audit(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's move between a store's consecutive snapshots."""
     return chart_stats.rank_movement(snapshots_of(spark, root))
 
 
 def weeks_on_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and product: snapshots, best rank, first and last date, runs."""
     return chart_stats.weeks_on_chart(snapshots_of(spark, root))
 
 
 def title_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date and product: stores charting it, best rank and titles shown."""
     return chart_stats.title_reach(snapshots_of(spark, root))
 
 
 def late_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and run date: captures, first and last capture time, delay in hours."""
     return chart_stats.late_captures(charts(spark, root))
 
 
 def stale_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose latest snapshot is older than the newest run date, with their current rows."""
     rows = snapshots_of(spark, root)
     current = scd2.current_rows(scd2.history_from_snapshots(rows))
     return chart_stats.stale_stores(newest_run_date(spark, root), rows, current)

@@ -19,7 +19,7 @@ from marquee.plans.charts import history_of, newest_run_date, snapshots_of
 from marquee.plans.pages import api, pages
 from marquee.plans.resolution import movie_urls, resolved_ids
 from marquee.session import run_dir
-from marquee.sources import chart_files, warehouse
+from marquee.sources import warehouse
 
 # Keys ordered by title are numbered per leading-text bucket; three characters
 # spread common openings ("THE ...") over many tasks.
@@ -91,12 +91,14 @@ def refresh_synopses(spark: SparkSession, table_path: str, candidates: DataFrame
 
 
 def synopsis_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Per resolved title id, the overview of its earliest details fetch and that date."""
     ids = resolved_ids(spark, root).select("title_id").where(
         F.col("title_id").isNotNull()).distinct()
     return resolve.earliest_synopses(ids, api(spark, root))
 
 
 def synopsis_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Synopsis job: append synopses of ids not yet stored and return the table."""
     path = run_dir(spark, "synopses")
     return refresh_synopses(spark, path, synopsis_candidates(spark, root))
 
@@ -113,6 +115,7 @@ def current_resolved_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per resolved current title: catalog rating and the review site's two scores."""
     titles = current_resolved_titles(spark, root)
     rating = resolve.lookup_catalog_rating(
         titles.withColumn("id_kind", F.when(F.col("title_id").startswith("tt"),
@@ -148,6 +151,7 @@ REVIEW_COLUMNS = ["review_id", "title", "title_id", "source", "pos", "reviewer",
 
 
 def critic_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen critic reviews of each resolved current title; fallback ids get one empty row."""
     titles = current_resolved_titles(spark, root)
     urls = movie_urls(spark, root).select("title", "movie_url")
     chosen = reviews.reviews_with_fallback(extract.reviews(pages(spark, root)))
@@ -167,6 +171,7 @@ def critic_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def critic_reviews_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Critics job: the chosen reviews written as this run date's partition."""
     out = run_dir(spark, "critic_reviews")
     day = newest_run_date(spark, root)
     scd2.write_partition(critic_reviews(spark, root), out, day, "snapshot_date")
@@ -180,6 +185,7 @@ FACT_COLUMNS = ["store_id", "product_id", "title_id", "rental_id", "rating_id",
 
 
 def chart_fact(current: DataFrame, rating_rows: DataFrame) -> DataFrame:
+    """Current chart rows that have a ratings row, with both surrogate keys."""
     return current.join(rating_rows, "title").select(*FACT_COLUMNS)
 
 
@@ -208,6 +214,7 @@ def current_chart_report(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ warehouse
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The ten warehouse tables, each from its job."""
     return {
         "titles": catalog_plans.conform_titles(spark, root),
         "people": catalog_plans.conform_people(spark, root),
@@ -243,6 +250,7 @@ FOREIGN_KEYS = [
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan references between the catalog tables and from synopses, per foreign key."""
     tables = {
         "titles": catalog_plans.conform_titles(spark, root),
         "people": catalog_plans.conform_people(spark, root),

@@ -16,63 +16,77 @@ NEW_SYNOPSES_SINCE = dt.datetime(2025, 1, 3, 0, 0)
 
 
 def titles_of(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct chart titles of the snapshots."""
     return resolve.chart_titles(snapshots_of(spark, root))
 
 
 def resolved_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog id (or fallback id) of each chart title, with the resolution status."""
     return resolve.resolve_title_ids(titles_of(spark, root), api(spark, root))
 
 
 def fuzzy(spark: SparkSession, root: str) -> DataFrame:
+    """Best-matching review-site movie of each chart title."""
     return resolve.fuzzy_title_match(titles_of(spark, root), api(spark, root))
 
 
 def movie_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Review-site movie page of each chart title and how it was found."""
     return resolve.resolve_movie_url(titles_of(spark, root), fuzzy(spark, root),
                                      extract.search_hits(pages(spark, root)))
 
 
 def resolve_title_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Chart title -> first id-search hit -> details -> catalog or fallback id."""
     return resolved_ids(spark, root)
 
 
 def fuzzy_title_match(spark: SparkSession, root: str) -> DataFrame:
+    """Most similar movie name among each chart title's own site-search hits."""
     return fuzzy(spark, root)
 
 
 def resolve_movie_url(spark: SparkSession, root: str) -> DataFrame:
+    """Movie page of each chart title: the fuzzy match, else the HTML search result."""
     return movie_urls(spark, root)
 
 
 def resolve_person_url(spark: SparkSession, root: str) -> DataFrame:
+    """First person hit of each site search."""
     return resolve.resolve_person_url(api(spark, root))
 
 
 def search_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-cased query and search URL of each chart title."""
     return resolve.search_keys(titles_of(spark, root))
 
 
 def slug_to_title(spark: SparkSession, root: str) -> DataFrame:
+    """Readable titles from the slugs of review-site movie URLs."""
     return resolve.slug_to_title(api(spark, root))
 
 
 def review_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Top-critics and all-reviews URLs of each resolved movie page."""
     urls = movie_urls(spark, root).select("movie_url").where(
         F.col("movie_url").isNotNull()).distinct()
     return reviews.review_urls(urls)
 
 
 def lookup_catalog_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rating and votes of each resolved title; fallback ids get nulls."""
     return resolve.lookup_catalog_rating(resolved_ids(spark, root),
                                          catalog_plans.conform_title_ratings(spark, root))
 
 
 def new_synopses(spark: SparkSession, root: str,
                  since: dt.datetime = NEW_SYNOPSES_SINCE) -> DataFrame:
+    """Synopses of ids first seen in details fetched at or after ``since``."""
     return resolve.new_synopses(api(spark, root), since)
 
 
 def match_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Chart titles per resolution outcome, for the id and the movie page."""
     ids = resolved_ids(spark, root)
     outcome = F.when((F.col("status") == "resolved") & (F.col("id_kind") == "fallback"),
                      F.lit("fallback")).otherwise(F.col("status"))
@@ -90,6 +104,7 @@ def _catalog_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crew_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Directors and writers of every catalog-resolved chart title, by name."""
     rows = catalog_ops.credits_of(_catalog_titles(spark, root),
                                   catalog_plans.conform_crew(spark, root),
                                   catalog_plans.conform_people(spark, root))
@@ -101,6 +116,7 @@ CAST_CATEGORIES = ("actor", "actress", "self")
 
 
 def cast_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Principal cast of every catalog-resolved chart title, with names and characters."""
     cast = catalog_plans.conform_principals(spark, root).where(
         F.col("category").isin(*CAST_CATEGORIES))
     rows = catalog_ops.credits_of(_catalog_titles(spark, root), cast,
@@ -117,6 +133,7 @@ def _catalog_chart_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_share_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date and catalog genre: chart lines, products and stores."""
     genres = catalog_plans.conform_titles(spark, root).select(
         F.col("imdb_id").alias("title_id"), "genres")
     rows = _catalog_chart_rows(spark, root).join(genres, "title_id").select(
@@ -127,6 +144,7 @@ def genre_share_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def director_chart_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per director: charted titles, chart lines, stores and best rank."""
     directors = catalog_plans.conform_crew(spark, root).where(F.col("role") == "director").select(
         F.col("imdb_id").alias("title_id"), "name_id")
     rows = _catalog_chart_rows(spark, root).join(directors, "title_id")

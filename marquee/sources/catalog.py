@@ -35,6 +35,7 @@ DUMP_TABLE = {
 
 
 def dump_schema(name: str) -> T.StructType:
+    """The all-text schema of one dump."""
     return T.StructType([T.StructField(c, T.StringType()) for c in DUMP_COLUMNS[name]])
 
 
@@ -50,6 +51,7 @@ def read_dump_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def conform_titles(raw: DataFrame) -> DataFrame:
+    """Titles: renamed, missing markers null, years as int, genres as an array."""
     adult = unmark("isAdult")
     return raw.select(
         unmark("tconst").alias("imdb_id"),
@@ -64,6 +66,7 @@ def conform_titles(raw: DataFrame) -> DataFrame:
 
 
 def conform_people(raw: DataFrame) -> DataFrame:
+    """People: years as int, professions and known-for ids as arrays."""
     return raw.select(
         unmark("nconst").alias("name_id"),
         unmark("primaryName").alias("primary_name"),
@@ -74,6 +77,7 @@ def conform_people(raw: DataFrame) -> DataFrame:
 
 
 def conform_principals(raw: DataFrame) -> DataFrame:
+    """Principal credits with the JSON character list parsed."""
     return raw.select(
         unmark("tconst").alias("imdb_id"),
         digits_int(unmark("ordering")).alias("ordering"),
@@ -84,6 +88,7 @@ def conform_principals(raw: DataFrame) -> DataFrame:
 
 
 def conform_title_ratings(raw: DataFrame) -> DataFrame:
+    """Ratings: average as double, votes as bigint."""
     return raw.select(
         unmark("tconst").alias("imdb_id"),
         unmark("averageRating").try_cast("double").alias("average_rating"),
@@ -103,6 +108,7 @@ def conform_crew(raw: DataFrame) -> DataFrame:
 
 
 def conform_title_akas(raw: DataFrame) -> DataFrame:
+    """Alternative titles as text, missing markers null."""
     return raw.select(*[unmark(c).alias(c) for c in DUMP_COLUMNS["title_akas"]])
 
 

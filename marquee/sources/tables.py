@@ -13,6 +13,7 @@ WEB_PAGES = "web_pages"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one landed table below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -26,6 +26,7 @@ STREAM_DATES_PER_STEP = 26
 def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
                        dates_per_step: int = STREAM_DATES_PER_STEP,
                        name: str = "chart_history") -> DataFrame:
+    """Run the chart stream into a stored history below ``out`` and return it."""
     landing, history = out + "/landed", out + "/history"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -41,6 +42,7 @@ def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
 
 
 def chart_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the chart table and return the history kept current from it."""
     out = run_dir(spark, "chart_stream")
     schema = read_table(spark, root, "rental_charts").schema
     stream = file_stream(spark, root, schema, glob="rental_charts.parquet")

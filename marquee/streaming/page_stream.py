@@ -36,6 +36,7 @@ def upsert_details(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_product_details(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Run the page stream into landed details below ``out`` and return the upserted table."""
     landing = out + "/landed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -46,6 +47,7 @@ def stream_product_details(spark: SparkSession, stream: DataFrame, out: str) ->
 
 
 def product_page_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the page table and return the product details kept current from it."""
     out = run_dir(spark, "product_stream")
     schema = read_table(spark, root, "web_pages").schema
     stream = file_stream(spark, root, schema, glob="web_pages.parquet")

@@ -28,6 +28,7 @@ def land_chart_batches(stream: DataFrame, landing: str, checkpoint: str,
 
 
 def landed_snapshots(spark: SparkSession, landing: str) -> DataFrame:
+    """The snapshot table over every landed batch."""
     rows = spark.read.parquet(landing).drop("batch_id")
     return snaps.chart_snapshots(rows)
 
