@@ -6,7 +6,9 @@ Layout below ``root``:
   (they never change again),
 * ``parts/as_of=D/open=true``  - the versions still open after that step (each
   chart's latest snapshot),
-* ``steps/as_of=D`` - one row: the previous step's date, the next free key and run tokens.
+* ``steps/as_of=D`` - one row: the previous step's date, the next free key and run tokens,
+* ``staging/as_of=D`` - the step's versions before numbering, written once so
+  that numbering reads them instead of recomputing the shuffle by key.
 
 A step reads only the previous step's open versions plus its own snapshot
 rows, so its cost follows the size of the charts, not of the whole history;
@@ -118,7 +120,13 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
         as_of = last if last else chunk[0] - dt.timedelta(days=1)
         rows = snapshots.where(F.col("run_date").isin(*chunk)).select(
             *scope, *key, "run_date", "title", "ordering")
-        out = scd2.extend_history(state, as_of, rows, next_id, scope, key)
+        staging = f"{root}/staging/as_of={end.isoformat()}"
+
+        def stage(spans: DataFrame, path: str = staging) -> DataFrame:
+            spans.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        out = scd2.extend_history(state, as_of, rows, next_id, scope, key, stage=stage)
         part = f"{root}/parts/as_of={end.isoformat()}"
         (out.withColumn("open", F.col("end_date") == F.lit(scd2.OPEN_END))
          .write.mode("overwrite").partitionBy("open").parquet(part))

@@ -33,15 +33,16 @@ def surrogate_keys(df: DataFrame, name: str, order_by: Sequence[str | Column],
     buckets = [b.alias(f"__b{i}") for i, b in enumerate(_as_cols(bucket_by))]
     bnames = [f"__b{i}" for i in range(len(buckets))]
     staged = df.select("*", *buckets)
-    counts = staged.groupBy(*bnames).agg(F.count(F.lit(1)).alias("__n"))
+    within = Window.partitionBy(*bnames).orderBy(*_as_cols(order_by))
+    numbered = staged.withColumn("__rn", F.row_number().over(within))
+    # Bucket sizes come from the numbered rows, so both branches share the one
+    # exchange by bucket and the input is computed once.
+    counts = numbered.groupBy(*bnames).agg(F.max("__rn").alias("__n"))
     whole = Window.orderBy(*[F.col(b).asc_nulls_first() for b in bnames]).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*bnames, F.coalesce(F.sum("__n").over(whole), F.lit(0)).alias("__off"))
-    within = Window.partitionBy(*bnames).orderBy(*_as_cols(order_by))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = staged.withColumn("__rn", F.row_number().over(within))
     joined = numbered.join(offsets, [numbered[b].eqNullSafe(offsets[b]) for b in bnames])
     cols = [numbered[c] for c in df.columns]
     return joined.select(
         *cols, (numbered["__rn"] + offsets["__off"] - 1 + start_col).cast("bigint").alias(name))
-

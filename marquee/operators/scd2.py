@@ -21,7 +21,7 @@ existing key in the order (start_date, ordering, chart, key).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,7 +115,8 @@ def history_from_snapshots(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
 
 def extend_history(open_rows: DataFrame, as_of: dt.date, snapshots: DataFrame, next_id: int,
                    scope: Sequence[str] = SCOPE, key: Sequence[str] = KEY,
-                   tracked: Sequence[str] = TRACKED) -> DataFrame:
+                   tracked: Sequence[str] = TRACKED,
+                   stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Continue a history from its open versions with snapshots dated after ``as_of``.
 
     ``open_rows`` are the current versions of a history complete up to
@@ -126,6 +127,8 @@ def extend_history(open_rows: DataFrame, as_of: dt.date, snapshots: DataFrame, n
     Returns the versions this step touched (continued, closed or new) plus
     the untouched open rows of charts without a new snapshot.  Closed versions
     outside ``open_rows`` never change, so the caller keeps them as they are.
+    ``stage`` may materialise the unnumbered versions (write and read back),
+    so that numbering them does not recompute the shuffle by key.
     """
     scope, key, tracked = list(scope), list(key), list(tracked)
     keys = scope + key
@@ -138,6 +141,8 @@ def extend_history(open_rows: DataFrame, as_of: dt.date, snapshots: DataFrame, n
     new = snapshots.select(*keys, "run_date", *tracked, F.lit(None).cast("bigint").alias("__rid"),
                            F.lit(None).cast("date").alias("__from"))
     spans = version_spans(stand_in.unionByName(new), scope, key, tracked, ["__rid", "__from"])
+    if stage is not None:
+        spans = stage(spans)
     continued = spans.where(F.col("__rid").isNotNull()).select(
         F.col("__rid").alias("rental_id"), *keys, *tracked, "is_current",
         F.col("__from").alias("start_date"), "end_date")
