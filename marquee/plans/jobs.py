@@ -2,8 +2,10 @@
 
 Each job reads landed tables, runs as Spark joins and aggregations, writes its
 output (a dated partition, an insert-only table or a replaced table) and
-returns what it wrote.  Only scalars reach the driver: run dates and the
-largest stored key.
+returns what it wrote.  Jobs of one run share a ``Workspace`` so the derived
+tables they have in common (snapshots, history, resolved ids, movie pages,
+review scores) are computed and written once.  Only scalars reach the
+driver: run dates and the largest stored key.
 """
 
 from __future__ import annotations
@@ -11,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import audit, extract, resolve, reviews, scd2
+from marquee.operators import audit, extract, resolve, scd2
 from marquee.operators.keys import surrogate_keys
 from marquee.operators.landing import landed_snapshots
 from marquee.plans import catalog as catalog_plans
-from marquee.plans.charts import history_of, newest_run_date, snapshots_of
-from marquee.plans.pages import api, pages
-from marquee.plans.resolution import movie_urls, resolved_ids
+from marquee.plans.workspace import Workspace
 from marquee.session import run_dir
 from marquee.sources import warehouse
 
@@ -27,6 +27,11 @@ TITLE_BUCKET_CHARS = 3
 
 RATINGS_COLUMNS = ["rating_id", "title", "title_id", "imdb_rating", "tomato_meter",
                    "audience_score"]
+REVIEW_COLUMNS = ["review_id", "title", "title_id", "source", "pos", "reviewer", "review"]
+FACT_COLUMNS = ["store_id", "product_id", "title_id", "rental_id", "rating_id", "title",
+                "ordering", "imdb_rating", "tomato_meter", "audience_score"]
+REPORT_COLUMNS = ["store_id", "product_id", "ordering", "title", "synopsis", "imdb_rating",
+                  "tomato_meter", "audience_score"]
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +39,10 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _is_catalog_id(c: str = "title_id"):
+    return F.col(c).startswith("tt")
+
+
 # ------------------------------------------------------------------ chart job
 
 def refresh_chart(spark: SparkSession, history_root: str, snapshots_root: str,
@@ -60,22 +69,27 @@ def refresh_chart(spark: SparkSession, history_root: str, snapshots_root: str,
     return result
 
 
-def chart_refresh(spark: SparkSession, root: str) -> DataFrame:
+def run_chart_refresh(ws: Workspace) -> DataFrame:
     """History of the chart rows, extended with the weeks of the landed listing pages."""
+    spark = ws.spark
     out = run_dir(spark, "chart_refresh")
     history_root = out + "/history"
-    base = snapshots_of(spark, root)
-    last = base.agg(F.max("run_date")).first()[0]
+    last = ws.snapshots.agg(F.max("run_date")).first()[0]
     if last is not None:
-        scd2.write_partition(scd2.history_from_snapshots(base), history_root, last)
-    p = pages(spark, root)
+        scd2.write_partition(ws.history, history_root, last)
+    pages = ws.landed("web_pages")
     merged = refresh_chart(spark, history_root, out + "/snapshots", out + "/rejects",
-                           extract.listing_links(p), extract.product_details(p))
+                           extract.listing_links(pages), extract.product_details(pages))
     if merged is None:
         return scd2.read_partition(spark, history_root, last)
     return merged
 
 
+def chart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Chart job: chart-row history extended with the landed listing weeks."""
+    return run_chart_refresh(Workspace(spark, root))
+
+
 # ------------------------------------------------------------------ synopses
 
 def refresh_synopses(spark: SparkSession, table_path: str, candidates: DataFrame) -> DataFrame:
@@ -90,142 +104,152 @@ def refresh_synopses(spark: SparkSession, table_path: str, candidates: DataFrame
     return spark.read.parquet(table_path)
 
 
+def run_synopsis_refresh(ws: Workspace) -> DataFrame:
+    """Append the run's new synopses to a fresh insert-only table and return it."""
+    return refresh_synopses(ws.spark, run_dir(ws.spark, "synopses"), ws.synopsis_candidates)
+
+
 def synopsis_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Per resolved title id, the overview of its earliest details fetch and that date."""
-    ids = resolved_ids(spark, root).select("title_id").where(
-        F.col("title_id").isNotNull()).distinct()
-    return resolve.earliest_synopses(ids, api(spark, root))
+    return Workspace(spark, root).synopsis_candidates
 
 
 def synopsis_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Synopsis job: append synopses of ids not yet stored and return the table."""
-    path = run_dir(spark, "synopses")
-    return refresh_synopses(spark, path, synopsis_candidates(spark, root))
+    return run_synopsis_refresh(Workspace(spark, root))
 
 
 # ------------------------------------------------------------------ ratings
 
-def current_resolved_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct current chart titles with their resolved id (status 'resolved')."""
-    current = scd2.current_rows(history_of(spark, root)).select("title").where(
-        F.col("title").isNotNull()).distinct()
-    ids = resolved_ids(spark, root)
-    return current.join(ids.where(F.col("status") == "resolved").select("title", "title_id"),
-                        "title")
+def build_ratings(ws: Workspace) -> DataFrame:
+    """One row per resolved current title: catalog rating and the review site's two scores."""
+    def build() -> DataFrame:
+        titles = ws.current_resolved_titles
+        kinds = titles.withColumn("id_kind", F.when(_is_catalog_id(), F.lit("catalog"))
+                                  .otherwise(F.lit("fallback")))
+        rating = resolve.lookup_catalog_rating(kinds, ws.catalog_ratings).select(
+            "title", "imdb_rating")
+        scores = ws.review_scores
+        urls = ws.movie_urls.select("title", "movie_url")
+        rows = (titles.join(rating, "title", "left").join(urls, "title", "left")
+                .join(scores, F.col("movie_url") == scores["url"], "left"))
+        rows = rows.select("title", "title_id", "imdb_rating",
+                           F.when(_is_catalog_id(), F.col("tomato_meter")).alias("tomato_meter"),
+                           F.when(_is_catalog_id(), F.col("audience_score"))
+                           .alias("audience_score"))
+        keyed = surrogate_keys(rows, "rating_id", order_by=["title"],
+                               bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
+        return keyed.select(*RATINGS_COLUMNS)
+    return ws.table("ratings", build)
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
     """One row per resolved current title: catalog rating and the review site's two scores."""
-    titles = current_resolved_titles(spark, root)
-    rating = resolve.lookup_catalog_rating(
-        titles.withColumn("id_kind", F.when(F.col("title_id").startswith("tt"),
-                                            F.lit("catalog")).otherwise(F.lit("fallback"))),
-        catalog_plans.conform_title_ratings(spark, root)).select("title", "imdb_rating")
-    scores = extract.review_scores(pages(spark, root))
-    urls = movie_urls(spark, root).select("title", "movie_url")
-    rows = (titles.join(rating, "title", "left").join(urls, "title", "left")
-            .join(scores, F.col("movie_url") == scores["url"], "left"))
-    catalog_id = F.col("title_id").startswith("tt")
-    rows = rows.select("title", "title_id", "imdb_rating",
-                       F.when(catalog_id, F.col("tomato_meter")).alias("tomato_meter"),
-                       F.when(catalog_id, F.col("audience_score")).alias("audience_score"))
-    keyed = surrogate_keys(rows, "rating_id", order_by=["title"],
-                           bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
-    return keyed.select(*RATINGS_COLUMNS)
+    return build_ratings(Workspace(spark, root))
 
 
-def ratings_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Ratings of the current chart titles, written as this run date's partition."""
-    out = run_dir(spark, "ratings")
-    day = newest_run_date(spark, root)
-    rows = ratings(spark, root)
-    scd2.write_partition(rows, out + "/ratings", day, "snapshot_date")
-    rejects = resolved_ids(spark, root).where(F.col("status") != "resolved")
+def run_ratings_refresh(ws: Workspace) -> DataFrame:
+    """Write the ratings as the newest run date's partition; unresolved titles to rejects."""
+    out = run_dir(ws.spark, "ratings")
+    day = ws.newest_run_date
+    scd2.write_partition(build_ratings(ws), out + "/ratings", day, "snapshot_date")
+    rejects = ws.resolved_ids.where(F.col("status") != "resolved")
     scd2.write_partition(rejects, out + "/rejects", day, "snapshot_date")
-    return scd2.read_partition(spark, out + "/ratings", day, "snapshot_date")
+    return scd2.read_partition(ws.spark, out + "/ratings", day, "snapshot_date")
 
 
-# ------------------------------------------------------------------ critic reviews
+def ratings_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings of the current chart titles, written as this run date's partition."""
+    return run_ratings_refresh(Workspace(spark, root))
 
-REVIEW_COLUMNS = ["review_id", "title", "title_id", "source", "pos", "reviewer", "review"]
 
+# ------------------------------------------------------------------ critic reviews
 
-def critic_reviews(spark: SparkSession, root: str) -> DataFrame:
+def build_critic_reviews(ws: Workspace) -> DataFrame:
     """Chosen critic reviews of each resolved current title; fallback ids get one empty row."""
-    titles = current_resolved_titles(spark, root)
-    urls = movie_urls(spark, root).select("title", "movie_url")
-    chosen = reviews.reviews_with_fallback(extract.reviews(pages(spark, root)))
-    catalog = titles.where(F.col("title_id").startswith("tt")).join(urls, "title")
-    found = catalog.join(chosen, "movie_url").select(
+    titles = ws.current_resolved_titles
+    urls = ws.movie_urls.select("title", "movie_url")
+    catalog_titles = titles.where(_is_catalog_id()).join(urls, "title")
+    found = catalog_titles.join(ws.chosen_reviews, "movie_url").select(
         "title", "title_id", "source", "pos", "reviewer", "review")
-    fallback = titles.where(~F.col("title_id").startswith("tt")).select(
+    fallback = titles.where(~_is_catalog_id()).select(
         "title", "title_id", F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("reviewer"),
         F.lit(None).cast("string").alias("review"))
-    rows = found.unionByName(fallback)
-    keyed = surrogate_keys(rows, "review_id",
+    keyed = surrogate_keys(found.unionByName(fallback), "review_id",
                            order_by=["title", F.col("pos").asc_nulls_first(), "source",
                                      "reviewer", "review"],
                            bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
     return keyed.select(*REVIEW_COLUMNS)
 
 
+def critic_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen critic reviews of each resolved current title; fallback ids get one empty row."""
+    return build_critic_reviews(Workspace(spark, root))
+
+
+def run_critic_reviews_refresh(ws: Workspace) -> DataFrame:
+    """Write the chosen reviews as the newest run date's partition and return it."""
+    out = run_dir(ws.spark, "critic_reviews")
+    day = ws.newest_run_date
+    scd2.write_partition(build_critic_reviews(ws), out, day, "snapshot_date")
+    return scd2.read_partition(ws.spark, out, day, "snapshot_date")
+
+
 def critic_reviews_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Critics job: the chosen reviews written as this run date's partition."""
-    out = run_dir(spark, "critic_reviews")
-    day = newest_run_date(spark, root)
-    scd2.write_partition(critic_reviews(spark, root), out, day, "snapshot_date")
-    return scd2.read_partition(spark, out, day, "snapshot_date")
+    return run_critic_reviews_refresh(Workspace(spark, root))
 
 
 # ------------------------------------------------------------------ fact and report
 
-FACT_COLUMNS = ["store_id", "product_id", "title_id", "rental_id", "rating_id", "title",
-                "ordering", "imdb_rating", "tomato_meter", "audience_score"]
-
-
 def chart_fact(current: DataFrame, rating_rows: DataFrame) -> DataFrame:
     """Current chart rows that have a ratings row, with both surrogate keys."""
     return current.join(rating_rows, "title").select(*FACT_COLUMNS)
 
 
+def run_chart_fact_build(ws: Workspace) -> DataFrame:
+    """Write the fact table (replacing it) and return it."""
+    fact = chart_fact(ws.current, build_ratings(ws))
+    path = run_dir(ws.spark, "chart_fact")
+    fact.write.mode("overwrite").parquet(path)
+    return ws.spark.read.parquet(path)
+
+
 def chart_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Current chart entries with scores and both keys; replaces the stored fact."""
-    current = scd2.current_rows(history_of(spark, root))
-    fact = chart_fact(current, ratings(spark, root))
-    path = run_dir(spark, "chart_fact")
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return run_chart_fact_build(Workspace(spark, root))
 
 
-REPORT_COLUMNS = ["store_id", "product_id", "ordering", "title", "synopsis", "imdb_rating",
-                  "tomato_meter", "audience_score"]
+def build_report(ws: Workspace) -> DataFrame:
+    """Current rows with a ratings row and a synopsis, sorted by store, rank and product."""
+    rating_rows = build_ratings(ws).drop("rating_id")
+    synopses = ws.synopsis_candidates.select("title_id", "synopsis")
+    return (ws.current.join(rating_rows, "title").join(synopses, "title_id")
+            .select(*REPORT_COLUMNS).orderBy("store_id", "ordering", "product_id"))
 
 
 def current_chart_report(spark: SparkSession, root: str) -> DataFrame:
     """Each store's current chart by rank with synopsis, catalog rating and review scores."""
-    current = scd2.current_rows(history_of(spark, root))
-    rating_rows = ratings(spark, root).drop("rating_id")
-    synopses = synopsis_candidates(spark, root).select("title_id", "synopsis")
-    return (current.join(rating_rows, "title").join(synopses, "title_id")
-            .select(*REPORT_COLUMNS).orderBy("store_id", "ordering", "product_id"))
+    return build_report(Workspace(spark, root))
 
 
 # ------------------------------------------------------------------ warehouse
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The ten warehouse tables, each from its job."""
+    """The ten warehouse tables, each from its job, over one shared workspace."""
+    ws = Workspace(spark, root)
     return {
         "titles": catalog_plans.conform_titles(spark, root),
         "people": catalog_plans.conform_people(spark, root),
         "principals": catalog_plans.conform_principals(spark, root),
         "title_ratings": catalog_plans.conform_title_ratings(spark, root),
         "crew": catalog_plans.conform_crew(spark, root),
-        "chart_history": chart_refresh(spark, root),
-        "chart_ratings": ratings_refresh(spark, root),
-        "critic_reviews": critic_reviews_refresh(spark, root),
-        "synopses": synopsis_refresh(spark, root),
-        "chart_fact": chart_fact_build(spark, root),
+        "chart_history": run_chart_refresh(ws),
+        "chart_ratings": run_ratings_refresh(ws),
+        "critic_reviews": run_critic_reviews_refresh(ws),
+        "synopses": run_synopsis_refresh(ws),
+        "chart_fact": run_chart_fact_build(ws),
     }
 
 
@@ -257,6 +281,6 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
         "principals": catalog_plans.conform_principals(spark, root),
         "title_ratings": catalog_plans.conform_title_ratings(spark, root),
         "crew": catalog_plans.conform_crew(spark, root),
-        "synopses": synopsis_candidates(spark, root),
+        "synopses": Workspace(spark, root).synopsis_candidates,
     }
     return audit.audit_foreign_keys(tables, FOREIGN_KEYS)
