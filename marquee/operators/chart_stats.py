@@ -34,6 +34,22 @@ def rank_movement(snapshots: DataFrame) -> DataFrame:
                        (F.col("previous_ordering") - F.col("ordering")).alias("change"))
 
 
+# Movement labels, in report order.
+MOVEMENTS = ("new", "dropped", "up", "down", "same")
+
+
+def chart_churn(movement: DataFrame) -> DataFrame:
+    """Per store and run date: how many products entered, left, rose, fell or held.
+
+    ``lines`` is the size of that date's snapshot (every product but the
+    dropped ones); a store's first date has no previous snapshot and no row.
+    One partially aggregated group-by over the movement rows.
+    """
+    counts = [F.count_if(F.col("movement") == F.lit(m)).alias(m) for m in MOVEMENTS]
+    return movement.groupBy("store_id", "run_date").agg(
+        *counts, F.count_if(F.col("movement") != F.lit("dropped")).alias("lines"))
+
+
 def weeks_on_chart(snapshots: DataFrame) -> DataFrame:
     """Per store and product: snapshots present, best rank, first/last date and runs.
 

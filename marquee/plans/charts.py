@@ -169,6 +169,11 @@ def rank_movement(spark: SparkSession, root: str) -> DataFrame:
     return chart_stats.rank_movement(snapshots_of(spark, root))
 
 
+def chart_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and run date: products new, dropped, up, down or unchanged, and lines."""
+    return chart_stats.chart_churn(chart_stats.rank_movement(snapshots_of(spark, root)))
+
+
 def weeks_on_chart(spark: SparkSession, root: str) -> DataFrame:
     """Per store and product: snapshots, best rank, first and last date, runs."""
     return chart_stats.weeks_on_chart(snapshots_of(spark, root))

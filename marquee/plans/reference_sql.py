@@ -175,6 +175,16 @@ SELECT coalesce(n.store_id, b.store_id) AS store_id, coalesce(n.run_date, b.run_
 FROM now_rows n FULL OUTER JOIN before_rows b
   ON n.store_id = b.store_id AND n.run_date = b.run_date AND n.product_id = b.product_id"""
 
+CHART_CHURN = f"""
+SELECT store_id, run_date,
+       count(*) FILTER (WHERE movement = 'new') AS new,
+       count(*) FILTER (WHERE movement = 'dropped') AS dropped,
+       count(*) FILTER (WHERE movement = 'up') AS up,
+       count(*) FILTER (WHERE movement = 'down') AS down,
+       count(*) FILTER (WHERE movement = 'same') AS same,
+       count(*) FILTER (WHERE movement <> 'dropped') AS lines
+FROM ({RANK_MOVEMENT}) GROUP BY store_id, run_date"""
+
 WEEKS_ON_CHART = "WITH" + SNAPSHOT_ROWS + """,
 dates AS (SELECT store_id, run_date,
                  lag(run_date) OVER (PARTITION BY store_id ORDER BY run_date) AS p
@@ -546,6 +556,7 @@ BY_QUERY: dict[str, str] = {
     "scd2_first_load": SCD2_FIRST_LOAD,
     "scd2_classify": SCD2_CLASSIFY,
     "rank_movement": RANK_MOVEMENT,
+    "chart_churn": CHART_CHURN,
     "weeks_on_chart": WEEKS_ON_CHART,
     "title_reach": TITLE_REACH,
     "late_captures": LATE_CAPTURES,

@@ -14,6 +14,7 @@ QUERIES = {
     "scd2_first_load": charts.scd2_first_load,
     "scd2_classify": charts.scd2_classify,
     "rank_movement": charts.rank_movement,
+    "chart_churn": charts.chart_churn,
     "weeks_on_chart": charts.weeks_on_chart,
     "title_reach": charts.title_reach,
     "late_captures": charts.late_captures,
