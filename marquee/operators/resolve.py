@@ -56,8 +56,25 @@ def resolve_title_ids(titles: DataFrame, responses: DataFrame) -> DataFrame:
                          F.col("d.id_kind").alias("id_kind"), status.alias("status"))
 
 
+def similarity(candidate, query, metric: str = "ratio"):
+    """Score of a candidate name against a query, both lower-cased.
+
+    ``ratio`` is the matching-blocks score (an Arrow-batched UDF);
+    ``levenshtein`` is one minus the edit distance over the longer length, a
+    native expression that stays in generated code but is a different score.
+    """
+    if metric == "ratio":
+        return match_ratio(candidate, query)
+    if metric == "levenshtein":
+        longest = F.greatest(F.length(candidate), F.length(query))
+        return F.when(longest == 0, F.lit(1.0)).otherwise(
+            1.0 - F.levenshtein(candidate, query) / longest)
+    raise ValueError(f"unknown similarity metric {metric!r}")
+
+
 def fuzzy_title_match(titles: DataFrame, responses: DataFrame,
-                      cutoff: float = MATCH_CUTOFF, site: str = REVIEW_SITE) -> DataFrame:
+                      cutoff: float = MATCH_CUTOFF, site: str = REVIEW_SITE,
+                      metric: str = "ratio") -> DataFrame:
     """Most similar movie name among each title's own site-search hits.
 
     Candidates come from an equi-join on the lower-cased query, so only a
@@ -70,7 +87,7 @@ def fuzzy_title_match(titles: DataFrame, responses: DataFrame,
         "query", "pos", "name", F.col("url").alias("movie_url"))
     scored = (keyed.join(movies, "query")
               .withColumn("lname", F.lower("name"))
-              .withColumn("score", match_ratio(F.col("lname"), F.col("query"))))
+              .withColumn("score", similarity(F.col("lname"), F.col("query"), metric)))
     best = scored.groupBy("title").agg(
         F.count(F.lit(1)).alias("candidates"),
         F.max(F.when(F.col("score") >= F.lit(cutoff),
@@ -131,7 +148,8 @@ def lookup_catalog_rating(resolved: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def new_synopses(responses: DataFrame, since: dt.datetime) -> DataFrame:
     """Synopses of ids first seen in details fetched at or after ``since``."""
-    t = F.lit(since).cast(responses.schema["fetched_at"].dataType)
+    # From text, so the cut-off is the same wall-clock time in any session time zone.
+    t = F.lit(since.isoformat(sep=" ")).cast(responses.schema["fetched_at"].dataType)
     before = responses.where(F.col("fetched_at") < t)
     after = responses.where(F.col("fetched_at") >= t)
     stored = details_rows(before).select("title_id").where(F.col("title_id").isNotNull()).distinct()

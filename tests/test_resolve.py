@@ -103,3 +103,15 @@ def test_movie_url_falls_back_to_search_page(spark):
            for r in resolve.resolve_movie_url(titles, fuzzy, hits).collect()}
     assert got == {"A": ("https://r/m/a", "fuzzy", 0.9), "B": ("/m/b1", "search", None),
                    "C": (None, "none", None)}
+
+
+def test_levenshtein_metric_is_native_and_bounded(spark):
+    # Made-up title and hits.
+    titles = spark.createDataFrame([("KITTEN",)], "title string")
+    body = json.dumps({"movies": [{"name": "sitting", "url": "/m/s"},
+                                  {"name": "kitten", "url": "/m/k"}], "actors": []})
+    responses = spark.createDataFrame([("site_search", "kitten", body, dt.datetime(2025, 1, 1))],
+                                      "kind string, query string, body string, fetched_at timestamp")
+    got = resolve.fuzzy_title_match(titles, responses, metric="levenshtein")
+    assert [(r.movie_url, r.score) for r in got.collect()] == [("https://reviews.example.org/m/k", 1.0)]
+    assert "ArrowEvalPython" not in got._jdf.queryExecution().executedPlan().toString()
