@@ -176,5 +176,6 @@ def append_synopses(stored: DataFrame | None, candidates: DataFrame, next_id: in
     fresh = candidates if stored is None else candidates.join(
         stored.select("title_id"), "title_id", "left_anti")
     keyed = surrogate_keys(fresh, "synopsis_id", order_by=["added", "title_id"],
-                           bucket_by=["added", F.substring("title_id", 1, 6)], start=next_id)
+                           bucket_by=["added", F.substring("title_id", 1, 6)],
+                           start=next_id)
     return keyed.select("synopsis_id", "title_id", "synopsis", "added")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.keys import surrogate_keys
+from marquee.operators.keys import rank_band, surrogate_keys
 from marquee.operators.snapshots import snapshot_dates
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -67,7 +67,7 @@ def number_versions(versions: DataFrame, start: int = 1,
     keyed = surrogate_keys(
         versions, "rental_id",
         order_by=["start_date", "ordering", *scope, *key],
-        bucket_by=["start_date", "ordering"], start=start)
+        bucket_by=["start_date", rank_band("ordering"), "ordering"], start=start)
     return keyed.select(*HISTORY_COLUMNS)
 
 
@@ -225,7 +225,7 @@ def merge(history: DataFrame, snapshot: DataFrame, run_date: dt.date, next_id: i
         *keys, *[F.col(f"new_{t}").alias(t) for t in tracked],
         F.lit(True).alias("is_current"), d.alias("start_date"), _open_end().alias("end_date"))
     fresh = surrogate_keys(fresh, "rental_id", order_by=["ordering", *scope, *key],
-                           bucket_by=["ordering"], start=next_id)
+                           bucket_by=[rank_band("ordering"), "ordering"], start=next_id)
     return (untouched.select(*HISTORY_COLUMNS)
             .unionByName(old.select(*HISTORY_COLUMNS))
             .unionByName(fresh.select(*HISTORY_COLUMNS)))

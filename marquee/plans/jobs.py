@@ -25,6 +25,12 @@ from marquee.sources import warehouse
 # spread common openings ("THE ...") over many tasks.
 TITLE_BUCKET_CHARS = 3
 
+
+def title_buckets() -> list:
+    """Nested, order-preserving buckets of a title: first letter, then leading text."""
+    return [F.substring("title", 1, 1), F.substring("title", 1, TITLE_BUCKET_CHARS)]
+
+
 RATINGS_COLUMNS = ["rating_id", "title", "title_id", "imdb_rating", "tomato_meter",
                    "audience_score"]
 REVIEW_COLUMNS = ["review_id", "title", "title_id", "source", "pos", "reviewer", "review"]
@@ -138,7 +144,7 @@ def build_ratings(ws: Workspace) -> DataFrame:
                            F.when(_is_catalog_id(), F.col("audience_score"))
                            .alias("audience_score"))
         keyed = surrogate_keys(rows, "rating_id", order_by=["title"],
-                               bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
+                               bucket_by=title_buckets())
         return keyed.select(*RATINGS_COLUMNS)
     return ws.table("ratings", build)
 
@@ -179,7 +185,7 @@ def build_critic_reviews(ws: Workspace) -> DataFrame:
     keyed = surrogate_keys(found.unionByName(fallback), "review_id",
                            order_by=["title", F.col("pos").asc_nulls_first(), "source",
                                      "reviewer", "review"],
-                           bucket_by=[F.substring("title", 1, TITLE_BUCKET_CHARS)])
+                           bucket_by=title_buckets())
     return keyed.select(*REVIEW_COLUMNS)
 
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.keys import surrogate_keys
+from marquee.operators.keys import rank_band, surrogate_keys
+
+
+def rows_by_key(df):
+    return sorted(map(tuple, df.collect()), key=lambda r: r[-1])
 
 
 def test_bucketed_keys_equal_global_numbering(spark):
@@ -13,8 +17,18 @@ def test_bucketed_keys_equal_global_numbering(spark):
     rows = [(f"{p}{i:03d}" if i % 7 else None, i % 5) for p in ("THE ", "A ", "Z") for i in range(60)]
     df = spark.createDataFrame(rows, "title string, n int").repartition(13)
     order = [F.col("title").asc_nulls_first(), "n"]
-    got = surrogate_keys(df, "k", order_by=order, bucket_by=[F.substring("title", 1, 3)], start=5)
     want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)) + 4)
-    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == \
-        sorted(map(tuple, want.collect()), key=lambda r: r[2])
-    assert sorted(r.k for r in got.collect()) == list(range(5, 5 + len(rows)))
+    for buckets in ([F.substring("title", 1, 3)],
+                    [F.substring("title", 1, 1), F.substring("title", 1, 3)],
+                    [F.substring("title", 1, 1), F.substring("title", 1, 2), "title"]):
+        got = surrogate_keys(df, "k", order_by=order, bucket_by=buckets, start=5)
+        assert rows_by_key(got) == rows_by_key(want)
+
+
+def test_nested_rank_buckets(spark):
+    rows = [(d, r, s) for d in range(3) for r in (1, 2, 1500, 3000) for s in range(4)]
+    df = spark.createDataFrame(rows, "d int, r int, s int").repartition(7)
+    order = ["d", "r", "s"]
+    got = surrogate_keys(df, "k", order_by=order, bucket_by=["d", rank_band("r"), "r"])
+    want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)))
+    assert rows_by_key(got) == rows_by_key(want)
