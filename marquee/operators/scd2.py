@@ -103,14 +103,19 @@ def version_spans(rows: DataFrame, scope: Sequence[str] = SCOPE, key: Sequence[s
 
 
 def history_from_snapshots(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
-                           key: Sequence[str] = KEY,
-                           tracked: Sequence[str] = TRACKED) -> DataFrame:
+                           key: Sequence[str] = KEY, tracked: Sequence[str] = TRACKED,
+                           stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The whole type-2 history after folding every snapshot date in order.
 
     ``snapshots`` holds one row per (chart, key, run_date) with the tracked
-    columns, as ``chart_snapshots`` gives it.
+    columns, as ``chart_snapshots`` gives it.  ``stage`` may materialise the
+    unnumbered versions (write and read back) so that numbering them does not
+    recompute the shuffle by key.
     """
-    return number_versions(version_spans(snapshots, scope, key, tracked), 1, scope, key)
+    versions = version_spans(snapshots, scope, key, tracked)
+    if stage is not None:
+        versions = stage(versions)
+    return number_versions(versions, 1, scope, key)
 
 
 def extend_history(open_rows: DataFrame, as_of: dt.date, snapshots: DataFrame, next_id: int,

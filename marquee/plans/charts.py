@@ -31,9 +31,23 @@ def snapshots_of(spark: SparkSession, root: str) -> DataFrame:
     return snaps.chart_snapshots(charts(spark, root))
 
 
+def staged(spark: SparkSession, name: str):
+    """A stage that writes a frame once below a fresh run folder and reads it back."""
+    def stage(df: DataFrame) -> DataFrame:
+        path = run_dir(spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return stage
+
+
+def history_from(spark: SparkSession, snapshot_rows: DataFrame) -> DataFrame:
+    """The history of ``snapshot_rows`` in one pass, its versions staged before numbering."""
+    return scd2.history_from_snapshots(snapshot_rows, stage=staged(spark, "versions"))
+
+
 def history_of(spark: SparkSession, root: str) -> DataFrame:
     """The chart history rebuilt in one pass from the snapshots."""
-    return scd2.history_from_snapshots(snapshots_of(spark, root))
+    return history_from(spark, snapshots_of(spark, root))
 
 
 def newest_run_date(spark: SparkSession, root: str) -> dt.date:
@@ -129,7 +143,7 @@ def _before_latest(spark: SparkSession, root: str):
 def scd2_classify(spark: SparkSession, root: str) -> DataFrame:
     """Labels of the newest run date's chart keys against the history of earlier dates."""
     _, earlier, latest = _before_latest(spark, root)
-    pairs = scd2.classify(scd2.history_from_snapshots(earlier), latest)
+    pairs = scd2.classify(history_from(spark, earlier), latest)
     return pairs.select("store_id", "product_id", "action", "old_title", "new_title",
                         "old_ordering", "new_ordering")
 
@@ -140,7 +154,7 @@ def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "chart_history")
     stored_day = earlier.agg(F.max("run_date")).first()[0]
     if stored_day is not None:
-        scd2.write_partition(scd2.history_from_snapshots(earlier), out, stored_day)
+        scd2.write_partition(history_from(spark, earlier), out, stored_day)
     return scd2.merge_stored(spark, out, latest, newest, allow_empty=True)
 
 
@@ -159,7 +173,7 @@ def chart_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT) ->
 def history_invariants_audit(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the type-2 laws in the rebuilt history, one row per rule."""
     rows = snapshots_of(spark, root)
-    return scd2.invariant_violations(scd2.history_from_snapshots(rows), rows)
+    return scd2.invariant_violations(history_from(spark, rows), rows)
 
 
 # ------------------------------------------------------------------ reports
@@ -192,7 +206,7 @@ def late_captures(spark: SparkSession, root: str) -> DataFrame:
 def stale_stores(spark: SparkSession, root: str) -> DataFrame:
     """Stores whose latest snapshot is older than the newest run date, with their current rows."""
     rows = snapshots_of(spark, root)
-    current = scd2.current_rows(scd2.history_from_snapshots(rows))
+    current = scd2.current_rows(history_from(spark, rows))
     return chart_stats.stale_stores(newest_run_date(spark, root), rows, current)
 
 

@@ -50,7 +50,12 @@ class Workspace:
 
     @property
     def history(self) -> DataFrame:
-        return self.table("history", lambda: scd2.history_from_snapshots(self.snapshots))
+        def stage(versions: DataFrame) -> DataFrame:
+            return self.table("versions", lambda: versions)
+
+        def build() -> DataFrame:
+            return scd2.history_from_snapshots(self.snapshots, stage=stage)
+        return self.table("history", build)
 
     @property
     def current(self) -> DataFrame:
