@@ -244,7 +244,7 @@ def current_chart_report(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The ten warehouse tables, each from its job, over one shared workspace."""
-    ws = Workspace(spark, root)
+    ws = Workspace(spark, root, persist=None)
     return {
         "titles": catalog_plans.conform_titles(spark, root),
         "people": catalog_plans.conform_people(spark, root),

@@ -22,24 +22,39 @@ from marquee.sources import catalog
 from marquee.sources.tables import read_table
 
 
+# Tables every job of a run reads more than once; the rest are written only
+# when a run asks for all of them (a warehouse load runs every job).
+SHARED_TABLES = frozenset({"snapshots", "versions", "history", "resolved_ids"})
+
+
 class Workspace:
-    """Derived tables of one run over the landed tables below ``root``."""
+    """Derived tables of one run over the landed tables below ``root``.
+
+    ``persist`` names the tables to write once and read back; ``None`` writes
+    every table.  Tables not written are still built once per workspace, so
+    all their users share one plan and Spark reuses its exchanges.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, folder: str | None = None,
+                 persist: frozenset[str] | None = SHARED_TABLES):
         self.spark = spark
         self.root = root
         self.folder = folder or run_dir(spark, "workspace")
+        self.persist = persist
         self._tables: dict[str, DataFrame] = {}
 
     def landed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``name``, built and written on first use."""
+        """The table ``name``, built on first use (and written, when persisted)."""
         if name not in self._tables:
-            path = f"{self.folder}/{name}"
-            build().write.mode("overwrite").parquet(path)
-            self._tables[name] = self.spark.read.parquet(path)
+            df = build()
+            if self.persist is None or name in self.persist:
+                path = f"{self.folder}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = self.spark.read.parquet(path)
+            self._tables[name] = df
         return self._tables[name]
 
     # -------------------------------------------------------------- charts
