@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that persist intermediate state (history partitions, stream
     checkpoints, exported files) write below it unless given an explicit path.
+    A local session without the setting gets a fresh folder of its own; any
+    other session must name one, since every executor has to reach it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix=f"{APP_NAME}-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a shared folder for job state")
 
