@@ -1,6 +1,6 @@
 """Type-2 history of ranked charts.
 
-Two ways to the same history:
+Three ways to the same history, all giving the same rows and keys:
 
 * ``history_from_snapshots`` rebuilds it in one pass.  A version starts where
   a key is present and was absent from, or different in, its chart's previous
@@ -8,11 +8,15 @@ Two ways to the same history:
   unchanged appearance.  That needs one shuffle by key (every key holds at most
   one row per snapshot date) plus the key numbering, instead of one job per
   week.
-* ``scd2_merge`` applies one run date to a stored history, the way a weekly
-  job does; ``fold_history`` repeats it date by date, persisting each result so
-  a stopped fold resumes at the next date.
-
-Both follow the same rules: validity dates are inclusive, an open version ends
+* ``extend_history`` continues a history from its open versions with later
+  snapshots; ``history_log.advance_history`` persists such steps, so a
+  backfill resumes after its last step and a late capture rebuilds only from
+  the step before it.
+* ``merge`` applies one run date to a stored history, the way a weekly job
+  does (keep, insert, retire, expire and replace); ``merge_stored`` reads and
+  writes dated partitions and ``fold_history`` repeats it date by date.
+
+All follow the same rules: validity dates are inclusive, an open version ends
 on 9999-12-31, a chart that misses a week keeps its rows open, a key that
 leaves and returns gets a new version, and new versions take keys above every
 existing key in the order (start_date, ordering, chart, key).
@@ -36,7 +40,6 @@ KEY = ("product_id",)
 TRACKED = ("title", "ordering")
 HISTORY_COLUMNS = ["rental_id", "store_id", "product_id", "title", "ordering", "is_current",
                    "start_date", "end_date"]
-ACTIONS = ("NOACTION", "INSERT", "NOTCURRENT", "UPSERT")
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("rental_id", T.LongType()),
