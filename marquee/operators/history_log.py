@@ -88,7 +88,7 @@ def read_history(spark: SparkSession, root: str, last: dt.date | None = None) ->
 def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
                     dates_per_step: int = 26, rebuild_from: dt.date | None = None,
                     scope: Sequence[str] = scd2.SCOPE, key: Sequence[str] = scd2.KEY,
-                    ) -> DataFrame:
+                    run_dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Bring the stored history up to the newest snapshot date and return it.
 
     Starts from the latest intact step whose date is still a snapshot date
@@ -96,9 +96,11 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
     capture), then applies the remaining dates ``dates_per_step`` at a time,
     persisting each step.  A stopped run resumes after its last committed
     step; rerunning with the same input rewrites the same steps.  Only the
-    sorted run dates and one key per step reach the driver.
+    sorted run dates and one key per step reach the driver.  ``run_dates``
+    may name the snapshot dates when the caller knows them more cheaply.
     """
-    days = [r[0] for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
+    days = (sorted(run_dates) if run_dates is not None else
+            [r[0] for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()])
     if not days:
         return scd2.empty_history(spark)
     day_set = set(days)

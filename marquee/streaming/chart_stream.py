@@ -1,11 +1,12 @@
 """Chart history kept current from streamed chart rows.
 
-Each micro-batch is landed under its batch id (a replay overwrites the same
-folder) and the stored history is advanced: from its last step when the batch
-holds only newer run dates, or rebuilt from the last step before the batch's
-earliest run date when it brings a late capture or a same-day rerun.  Keys of
-versions that began before that step never change, and the result equals a
-backfill over everything landed, row for row.
+Each micro-batch is folded into the captures table (only the run dates it
+brings are rewritten) and the stored history is advanced: from its last step
+when the batch holds only newer run dates, or rebuilt from the last step
+before the batch's earliest run date when it brings a late capture or a
+same-day rerun.  Keys of versions that began before that step never change,
+and the result equals a backfill over everything that has arrived, row for
+row.  A step reads only its own run dates from the captures table.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import history_log
-from marquee.operators import snapshots as snaps
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
-from marquee.streaming.common import file_stream, run_until_drained, write_batch
+from marquee.streaming.common import file_stream, run_until_drained
+from marquee.streaming.snapshot_stream import captured_snapshots, merge_captures
 
 # Run dates per persisted history step; a late capture redoes at most one step's dates.
 STREAM_DATES_PER_STEP = 26
@@ -27,15 +28,19 @@ def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
                        dates_per_step: int = STREAM_DATES_PER_STEP,
                        name: str = "chart_history") -> DataFrame:
     """Run the chart stream into a stored history below ``out`` and return it."""
-    landing, history = out + "/landed", out + "/history"
+    history = out + "/history"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(snaps.latest_captures(batch).distinct(), landing, batch_id)
-        earliest = batch.agg(F.min("run_date")).first()[0]
-        if earliest is None:
+        touched = merge_captures(spark, f"{out}/captures", batch,
+                                 f"{out}/staging/batch_id={batch_id}")
+        if not touched:
             return
-        rows = snaps.chart_snapshots(spark.read.parquet(landing).drop("batch_id"))
-        history_log.advance_history(spark, history, rows, dates_per_step, rebuild_from=earliest)
+        captures = spark.read.parquet(f"{out}/captures")
+        # A date has a snapshot when its latest capture holds a product id.
+        days = [r[0] for r in captures.where(F.col("product_id").isNotNull())
+                .select("run_date").distinct().collect()]
+        history_log.advance_history(spark, history, captured_snapshots(spark, out),
+                                    dates_per_step, rebuild_from=min(touched), run_dates=days)
 
     run_until_drained(stream, handle, out + "/checkpoint", name)
     return history_log.read_history(spark, history)

@@ -1,10 +1,10 @@
 """Shared pieces of the streaming jobs: file-stream sources and idempotent batch sinks.
 
-Every job reads landed rows as a file stream, lands each micro-batch under its
-batch id (overwriting that id only, so a batch replayed after a restart writes
-the same files again), and derives its result from everything landed so far.
-Progress lives in the query's checkpoint folder, so a stopped stream restarts
-at the first batch it had not committed.
+Every job reads landed rows as a file stream and folds each micro-batch into
+a maintained table, touching only the partitions the batch affects; anything
+staged is written under the batch id, so a batch replayed after a restart
+writes the same files again.  Progress lives in the query's checkpoint
+folder, so a stopped stream restarts at the first batch it had not committed.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Land one micro-batch under its id; a replay of the id replaces the same folder."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None],

@@ -1,9 +1,12 @@
 """Product details kept current from streamed page fetches.
 
-Each micro-batch keeps product pages only, reduces them to the latest fetch
-per URL within the batch and parses those; the details table is the latest
-fetch per URL over everything landed, so an older fetch arriving late never
-replaces a newer one and a replayed batch changes nothing.
+The details table holds one row per product URL, partitioned by a hash bucket
+of the URL.  Each micro-batch keeps product pages only, reduces them to the
+latest fetch per URL within the batch and parses those; it then rewrites just
+the buckets its URLs fall in, keeping per URL the newest fetch among the
+stored row and the batch.  An older fetch arriving late never replaces a
+newer one, and a batch replayed after a restart rewrites the same buckets
+with the same rows.
 """
 
 from __future__ import annotations
@@ -15,10 +18,13 @@ from marquee.operators import extract
 from marquee.session import run_dir
 from marquee.sources.landed import latest_pages
 from marquee.sources.tables import read_table
-from marquee.streaming.common import file_stream, run_until_drained, write_batch
+from marquee.streaming.common import file_stream, path_exists, run_until_drained
 
 DETAIL_COLUMNS = ["url", "product_id", "title", "year", "synopsis"]
 
+# Hash buckets of the details table; a batch rewrites only the buckets it touches.
+DETAIL_BUCKETS = 64
+
 
 def parse_batch(batch: DataFrame) -> DataFrame:
     """Latest product fetch per URL of one batch, parsed, with its fetch time."""
@@ -27,23 +33,35 @@ def parse_batch(batch: DataFrame) -> DataFrame:
     return details.join(fetched, "url")
 
 
-def upsert_details(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per URL: the details of its latest fetch among all landed batches."""
-    rows = spark.read.parquet(landing)
-    best = rows.groupBy("url").agg(F.max(F.struct(
-        "fetched_at", "batch_id", "product_id", "title", "year", "synopsis")).alias("r"))
-    return best.select("url", "r.product_id", "r.title", "r.year", "r.synopsis")
+def merge_details(spark: SparkSession, table: str, batch: DataFrame, staging: str) -> None:
+    """Upsert one batch's parsed product pages into the details table by URL."""
+    bucket = F.pmod(F.xxhash64("url"), F.lit(DETAIL_BUCKETS)).cast("int")
+    parsed = parse_batch(batch).withColumn("bucket", bucket)
+    cols = ["bucket", "url", "fetched_at", "product_id", "title", "year", "synopsis"]
+    parsed.select(*cols).write.mode("overwrite").parquet(staging + "/parsed")
+    parsed = spark.read.parquet(staging + "/parsed")
+    touched = [r[0] for r in parsed.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    rows = parsed
+    if path_exists(spark, table):
+        rows = rows.unionByName(
+            spark.read.parquet(table).where(F.col("bucket").isin(*touched)).select(*cols))
+    newest = rows.groupBy("bucket", "url").agg(F.max(F.struct(*cols[2:])).alias("r"))
+    newest.select("bucket", "url", "r.*").write.mode("overwrite").parquet(staging + "/merged")
+    (spark.read.parquet(staging + "/merged").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
 
 def stream_product_details(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    """Run the page stream into landed details below ``out`` and return the upserted table."""
-    landing = out + "/landed"
+    """Run the page stream into the details table below ``out`` and return it."""
+    table = out + "/details"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(parse_batch(batch), landing, batch_id)
+        merge_details(spark, table, batch, f"{out}/staging/batch_id={batch_id}")
 
     run_until_drained(stream, handle, out + "/checkpoint", "product_pages")
-    return upsert_details(spark, landing)
+    return spark.read.parquet(table).select(*DETAIL_COLUMNS)
 
 
 def product_page_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,35 +1,57 @@
 """Latest snapshot per store and run date, kept current from streamed chart rows.
 
-Rows may arrive in any order and batch size.  Each micro-batch keeps only the
-rows of the latest capture it holds for each (store, run date) - an older
-capture can never win later - and lands them under its batch id.  The
-snapshot table is the snapshot reduction over everything landed: a later
-capture of a date replaces that date's rows, repeated rows and replayed
-batches change nothing.
+Rows may arrive in any order and batch size.  The job keeps a captures table
+partitioned by run date holding, for every (store, run date), the rows of its
+latest capture.  Each micro-batch touches only the run dates it brings: it
+reads those partitions, keeps the latest capture per (store, run date) among
+them and the batch, stages the result under the batch id and then replaces
+just those dates.  A later capture of a date replaces that date's rows, an
+older one arriving late changes nothing, repeated rows collapse, and a batch
+replayed after a restart computes the same partitions again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import snapshots as snaps
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
-from marquee.streaming.common import file_stream, run_until_drained, write_batch
+from marquee.streaming.common import file_stream, path_exists, run_until_drained
 
 
-def land_chart_batches(stream: DataFrame, landing: str, checkpoint: str,
-                       name: str = "chart_rows") -> None:
-    """Land streamed chart rows, reduced per batch to each date's latest capture."""
+def merge_captures(spark: SparkSession, captures: str, batch: DataFrame,
+                   staging: str) -> list:
+    """Fold one batch into the captures table; returns the run dates it touched."""
+    days = [r[0] for r in batch.select("run_date").distinct().collect()]
+    if not days:
+        return []
+    incoming = batch.select(*snaps.RAW_COLUMNS)
+    if path_exists(spark, captures):
+        stored = (spark.read.parquet(captures).where(F.col("run_date").isin(*days))
+                  .select(*snaps.RAW_COLUMNS))
+        incoming = incoming.unionByName(stored)
+    merged = snaps.latest_captures(incoming).distinct()
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).hint("rebalance", "run_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(captures))
+    return days
+
+
+def land_chart_batches(stream: DataFrame, out: str, name: str = "chart_rows") -> None:
+    """Keep ``out``/captures current from a stream of chart rows."""
+    spark = stream.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(snaps.latest_captures(batch).distinct(), landing, batch_id)
+        merge_captures(spark, f"{out}/captures", batch, f"{out}/staging/batch_id={batch_id}")
 
-    run_until_drained(stream, handle, checkpoint, name)
+    run_until_drained(stream, handle, f"{out}/checkpoint", name)
 
 
-def landed_snapshots(spark: SparkSession, landing: str) -> DataFrame:
-    """The snapshot table over every landed batch."""
-    rows = spark.read.parquet(landing).drop("batch_id")
+def captured_snapshots(spark: SparkSession, out: str) -> DataFrame:
+    """The snapshot table over the maintained captures."""
+    rows = spark.read.parquet(f"{out}/captures").select(*snaps.RAW_COLUMNS)
     return snaps.chart_snapshots(rows)
 
 
@@ -38,5 +60,5 @@ def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "snapshot_stream")
     schema = read_table(spark, root, "rental_charts").schema
     stream = file_stream(spark, root, schema, glob="rental_charts.parquet")
-    land_chart_batches(stream, out + "/landed", out + "/checkpoint")
-    return landed_snapshots(spark, out + "/landed")
+    land_chart_batches(stream, out)
+    return captured_snapshots(spark, out)

@@ -43,8 +43,8 @@ def test_snapshot_stream_in_any_order(spark, data_dir, tmp_path):
     stage_files(src, tmp_path / "in", "captured_at DESC, store_id, line_no", 7)
     schema = read_table(spark, root, "rental_charts").schema
     stream = file_stream(spark, str(tmp_path / "in"), schema, files_per_batch=2)
-    snapshot_stream.land_chart_batches(stream, str(tmp_path / "landed"), str(tmp_path / "ck"))
-    got = snapshot_stream.landed_snapshots(spark, str(tmp_path / "landed"))
+    snapshot_stream.land_chart_batches(stream, str(tmp_path / "out"))
+    got = snapshot_stream.captured_snapshots(spark, str(tmp_path / "out"))
     want = chart_snapshots(read_table(spark, root, "rental_charts"))
     cols = want.columns
     assert rows(got, cols) == rows(want, cols)
@@ -71,7 +71,8 @@ def test_chart_stream_restart_matches_backfill(spark, data_dir, tmp_path):
         spark, file_stream(spark, str(inbox), schema, files_per_batch=1), out)
     want = scd2.history_from_snapshots(chart_snapshots(read_table(spark, root, "rental_charts")))
     assert rows(got, scd2.HISTORY_COLUMNS) == rows(want, scd2.HISTORY_COLUMNS)
-    batches = {r.batch_id for r in spark.read.parquet(out + "/landed").select("batch_id").distinct().collect()}
+    batches = {r.batch_id for r in
+               spark.read.parquet(out + "/staging").select("batch_id").distinct().collect()}
     assert batches == set(range(6))
 
 
