@@ -11,8 +11,13 @@ from marquee.sources import catalog
 from marquee.sources.tables import CATALOG_DUMPS, read_table
 
 
+def read_dump(spark: SparkSession, root: str, dump: str) -> DataFrame:
+    """A landed dump table read with its explicit all-text schema."""
+    return read_table(spark, root, dump, catalog.dump_schema(dump))
+
+
 def _conformed(spark: SparkSession, root: str, dump: str) -> DataFrame:
-    return catalog.CONFORM[dump](read_table(spark, root, dump))
+    return catalog.CONFORM[dump](read_dump(spark, root, dump))
 
 
 def conform_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +52,7 @@ def conform_title_akas(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write the six conformed tables and report the rows each one holds."""
-    raw = {d: read_table(spark, root, d) for d in CATALOG_DUMPS}
+    raw = {d: read_dump(spark, root, d) for d in CATALOG_DUMPS}
     paths = catalog.ingest(raw, run_dir(spark, "catalog"))
     counts = None
     for table, path in paths.items():
@@ -59,19 +64,19 @@ def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def known_for_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each person's known-for ids in list order with the catalog title, when present."""
-    return catalog_ops.known_for_lookup(read_table(spark, root, "name_basics"),
-                                        read_table(spark, root, "title_basics"))
+    return catalog_ops.known_for_lookup(read_dump(spark, root, "name_basics"),
+                                        read_dump(spark, root, "title_basics"))
 
 
 def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
     """Catalog movie names shared by two or more titles, with their ids and years."""
-    return catalog_ops.namesake_groups(read_table(spark, root, "title_basics"))
+    return catalog_ops.namesake_groups(read_dump(spark, root, "title_basics"))
 
 
 def lookup_id_by_title(spark: SparkSession, root: str) -> DataFrame:
     """Catalog movie id per chart title by exact name (ignoring case): candidates and smallest id."""
     return catalog_ops.lookup_id_by_title(read_table(spark, root, "rental_charts"),
-                                          read_table(spark, root, "title_basics"))
+                                          read_dump(spark, root, "title_basics"))
 
 
 def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from marquee.operators import catalog_ops, extract, resolve, reviews
 from marquee.plans import catalog as catalog_plans
 from marquee.plans.charts import snapshots_of
 from marquee.plans.pages import api, pages
+from marquee.session import run_dir
 
 NEW_SYNOPSES_SINCE = dt.datetime(2025, 1, 3, 0, 0)
 
@@ -37,8 +38,16 @@ def movie_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_title_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Chart title -> first id-search hit -> details -> catalog or fallback id."""
-    return resolved_ids(spark, root)
+    """Chart title -> first id-search hit -> details -> catalog or fallback id.
+
+    Writes the resolution and its rejects (every status but 'resolved') below
+    the run folder and returns the stored resolution.
+    """
+    out = run_dir(spark, "resolved_ids")
+    resolved_ids(spark, root).write.mode("overwrite").parquet(out + "/resolved")
+    stored = spark.read.parquet(out + "/resolved")
+    stored.where(F.col("status") != "resolved").write.mode("overwrite").parquet(out + "/rejects")
+    return stored
 
 
 def fuzzy_title_match(spark: SparkSession, root: str) -> DataFrame:

@@ -120,7 +120,8 @@ class Workspace:
 
     @property
     def catalog_ratings(self) -> DataFrame:
-        return catalog.conform_title_ratings(self.landed("title_ratings"))
+        return catalog.conform_title_ratings(read_table(
+            self.spark, self.root, "title_ratings", catalog.dump_schema("title_ratings")))
 
     @property
     def synopsis_candidates(self) -> DataFrame:

@@ -17,9 +17,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table below ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """One landed table below ``root`` (``<root>/<name>.parquet``), optionally with a schema."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 class Landed:
