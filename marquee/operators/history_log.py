@@ -13,7 +13,8 @@ Layout below ``root``:
 A step reads only the previous step's open versions plus its own snapshot
 rows, so its cost follows the size of the charts, not of the whole history;
 closed versions are written once.  The history is the closed parts along the
-chain of steps plus the last step's open versions.
+chain of steps plus the last step's open versions, and the history after any
+earlier run date is a view of it (``history_as_of``).
 
 Every run takes the next run number and every step records it, with the
 token of its run and of the step it built on.  Only the chain that ends at
@@ -140,3 +141,19 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
         state = _open_after(spark, root, end)
         last, token_before = end, token
     return read_history(spark, root)
+
+
+def history_as_of(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """The history as it stood after applying run date ``day``.
+
+    Every committed step also fixes the history after each date inside it:
+    the versions that began on or before ``day``, with those still running on
+    ``day`` open again (their later end is not yet known then).  Keys are
+    those of the full history, so this equals a fold stopped after ``day``.
+    """
+    history = read_history(spark, root)
+    running = F.col("end_date") >= F.lit(day)
+    return history.where(F.col("start_date") <= F.lit(day)).select(
+        "rental_id", "store_id", "product_id", "title", "ordering",
+        (running | F.col("is_current")).alias("is_current"), "start_date",
+        F.when(running, F.lit(scd2.OPEN_END)).otherwise(F.col("end_date")).alias("end_date"))

@@ -182,3 +182,13 @@ def test_stepped_history_resumes_and_rebuilds(spark, data_dir, tmp_path):
         spark, str(tmp_path / "daily"), rows.where(F.col("run_date") >= F.lit(D(2024, 10, 1))), 1)
     assert history_rows(per_date) == history_rows(
         scd2.history_from_snapshots(rows.where(F.col("run_date") >= F.lit(D(2024, 10, 1)))))
+
+
+def test_history_after_any_date_is_a_view_of_the_steps(spark, data_dir, tmp_path):
+    from marquee.operators import history_log
+    rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
+    root = str(tmp_path / "log")
+    history_log.advance_history(spark, root, rows, 26)
+    for day in (D(2023, 5, 1), D(2024, 2, 5), D(2024, 12, 23)):
+        want = scd2.history_from_snapshots(rows.where(F.col("run_date") <= F.lit(day)))
+        assert history_rows(history_log.history_as_of(spark, root, day)) == history_rows(want)
