@@ -92,10 +92,11 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
                     run_dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Bring the stored history up to the newest snapshot date and return it.
 
-    Starts from the latest intact step whose date is still a snapshot date
-    (and, with ``rebuild_from``, lies before that date: a late or rerun
-    capture), then applies the remaining dates ``dates_per_step`` at a time,
-    persisting each step.  A stopped run resumes after its last committed
+    Starts from the latest intact step whose date is still a snapshot date;
+    with ``rebuild_from`` (a late or rerun capture) it starts from the history
+    as it stood on the last snapshot date before that date, read from the
+    stored step that holds it.  It then applies the remaining dates
+    ``dates_per_step`` at a time, persisting each step.  A stopped run resumes after its last committed
     step; rerunning with the same input rewrites the same steps.  Only the
     sorted run dates and one key per step reach the driver.  ``run_dates``
     may name the snapshot dates when the caller knows them more cheaply.
@@ -106,9 +107,12 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
         return scd2.empty_history(spark)
     day_set = set(days)
     steps = _steps(spark, root)
-    last = None
+    last, redo = None, None
     for d in _head_chain(steps):
-        if d not in day_set or (rebuild_from is not None and d >= rebuild_from):
+        if d not in day_set:
+            break
+        if rebuild_from is not None and d >= rebuild_from:
+            redo = d
             break
         last = d
     run = 1 + max((s["run"] for s in steps.values()), default=0)
@@ -116,11 +120,29 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
     next_id = steps[last]["next_id"] if last else 1
     token_before = steps[last]["token"] if last else None
     token = uuid.uuid4().hex
-    todo = [d for d in days if last is None or d > last]
+    start = last
+    carried = None
+    # A late capture inside a stored step: restart from the history as it stood
+    # just before its date, read from that step, instead of redoing the whole step.
+    before = [d for d in days if (last is None or d > last) and d < (rebuild_from or d)]
+    if redo is not None and before:
+        start = before[-1]
+        restart = f"{root}/staging/restart={token}"
+        (_parts(spark, root).where((F.col("as_of") == F.lit(redo))
+                                   & (F.col("start_date") <= F.lit(start)))
+         .select(*scd2.HISTORY_COLUMNS).write.mode("overwrite").parquet(restart))
+        versions = spark.read.parquet(restart)
+        running = F.col("end_date") >= F.lit(start)
+        carried = versions.where(~running)
+        state = versions.where(running).withColumn("is_current", F.lit(True)).withColumn(
+            "end_date", F.lit(scd2.OPEN_END)).select(*scd2.HISTORY_COLUMNS)
+        top = versions.agg(F.max("rental_id")).first()[0]
+        next_id = max(next_id, (top or 0) + 1)
+    todo = [d for d in days if start is None or d > start]
     for i in range(0, len(todo), dates_per_step):
         chunk = todo[i:i + dates_per_step]
         end = chunk[-1]
-        as_of = last if last else chunk[0] - dt.timedelta(days=1)
+        as_of = start if start else chunk[0] - dt.timedelta(days=1)
         rows = snapshots.where(F.col("run_date").isin(*chunk)).select(
             *scope, *key, "run_date", "title", "ordering")
         staging = f"{root}/staging/as_of={end.isoformat()}"
@@ -130,6 +152,8 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
             return spark.read.parquet(path)
 
         out = scd2.extend_history(state, as_of, rows, next_id, scope, key, stage=stage)
+        if carried is not None:
+            out, carried = out.unionByName(carried.select(*scd2.HISTORY_COLUMNS)), None
         part = f"{root}/parts/as_of={end.isoformat()}"
         (out.withColumn("open", F.col("end_date") == F.lit(scd2.OPEN_END))
          .write.mode("overwrite").partitionBy("open").parquet(part))
@@ -139,7 +163,7 @@ def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
                                      STEP_SCHEMA)
         scd2.write_partition(step.drop("as_of"), f"{root}/steps", end)
         state = _open_after(spark, root, end)
-        last, token_before = end, token
+        last, start, token_before = end, end, token
     return read_history(spark, root)
 
 

@@ -192,3 +192,15 @@ def test_history_after_any_date_is_a_view_of_the_steps(spark, data_dir, tmp_path
     for day in (D(2023, 5, 1), D(2024, 2, 5), D(2024, 12, 23)):
         want = scd2.history_from_snapshots(rows.where(F.col("run_date") <= F.lit(day)))
         assert history_rows(history_log.history_as_of(spark, root, day)) == history_rows(want)
+
+
+def test_late_capture_rebuilds_from_its_date(spark, data_dir, tmp_path):
+    from marquee.operators import history_log
+    rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
+    late_day = D(2024, 3, 4)
+    store = rows.where(F.col("run_date") == F.lit(late_day)).select("store_id").first()[0]
+    missing = rows.where(~((F.col("run_date") == F.lit(late_day)) & (F.col("store_id") == store)))
+    root = str(tmp_path / "log")
+    history_log.advance_history(spark, root, missing, 10)
+    got = history_log.advance_history(spark, root, rows, 10, rebuild_from=late_day)
+    assert history_rows(got) == history_rows(scd2.history_from_snapshots(rows))
