@@ -2,9 +2,9 @@
 
 Each micro-batch is folded into the captures table (only the run dates it
 brings are rewritten) and the stored history is advanced: from its last step
-when the batch holds only newer run dates, or rebuilt from the last step
-before the batch's earliest run date when it brings a late capture or a
-same-day rerun.  Keys of versions that began before that step never change,
+when the batch holds only newer run dates, or rebuilt from the history as it
+stood on the last run date before the batch's earliest one when it brings a
+late capture or a same-day rerun.  Keys of versions that began before that step never change,
 and the result equals a backfill over everything that has arrived, row for
 row.  A step reads only its own run dates from the captures table.
 """
@@ -20,8 +20,9 @@ from marquee.sources.tables import read_table
 from marquee.streaming.common import file_stream, run_until_drained
 from marquee.streaming.snapshot_stream import captured_snapshots, merge_captures
 
-# Run dates per persisted history step; a late capture redoes at most one step's dates.
-STREAM_DATES_PER_STEP = 26
+# Run dates per persisted history step.  A late capture rebuilds from the last
+# date before it whatever the step size, so steps can be long.
+STREAM_DATES_PER_STEP = 52
 
 
 def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
