@@ -10,8 +10,8 @@ Three ways to the same history, all giving the same rows and keys:
   week.
 * ``extend_history`` continues a history from its open versions with later
   snapshots; ``history_log.advance_history`` persists such steps, so a
-  backfill resumes after its last step and a late capture rebuilds only from
-  the step before it.
+  backfill resumes after its last step and a late capture rebuilds from the
+  history as it stood on the run date before it.
 * ``merge`` applies one run date to a stored history, the way a weekly job
   does (keep, insert, retire, expire and replace); ``merge_stored`` reads and
   writes dated partitions and ``fold_history`` repeats it date by date.
