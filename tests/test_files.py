@@ -39,6 +39,7 @@ def test_tsv_dump_reads_without_quoting(spark, tmp_path):
 
 
 def test_crew_unpivot(spark):
+    # Made-up crew rows: repeats, empty items, missing markers.
     raw = spark.createDataFrame(
         [("tt1", "nm1,nm2,,nm1", "nm2"), ("tt2", "\\N", ""), ("tt3", "nm3", "\\N")],
         "tconst string, directors string, writers string")
@@ -48,6 +49,7 @@ def test_crew_unpivot(spark):
 
 
 def test_characters_must_be_a_json_string_array(spark):
+    # Made-up credits with valid and broken character lists.
     raw = spark.createDataFrame(
         [("tt1", "1", "nm1", "actor", "\\N", '["The \\"Voice\\"", "Ünïcode"]'),
          ("tt1", "2", "nm2", "actor", "\\N", "[1, 2]"),
@@ -88,6 +90,7 @@ def test_chart_csv_round_trip(spark, tmp_path):
 
 
 def test_snapshot_partitions_replace_only_their_date(spark, tmp_path):
+    # Made-up snapshot rows for two dates.
     schema = ("store_id bigint, run_date date, product_id bigint, ordering int, title string, "
               "year int, captured_at timestamp")
     t = dt.datetime(2024, 1, 1, 9)

@@ -26,6 +26,7 @@ def test_bucketed_keys_equal_global_numbering(spark):
 
 
 def test_nested_rank_buckets(spark):
+    # Made-up rows: three dates, ranks on both sides of a band edge.
     rows = [(d, r, s) for d in range(3) for r in (1, 2, 1500, 3000) for s in range(4)]
     df = spark.createDataFrame(rows, "d int, r int, s int").repartition(7)
     order = ["d", "r", "s"]

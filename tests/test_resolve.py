@@ -90,6 +90,7 @@ def test_fuzzy_cutoff_and_ties(spark):
 
 
 def test_movie_url_falls_back_to_search_page(spark):
+    # Made-up titles, match results and search-page hits.
     titles = spark.createDataFrame([("A",), ("B",), ("C",)], "title string")
     fuzzy = spark.createDataFrame(
         [("A", "a", "a", "https://r/m/a", 0.9, "matched"),

@@ -28,8 +28,8 @@ def history_rows(df):
                   for r in df.collect())
 
 
-# Three weekly charts of one store; the third follows a missed week.  Product
-# 904 stands for a title known only by a fallback id.
+# Made-up charts: three weeks of one store; the third follows a missed week.
+# Product 904 stands for a title known only by a fallback id.
 WORKED_CHART = [
     (1, D(2024, 1, 1), 1, "Alpha", 1), (1, D(2024, 1, 1), 2, "Beta", 2),
     (1, D(2024, 1, 1), 3, "Gamma", 3),
@@ -106,6 +106,7 @@ def test_classify_labels(spark):
 
 
 def test_null_title_is_tracked_null_safely(spark):
+    # Made-up rows: a title missing for two weeks, then named.
     rows = snaps(spark, [(7, D(2024, 1, 1), 5, None, 1), (7, D(2024, 1, 8), 5, None, 1),
                          (7, D(2024, 1, 15), 5, "Named", 1)])
     got = history_rows(scd2.history_from_snapshots(rows))
@@ -124,6 +125,7 @@ def test_one_pass_equals_fold_on_chart_data(spark, data_dir, tmp_path):
 
 
 def test_invariant_audit_counts_planted_violations(spark):
+    # Made-up history with one violation of each law planted.
     schema = ("rental_id bigint, store_id bigint, product_id bigint, title string, "
               "ordering int, is_current boolean, start_date date, end_date date")
     bad = spark.createDataFrame([
