@@ -135,3 +135,16 @@ def test_dump_folder_ingest(spark, tmp_path):
     counts = {t: spark.read.parquet(p).count() for t, p in paths.items()}
     assert counts == {"titles": 1, "people": 1, "principals": 1, "title_ratings": 1,
                       "crew": 0, "akas": 1}
+
+
+def test_catalog_rerun_replaces_tables(spark, data_dir, tmp_path):
+    from marquee.plans.catalog import read_dump
+    from marquee.sources.tables import CATALOG_DUMPS
+    root = str(data_dir / "sf0.001")
+    raw = {d: read_dump(spark, root, d) for d in CATALOG_DUMPS}
+    out = str(tmp_path / "catalog")
+    first = {t: spark.read.parquet(p).count() for t, p in catalog.ingest(raw, out).items()}
+    again = {t: spark.read.parquet(p).count() for t, p in catalog.ingest(raw, out).items()}
+    assert first == again
+    assert first["titles"] == raw["title_basics"].count()
+    assert first["akas"] == raw["title_akas"].count()
