@@ -130,6 +130,19 @@ def chart_history_backfill(spark: SparkSession, root: str,
     return history_log.advance_history(spark, out + "/history", stored, dates_per_step)
 
 
+def history_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT) -> DataFrame:
+    """The whole history as it stood after run date ``day``, keys and open ends as then.
+
+    Runs the stepped backfill and reads the state after ``day`` as a view of
+    its stored steps.
+    """
+    out = run_dir(spark, "history_as_of")
+    chart_files.write_snapshots(snapshots_of(spark, root), out + "/snapshots")
+    stored = chart_files.read_snapshots(spark, out + "/snapshots")
+    history_log.advance_history(spark, out + "/history", stored, BACKFILL_DATES_PER_STEP)
+    return history_log.history_as_of(spark, out + "/history", day)
+
+
 def _before_latest(spark: SparkSession, root: str):
     """The newest run date, the history of all earlier snapshots and the newest snapshot."""
     snapshot_rows = snapshots_of(spark, root)

@@ -131,6 +131,11 @@ CHART_AS_OF = "WITH" + HISTORY + """
 SELECT store_id, product_id, rental_id, title, ordering FROM hist
 WHERE start_date <= DATE '2024-06-03' AND DATE '2024-06-03' <= end_date"""
 
+HISTORY_AS_OF = "WITH" + SNAPSHOT_ROWS + """,
+upto AS (SELECT * FROM snap WHERE run_date <= DATE '2024-06-03'),""" + _history(
+    "upto", "h") + """
+SELECT * FROM h"""
+
 SCD2_FIRST_LOAD = "WITH" + SNAPSHOT_ROWS + """,
 firsts AS (SELECT s.* FROM snap s
            JOIN (SELECT store_id, min(run_date) AS d FROM snap GROUP BY store_id) f
@@ -553,6 +558,7 @@ BY_QUERY: dict[str, str] = {
     "scd2_merge": SCD2_MERGE,
     "current_chart": CURRENT_CHART,
     "chart_as_of": CHART_AS_OF,
+    "history_as_of": HISTORY_AS_OF,
     "scd2_first_load": SCD2_FIRST_LOAD,
     "scd2_classify": SCD2_CLASSIFY,
     "rank_movement": RANK_MOVEMENT,

@@ -11,6 +11,7 @@ QUERIES = {
     "scd2_merge": charts.scd2_merge,
     "current_chart": charts.current_chart,
     "chart_as_of": charts.chart_as_of,
+    "history_as_of": charts.history_as_of,
     "scd2_first_load": charts.scd2_first_load,
     "scd2_classify": charts.scd2_classify,
     "rank_movement": charts.rank_movement,
@@ -55,6 +56,7 @@ QUERIES = {
 PLAN_ONLY = {
     **{k: v for k, v in QUERIES.items()
        if k not in {"chart_snapshots", "clean_chart_lines", "chart_history_backfill", "scd2_merge",
+                    "history_as_of",
                     "scd2_first_load", "snapshot_for_date", "chart_csv_export", "catalog_ingest",
                     "synopsis_refresh"}},
     "approx_distinct_titles": charts.approx_distinct_titles,
