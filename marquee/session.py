@@ -27,7 +27,8 @@ def local_session(cores: str | int = "*", shuffle_partitions: int = 8,
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+        builder = (builder.config("spark.checkpoint.dir", checkpoint_dir)
+                   .config("spark.sql.warehouse.dir", f"{checkpoint_dir.rstrip('/')}/warehouse"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
