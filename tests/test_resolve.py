@@ -116,3 +116,35 @@ def test_levenshtein_metric_is_native_and_bounded(spark):
     got = resolve.fuzzy_title_match(titles, responses, metric="levenshtein")
     assert [(r.movie_url, r.score) for r in got.collect()] == [("https://reviews.example.org/m/k", 1.0)]
     assert "ArrowEvalPython" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_resolution_statuses(spark):
+    # Made-up chart titles and API responses covering every outcome.
+    t = dt.datetime(2025, 1, 1)
+    titles = spark.createDataFrame([("CAT",), ("FALL",), ("NONE",), ("EMPTY",), ("LOST",),
+                                    ("BROKEN",)], "title string")
+    def search(*ids):
+        return json.dumps({"page": 1, "results": [{"id": i, "title": "x"} for i in ids]})
+
+    rows = [
+        ("id_search", " CAT ", search(1, 9), t),
+        ("id_search", "FALL", search(2), t),
+        ("id_search", "EMPTY", search(), t),
+        ("id_search", "LOST", search(3), t),
+        ("id_search", "BROKEN", "{not json", t),
+        ("details", "1", json.dumps({"id": 1, "imdb_id": "tt0000001", "overview": "o"}), t),
+        ("details", "2", json.dumps({"id": 2, "imdb_id": None, "overview": "p"}), t),
+        ("details", "9", json.dumps({"id": 9, "imdb_id": "tt0000009", "overview": "q"}), t),
+    ]
+    responses = spark.createDataFrame(rows, "kind string, query string, body string, "
+                                            "fetched_at timestamp")
+    got = {r.title: (r.search_id, r.title_id, r.id_kind, r.status)
+           for r in resolve.resolve_title_ids(titles, responses).collect()}
+    assert got == {
+        "CAT": (1, "tt0000001", "catalog", "resolved"),
+        "FALL": (2, "2", "fallback", "resolved"),
+        "NONE": (None, None, None, "no_response"),
+        "EMPTY": (None, None, None, "no_hits"),
+        "LOST": (3, None, None, "no_details"),
+        "BROKEN": (None, None, None, "no_hits"),
+    }
