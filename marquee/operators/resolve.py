@@ -105,8 +105,8 @@ def fuzzy_title_match(titles: DataFrame, responses: DataFrame,
 
 def resolve_movie_url(titles: DataFrame, fuzzy: DataFrame, search_hits: DataFrame) -> DataFrame:
     """The fuzzy match, else the HTML search result for the title (ignoring case), else none."""
-    by_query = (search_hits.where(F.col("movie_url").isNotNull())
-                .groupBy(F.lower("query").alias("lq"))
+    # min() skips null links, so pages without a result leave the query without a URL.
+    by_query = (search_hits.groupBy(F.lower("query").alias("lq"))
                 .agg(F.min("movie_url").alias("search_url")))
     matched = fuzzy.where(F.col("status") == "matched").select(
         "title", F.col("movie_url").alias("fuzzy_url"), F.col("score").alias("fuzzy_score"))
