@@ -5,14 +5,35 @@ Tokenizer files are looked for in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, simhash
+from marquee.llm import decontamination, exact_dedup, language_id, packing, simhash
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"),
+                                  end=0, folder=run_dir(spark, "packing"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document contains, with its edits and place."""
+    found = decontamination.items_found(F.col("text"), read_table(spark, root, "benchmark"))
+    hits = read_table(spark, root, "documents").select("doc_id", F.explode(found).alias("hit"))
+    return hits.select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits", "hit.words",
+                       "hit.start", "hit.end")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"),
