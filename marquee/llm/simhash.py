@@ -64,18 +64,29 @@ def ball(bits: int, radius: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """``prints`` over all partitions of a shuffle, as each row is about to become many."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+
+
 def _with_possible_neighbours(prints: DataFrame, distance: int) -> DataFrame:
-    """Fingerprints that meet another one in a ball around one of their halves."""
+    """Fingerprints that meet a neighbour, or several others, in a ball around one of their halves.
+
+    A fingerprint meets a value once, so one value never draws more than a
+    sixty-sixth of the rows (at a distance of 4).
+    """
     masks = F.array(*map(F.lit, ball(32, -(-(distance // 2) // 2))))
     upper, lower = F.shiftrightunsigned("print", 32), F.col("print").bitwiseAND(F.lit(0xFFFFFFFF))
-    halves = prints.select("print", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), upper.alias("half")),
-        F.struct(F.lit(1).alias("side"), lower.alias("half")))).alias("h"))
-    near = (halves.select("print", "h.side", "h.half", F.explode(masks).alias("mask"))
-            .select("print", "side", F.col("half").bitwiseXOR(F.col("mask")).alias("value")))
-    shared = (near.groupBy("side", "value").agg(F.min("print").alias("a"), F.max("print").alias("b"))
-              .where(F.col("a") != F.col("b")).select("side", "value"))
-    return near.join(shared, ["side", "value"], "left_semi").select("print").distinct()
+    halves = F.explode(F.array(upper, lower.bitwiseOR(F.lit(1 << 32)))).alias("half")
+    near = (_spread(prints).select("print", halves).select("print", "half", F.explode(masks).alias("mask"))
+            .select("print", F.col("half").bitwiseXOR(F.col("mask")).alias("value")))
+    meeting = Window.partitionBy("value").orderBy("print")
+    others = near.select("print", *(step("print", n).over(meeting).alias(f"{step.__name__}{n}")
+                                    for step in (F.lag, F.lead) for n in (1, 2)))
+    close = [F.bit_count(F.col("print").bitwiseXOR(F.col(c))) <= distance for c in ("lag1", "lead1")]
+    several = F.col("lag2").isNotNull() | F.col("lead2").isNotNull() | (
+        F.col("lag1").isNotNull() & F.col("lead1").isNotNull())
+    return others.where(close[0] | close[1] | several).select("print").distinct()
 
 
 def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
@@ -88,7 +99,7 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     if distance < 2 or distance % 2:
         raise ValueError("the distance must be an even number of bits, 2 at least")
     masks = F.array(*map(F.lit, ball(64, distance // 2)))
-    near = (prints.select("print", F.explode(masks).alias("mask"))
+    near = (_spread(prints).select("print", F.explode(masks).alias("mask"))
             .select("print", F.col("print").bitwiseXOR(F.col("mask")).alias("value")))
     before = F.lag("print").over(Window.partitionBy("value").orderBy("print"))
     return (near.select(F.col("print").alias("high"), before.alias("low"))
