@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_dedup, language_id, packing, simhash
+from marquee.llm import (decontamination, exact_dedup, language_id, length_histogram, packing, secret_scan,
+                         simhash)
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
 
@@ -20,6 +21,13 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Documents by exact token length, with the totals that each length gives as a context limit."""
+    docs = read_table(spark, root, "documents")
+    return length_histogram.with_suffix_sums(
+        length_histogram.length_histogram(docs, tokenizer("byte_bpe_50k.json")))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"),
@@ -61,3 +69,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", language_id.language(F.col("text"), profiles).alias("l"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         F.col("l.language").alias("lang_pred"), F.col("l.score").alias("score"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: how many of each strong kind, and where all of them stand."""
+    found = secret_scan.scan(read_table(spark, root, "documents"), run_dir(spark, "secrets"))
+    strong = [kind.name for kind in secret_scan.STRONG]
+    counts = [F.size(F.filter("spans", lambda s, n=name: s["kind"] == n)).cast("long").alias(f"n_{name}")
+              for name in strong]
+    base = secret_scan.listed(F.filter("spans", lambda s: s["kind"].isin(strong)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"))
