@@ -1,10 +1,12 @@
 """Exact duplicates by a stream with lasting state.
 
-Documents arrive as a stream of digests.  The stream's state lives on disk and
-never expires: for each digest it keeps how many rows had it, the identifier
-of the row that stays and where that row's text lies.  A run that continues on
-the same folder reads only documents that arrived since.  Rows that hit a
-digest already taken are then compared with the text that stays, byte by byte.
+Documents arrive as a stream of digests.  The stream's state is a table on
+disk that never expires: for each digest it keeps how many rows had it, the
+identifier of the row that stays and where that row's text lies.  A batch adds
+its own sums to the table under its number, so a batch that is run again after
+a failure replaces itself, and a run that continues on the same folder reads
+only documents that arrived since.  Rows that hit a digest already taken are
+then compared with the text that stays, byte by byte.
 """
 
 from __future__ import annotations
@@ -13,14 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import written
+from marquee.streaming.common import file_stream, run_until_drained
 
-# State store settings: kept on local disk by each executor, saved with the stream's checkpoint.
-STATE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
-}
+STATE = "digest binary, kept struct<id:{id}, place:string>, copies long"
 
 
 def sha256(text: Column) -> Column:
@@ -35,19 +32,17 @@ def remember(spark: SparkSession, arrivals: str, state: str) -> DataFrame:
     which may have grown since the last call.  Returns one row per digest:
     ``digest``, ``keep`` (largest id), ``place`` of that row, ``copies``.
     """
-    session = spark.newSession()
-    for key, value in STATE.items():
-        session.conf.set(key, value)
-    rows = session.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
-    kept = rows.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("keep"),
-                                      F.count("*").alias("copies"))
-    query = (kept.writeStream.format("noop").outputMode("update")
-             .option("checkpointLocation", state).trigger(availableNow=True).start())
-    query.awaitTermination()
-    stored = session.read.format("statestore").load(state)
-    value = [f"value.`{name}`" for name in stored.schema["value"].dataType.names]
-    return stored.select(F.col("key.digest").alias("digest"), F.expr(f"{value[0]}.id").alias("keep"),
-                         F.expr(f"{value[0]}.place").alias("place"), F.expr(value[1]).alias("copies"))
+    schema = spark.read.parquet(arrivals).schema
+    taken = f"{state}/taken"
+
+    def take(batch: DataFrame, number: int) -> None:
+        (batch.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("kept"), F.count("*").alias("copies"))
+         .write.mode("overwrite").parquet(f"{taken}/batch={number}"))
+
+    run_until_drained(file_stream(spark, arrivals, schema), take, f"{state}/progress", "taken digests")
+    stored = spark.read.schema(STATE.format(id=schema["id"].dataType.simpleString())).parquet(taken)
+    found = stored.groupBy("digest").agg(F.max("kept").alias("kept"), F.sum("copies").alias("copies"))
+    return found.select("digest", F.col("kept.id").alias("keep"), F.col("kept.place").alias("place"), "copies")
 
 
 def deduplicate(docs: DataFrame, folder: str, id_column: str = "doc_id",
@@ -69,7 +64,7 @@ def deduplicate(docs: DataFrame, folder: str, id_column: str = "doc_id",
     groups = written(marked.select("digest", "id").join(found, "digest"), f"{folder}/groups")
     hits = groups.where("copies > 1").select("id", "digest", "keep").distinct()
     texts = written(rows.join(hits, "id").select("id", "keep", "digest", "text"), f"{folder}/hits")
-    stays = texts.where("id <=> keep").select("digest", F.col("text").alias("kept_text")).distinct()
+    stays = texts.where("id <=> keep").select("digest", F.col("text").alias("kept_text"))
     other = texts.join(stays, "digest").where("text != kept_text").select("digest", "id", "text")
     if not other.isEmpty():
         groups = _regrouped(groups, rows, other.select("digest").distinct())
