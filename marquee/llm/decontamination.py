@@ -32,10 +32,12 @@ EDIT_SHARE = 0.2
 FEWEST_WORDS = 8
 # Sampled steps in a key, the share of steps that may differ, and the chance to find a pair then.
 SAMPLED, DIFFERING, RECALL = 4, 0.35, 0.99
+# Steps of a walk, and how many keys are sampled from each walk.
+STEPS, KEYS = 16, 4
 # Words of benchmark text held by a task at once; a larger benchmark is looked for in turns.
 WORDS_AT_ONCE = 4_000_000
 # Words of documents compared at once.
-BLOCK = 2_000_000
+BLOCK = 500_000
 
 _WORD = re.compile(r"\w+")
 
@@ -83,28 +85,31 @@ class _SizeClass:
         self.shortest = min(len(words) for _, words in items)
         self.allowed = allowed
         rng = np.random.default_rng(seed)
-        sampled = min(SAMPLED, self.shortest)
-        self.turns = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFERING) ** sampled))
-        self.steps = [np.sort(rng.choice(self.shortest, sampled, replace=False)) for _ in range(self.turns)]
-        self.coins = rng.integers(1, 1 << 62, (self.turns, self.shortest, 2), np.uint64) | np.uint64(1)
+        length = min(STEPS, self.shortest)
+        keys = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFERING) ** SAMPLED))
+        walks = -(-keys // KEYS)
+        self.sampled = [[set(rng.choice(length, SAMPLED, replace=False).tolist()) for _ in range(KEYS)]
+                        for _ in range(walks)]
+        self.coins = rng.integers(1, 1 << 62, (walks, length, 2), np.uint64) | np.uint64(1)
         text = np.concatenate([words for _, words in items])
         starts = np.cumsum([0] + [len(words) for _, words in items[:-1]])
         names = np.array([name for name, _ in items])
         self.tables = []
-        for turn in range(self.turns):
-            keys = self.keys(text, starts, turn)
-            order = np.argsort(keys, kind="stable")
-            self.tables.append((keys[order], names[order]))
-
-    def keys(self, text: np.ndarray, starts: np.ndarray, turn: int) -> np.ndarray:
-        """Hash of the sampled steps of the walk from each start."""
-        at, keys, sampled = starts.copy(), np.zeros(len(starts), np.uint64), set(self.steps[turn].tolist())
-        for step in range(max(sampled) + 1):
+        for walk in range(walks):
+            for keys in self.keys(text, starts, walk):
+                order = np.argsort(keys, kind="stable")
+                self.tables.append((keys[order], names[order]))
+
+    def keys(self, text: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
+        """Hashes of the sampled steps of one walk from each start, a row for each sample."""
+        at, keys = starts.copy(), np.zeros((KEYS, len(starts)), np.uint64)
+        for step in range(max(map(max, self.sampled[walk])) + 1):
             word = text[at]
-            if step in sampled:
-                keys = (keys ^ word) * np.uint64(0x9E3779B97F4A7C15)
-                keys ^= keys >> np.uint64(29)
-            factor, shift = self.coins[turn, step]
+            for k, sampled in enumerate(self.sampled[walk]):
+                if step in sampled:
+                    keys[k] = (keys[k] ^ word) * np.uint64(0x9E3779B97F4A7C15)
+                    keys[k] ^= keys[k] >> np.uint64(29)
+            factor, shift = self.coins[walk, step]
             at += ((word * factor + shift) >> np.uint64(40) & np.uint64(1)).astype(np.int64)
         return keys
 
@@ -114,13 +119,12 @@ class _SizeClass:
         starts = np.flatnonzero(known[ends] - known[:-1] >= self.shortest - self.allowed)
         if not len(starts):
             return
-        padded = np.concatenate([text, np.zeros(self.shortest, np.uint64)])
-        for turn, (keys, names) in enumerate(self.tables):
-            own = self.keys(padded, starts, turn)
-            first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-            times = last - first
-            hit = np.flatnonzero(times)
-            times = times[hit]
+        padded = np.concatenate([text, np.zeros(STEPS, np.uint64)])
+        own = (keys for walk in range(len(self.sampled)) for keys in self.keys(padded, starts, walk))
+        for mine, (keys, names) in zip(own, self.tables):
+            first = np.searchsorted(keys, mine)
+            hit = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == mine)
+            times = np.searchsorted(keys, mine[hit], "right") - first[hit]
             place = np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
             yield np.repeat(starts[hit], times), names[place]
 
