@@ -58,10 +58,11 @@ def split_list(c: str | Column, keep_empty_items: bool = True) -> Column:
     return F.when(c != F.lit(""), parts)
 
 
-# A JSON array whose items are all JSON strings (escapes allowed).
-_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]|\\\\(?:["\\\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+# A JSON array whose items are all JSON strings (escapes allowed).  Every repeat
+# is possessive: nothing is ever tried twice, so lists of any length fit the stack.
+_JSON_STRING = '"(?:[^"\\\\\\x00-\\x1f]++|\\\\(?:["\\\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 _JSON_STRING_ARRAY = (
-    "\\A\\s*\\[\\s*(?:" + _JSON_STRING + "\\s*(?:,\\s*" + _JSON_STRING + "\\s*)*)?\\]\\s*\\z")
+    "\\A\\s*+\\[\\s*+(?:" + _JSON_STRING + "\\s*+(?:,\\s*+" + _JSON_STRING + "\\s*+)*+)?+\\]\\s*+\\z")
 
 
 def json_string_array(c: str | Column) -> Column:
