@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (decontamination, exact_dedup, language_id, length_histogram, packing, secret_scan,
-                         simhash)
+                         simhash, token_files)
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
 
@@ -34,6 +34,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
                                   end=0, folder=run_dir(spark, "packing"))
 
 
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place and checksum, read back from the packed token files."""
+    files = token_files.write_token_files(read_table(spark, root, "documents"), run_dir(spark, "token_files"),
+                                          tokenizer("word_bpe_49k.json"), end=1)
+    return token_files.read_token_files(files).withColumnRenamed("id", "doc_id")
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains, with its edits and place."""
     found = decontamination.items_found(F.col("text"), read_table(spark, root, "benchmark"))

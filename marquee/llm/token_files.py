@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import written
+from marquee.llm.shared import shared_folder, written
 from marquee.llm.tokens import encoder
 
 BLOCK = 256
@@ -163,12 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int, id
     each other; an empty table gives no files.
     """
     spark = docs.sparkSession
-    target = f"{folder}/files"
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(target)
-    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    store.mkdirs(place)
-    uri = str(store.makeQualified(place).toUri())
+    uri = shared_folder(spark, f"{folder}/files")
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
