@@ -27,7 +27,7 @@ from marquee.llm.shared import shared_folder, written
 from marquee.llm.tokens import encoder
 
 BLOCK = 256
-# Ids that a word holds by its selector, most first; each takes 60 // count bits. 0 is the escape.
+# Ids that a word holds by its selector, most first; each takes 60 // count bits.  The next selector is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
 ESCAPE = len(COUNTS)
@@ -48,36 +48,36 @@ def pack_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(n)
     left = np.repeat(ends, BLOCK)[:n] - place
     for selector in range(len(COUNTS) - 1, -1, -1):
-        wide = np.flatnonzero(grid[:n] >> U(BITS[selector]))
-        if len(wide) == n:
-            break  # nor do they fit in fewer bits
-        following = np.append(wide, n)[np.searchsorted(wide, place)] - place
-        choice[(following >= COUNTS[selector]) & (left >= COUNTS[selector])] = selector
-    words, owners = [], []
-    at, active = np.arange(blocks) * BLOCK, np.arange(blocks)
-    while len(active):  # one word of every block at a time
-        chosen, row = choice[at], np.zeros((len(active), 2), U)
-        row[:, 0] = chosen.astype(U)
-        for selector in np.unique(chosen):
-            mine = np.flatnonzero(chosen == selector)
-            if selector == ESCAPE:
-                row[mine, 1] = grid[at[mine]]
-                continue
-            for k in range(COUNTS[selector]):
-                row[mine, 0] |= grid[at[mine] + k] << U(4 + k * BITS[selector])
-        words.append(row)
-        owners.append(active)
-        at = at + np.append(COUNTS, 1)[chosen]
-        more = at < ends[active]
-        at, active = at[more], active[more]
-    if not words:
-        return np.empty(0, U), np.empty(0, np.int64)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    rows, owner = np.concatenate(words)[order], owner[order]
-    real = np.stack([np.ones(len(rows), bool), (rows[:, 0] & U(15)) == ESCAPE], axis=1)
-    sizes = np.bincount(owner, real.sum(axis=1), blocks).astype(np.int64)
-    return rows[real], np.cumsum(sizes) - sizes
+        # From each value on, how many in a row fit.
+        wide = np.where(grid[:n] >> U(BITS[selector]), place, n)
+        fitting = np.minimum.accumulate(wide[::-1])[::-1] - place
+        fits = np.minimum(fitting, left) >= COUNTS[selector]
+        choice[fits] = selector
+        if not fits.any() and (wide < n).all():
+            break  # nor do any fit in fewer bits
+    counts = np.append(COUNTS, 1)
+    begins = np.zeros(n, bool)  # where a word's first value stands
+    at = np.arange(blocks) * BLOCK
+    while len(at):  # one word of every block at a time
+        begins[at] = True
+        at = at + counts[choice[at]]
+        more = at < ends
+        at, ends = at[more], ends[more]
+    at = np.flatnonzero(begins)
+    chosen = choice[at]
+    index = np.arange(len(at)) + np.cumsum(chosen == ESCAPE) - (chosen == ESCAPE)
+    words = np.zeros(len(at) + np.count_nonzero(chosen == ESCAPE), U)
+    words[index] = chosen.astype(U)
+    for selector in np.unique(chosen):
+        mine = np.flatnonzero(chosen == selector)
+        if selector == ESCAPE:
+            words[index[mine] + 1] = grid[at[mine]]
+            continue
+        packed, first = words[index[mine]], at[mine]
+        for k in range(COUNTS[selector]):
+            packed |= grid[first + k] << U(4 + k * BITS[selector])
+        words[index[mine]] = packed
+    return words, index[np.searchsorted(at, np.arange(blocks) * BLOCK)]
 
 
 def unpack_words(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
