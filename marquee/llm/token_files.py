@@ -27,6 +27,8 @@ from marquee.llm.shared import shared_folder, written
 from marquee.llm.tokens import encoder
 
 BLOCK = 256
+# Ids packed by the same array operations; so many stay in a processor's cache.
+AT_ONCE = 256 * BLOCK
 # Ids that a word holds by its selector, most first; each takes 60 // count bits.  The next selector is the escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
@@ -107,7 +109,10 @@ def unpack_words(words: np.ndarray, starts: np.ndarray, count: int) -> np.ndarra
 
 def to_bytes(ids: np.ndarray, ends: np.ndarray) -> bytes:
     """One file's content from all ids and the ends of its documents."""
-    words, starts = pack_words(ids)
+    packed = [pack_words(ids[k:k + AT_ONCE]) for k in range(0, max(len(ids), 1), AT_ONCE)]
+    words = np.concatenate([w for w, _ in packed])
+    before = np.cumsum([0] + [len(w) for w, _ in packed[:-1]])
+    starts = np.concatenate([s + b for (_, s), b in zip(packed, before)])
     head = np.array([len(ids), len(ends), len(words)])
     return b"".join(a.astype("<u8").tobytes() for a in (head, ends, starts, words))
 
