@@ -34,6 +34,26 @@ def rank_movement(snapshots: DataFrame) -> DataFrame:
                        (F.col("previous_ordering") - F.col("ordering")).alias("change"))
 
 
+def title_rank_trend(snapshots: DataFrame) -> DataFrame:
+    """Each product's rank series on each store's chart, from its first to its last appearance.
+
+    ``run_dates`` are the store's snapshot dates in that time, ``orderings``
+    the rank on each (null while absent) and ``changes`` how far it rose since
+    the snapshot before.  The lists hold one item a week at most.
+    """
+    stores = snapshots.groupBy("store_id").agg(F.sort_array(F.collect_set("run_date")).alias("dates"))
+    series = snapshots.groupBy("store_id", "product_id").agg(
+        F.max_by("title", "run_date").alias("title"), F.min("run_date").alias("first"),
+        F.max("run_date").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("run_date", "ordering"))).alias("ranks"))
+    dated = series.join(stores, "store_id").select(
+        "store_id", "product_id", "title", "ranks",
+        F.filter("dates", lambda d: d.between(F.col("first"), F.col("last"))).alias("run_dates"))
+    ranked = dated.withColumn("orderings", F.transform("run_dates", lambda d: F.col("ranks")[d]))
+    changes = F.transform("orderings", lambda rank, k: F.when(k > 0, F.get("orderings", k - 1) - rank))
+    return ranked.select("store_id", "product_id", "title", "run_dates", "orderings", changes.alias("changes"))
+
+
 # Movement labels, in report order.
 MOVEMENTS = ("new", "dropped", "up", "down", "same")
 

@@ -1,8 +1,8 @@
 """Extraction jobs over landed pages: one narrow map per page kind.
 
-Each job keeps the latest fetch per URL (a grouped aggregation), then parses
-every page once in an Arrow-batched UDF that returns raw element text and
-attributes.  Trimming, typing and URL handling happen afterwards in native
+Each job parses every page where it lies, in an Arrow-batched UDF that returns
+raw element text and attributes, and then keeps the latest fetch per URL (a
+grouped aggregation over what was found).  Trimming, typing and URL handling happen afterwards in native
 expressions, so the Python part stays a small reader of the element tree.
 A broken page yields nulls or no rows; it never fails the job.
 """
@@ -21,7 +21,7 @@ from marquee.functions import html as H
 from marquee.functions.text import (clean_synopsis, content_rating, box_office_amount,
                                     digits_int, genre_list, last_path_id, nonempty, strip_ws,
                                     url_param)
-from marquee.sources.landed import latest_pages
+from marquee.sources.landed import latest_parsed
 
 # Tasks run these helpers without the package on their path: ship the code itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -237,8 +237,8 @@ def director_rows(pages: pd.Series) -> pd.Series:
 
 def listing_links(pages: DataFrame) -> DataFrame:
     """Ranked product links of each listing page, with store, chart date and page."""
-    latest = latest_pages(pages, "listing")
-    links = latest.select("url", F.posexplode(listing_hrefs("html")).alias("p", "href"))
+    latest = latest_parsed(pages, "listing", listing_hrefs)
+    links = latest.select("url", F.posexplode("found").alias("p", "href"))
     page_no = F.coalesce(digits_int(url_param("url", "page")), F.lit(1))
     return links.select(
         "url",
@@ -251,12 +251,12 @@ def listing_links(pages: DataFrame) -> DataFrame:
 
 def product_details(pages: DataFrame) -> DataFrame:
     """Title, year and synopsis of each product page (second layout as fallback)."""
-    latest = latest_pages(pages, "product")
-    f = latest.select("url", product_fields("html").alias("f"))
+    latest = latest_parsed(pages, "product", product_fields)
+    f = latest.select("url", F.col("found").alias("f"))
     return f.select("url", last_path_id("url").alias("product_id"),
                     strip_ws("f.title").alias("title"),
                     digits_int(strip_ws("f.year")).alias("year"),
-                    clean_synopsis("f.synopsis").alias("synopsis"))
+                    clean_synopsis(strip_ws("f.synopsis")).alias("synopsis"))
 
 
 def _score(c: str):
@@ -266,16 +266,16 @@ def _score(c: str):
 
 def review_scores(pages: DataFrame) -> DataFrame:
     """Critic and audience score of each movie page's first score board."""
-    latest = latest_pages(pages, "movie")
-    s = latest.select("url", score_attributes("html").alias("s"))
+    latest = latest_parsed(pages, "movie", score_attributes)
+    s = latest.select("url", F.col("found").alias("s"))
     return s.select("url", _score("s.tomatometer").alias("tomato_meter"),
                     _score("s.audience").alias("audience_score"))
 
 
 def movie_info(pages: DataFrame) -> DataFrame:
     """Content rating, genres, box office and studio from each movie page's info rows."""
-    latest = latest_pages(pages, "movie")
-    m = latest.select("url", F.map_from_entries(info_rows("html")).alias("m"))
+    latest = latest_parsed(pages, "movie", info_rows)
+    m = latest.select("url", F.map_from_entries("found").alias("m"))
     return m.select("url",
                     content_rating(F.col("m")["Rating"]).alias("content_rating"),
                     genre_list(F.col("m")["Genre"]).alias("genres"),
@@ -285,8 +285,8 @@ def movie_info(pages: DataFrame) -> DataFrame:
 
 def reviews(pages: DataFrame) -> DataFrame:
     """One row per review block of each review page, marking top-critic pages."""
-    latest = latest_pages(pages, "reviews")
-    rows = latest.select("url", F.posexplode(review_blocks("html")).alias("p", "r"))
+    latest = latest_parsed(pages, "reviews", review_blocks)
+    rows = latest.select("url", F.posexplode("found").alias("p", "r"))
     return rows.select(
         "url", F.regexp_extract("url", "^(.*)/reviews", 1).alias("movie_url"),
         F.col("url").endswith("?type=top_critics").alias("top_critics"),
@@ -297,28 +297,30 @@ def reviews(pages: DataFrame) -> DataFrame:
 
 def search_hits(pages: DataFrame) -> DataFrame:
     """First movie result link of each HTML search page, with its query."""
-    latest = latest_pages(pages, "search")
-    q = F.replace(url_param("url", "search"), F.lit("%20"), F.lit(" "))
-    return latest.select("url", q.alias("query"), search_hit_href("html").alias("movie_url"))
+    latest = latest_parsed(pages, "search", search_hit_href)
+    # The site escapes spaces only, and the query is all there is after "search=".
+    text = F.when(F.col("url").contains("search="), F.regexp_extract("url", "(?s)[?&]search=(.*)", 1))
+    q = F.replace(text, F.lit("%20"), F.lit(" "))
+    return latest.select("url", q.alias("query"), F.col("found").alias("movie_url"))
 
 
 def highest_rated(pages: DataFrame) -> DataFrame:
     """Distinct titles of each person page's highest-rated section."""
-    latest = latest_pages(pages, "person")
-    return (latest.select("url", F.explode(highest_rated_lines("html")).alias("title"))
+    latest = latest_parsed(pages, "person", highest_rated_lines)
+    return (latest.select("url", F.explode("found").alias("title"))
             .distinct())
 
 
 def filmography(pages: DataFrame) -> DataFrame:
     """Distinct linked titles of each person page's filmography table."""
-    latest = latest_pages(pages, "person")
-    return latest.select("url", F.explode(filmography_links("html")).alias("title")).distinct()
+    latest = latest_parsed(pages, "person", filmography_links)
+    return latest.select("url", F.explode("found").alias("title")).distinct()
 
 
 def director_credits(pages: DataFrame) -> DataFrame:
     """Credited films of each director page; a repeated title keeps its last row."""
-    latest = latest_pages(pages, "person")
-    rows = latest.select("url", F.posexplode(director_rows("html")).alias("p", "r"))
+    latest = latest_parsed(pages, "person", director_rows)
+    rows = latest.select("url", F.posexplode("found").alias("p", "r"))
     last = rows.groupBy("url", F.col("r.title").alias("title")).agg(
         F.max_by("r", "p").alias("r"))
     return last.select("url", "title",

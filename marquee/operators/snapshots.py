@@ -34,9 +34,9 @@ def latest_captures(charts: DataFrame) -> DataFrame:
     return charts.join(latest, CHART_KEY + ["captured_at"], "left_semi")
 
 
-def _kept_rows(latest: DataFrame) -> DataFrame:
+def _kept_rows(latest: DataFrame, *more: str) -> DataFrame:
     """Per product of a capture, the raw row kept: smallest line_no, then title (nulls first)."""
-    pick = F.min(F.struct("line_no", "title", "year", "synopsis"))
+    pick = F.min(F.struct("line_no", "title", "year", *more))
     return (latest.where(F.col("product_id").isNotNull())
             .groupBy("store_id", "run_date", "product_id", "captured_at")
             .agg(pick.alias("r")))
@@ -57,7 +57,7 @@ def chart_snapshots(charts: DataFrame) -> DataFrame:
 def chart_rejects(charts: DataFrame) -> DataFrame:
     """Distinct rows of latest captures that the snapshot leaves out, with the reason."""
     latest = latest_captures(charts).select(*RAW_COLUMNS).distinct()
-    kept = _kept_rows(latest).select(
+    kept = _kept_rows(latest, "synopsis").select(
         "store_id", "run_date", "product_id", "captured_at",
         F.col("r.line_no").alias("line_no"), F.col("r.title").alias("title"),
         F.col("r.year").alias("year"), F.col("r.synopsis").alias("synopsis"))

@@ -87,7 +87,8 @@ def snapshot_for_date(spark: SparkSession, root: str,
                       day: dt.date = SNAPSHOT_DAY_DEFAULT) -> DataFrame:
     """One run date's snapshots across stores, read from the stored partition."""
     out = run_dir(spark, "snapshot_for_date")
-    chart_files.write_snapshots(snapshots_of(spark, root), out)
+    rows = charts(spark, root).where(F.col("run_date") == F.lit(day))
+    chart_files.write_snapshots(snaps.chart_snapshots(rows), out)
     return chart_files.read_snapshots(spark, out, day)
 
 
@@ -201,6 +202,11 @@ def chart_churn(spark: SparkSession, root: str) -> DataFrame:
     return chart_stats.chart_churn(chart_stats.rank_movement(snapshots_of(spark, root)))
 
 
+def title_rank_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and product: its rank on each snapshot date and the change between them."""
+    return chart_stats.title_rank_trend(snapshots_of(spark, root))
+
+
 def weeks_on_chart(spark: SparkSession, root: str) -> DataFrame:
     """Per store and product: snapshots, best rank, first and last date, runs."""
     return chart_stats.weeks_on_chart(snapshots_of(spark, root))

@@ -6,6 +6,8 @@ a query or URL fetched very many times still costs one small group per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,3 +47,15 @@ def latest_pages(pages: DataFrame, kind: str) -> DataFrame:
     return (pages.where(F.col("kind") == F.lit(kind)).select("url", "html", "fetched_at")
             .groupBy("url").agg(pick.alias("r"))
             .select("url", F.col("r.html").alias("html"), F.col("r.fetched_at").alias("fetched_at")))
+
+
+def latest_parsed(pages: DataFrame, kind: str, read: Callable[[str], Column]) -> DataFrame:
+    """What ``read`` finds in the latest fetch per URL of one page kind: url, fetched_at, found.
+
+    Every fetch is read where it lies, and only what was found travels to the
+    others of its URL; the pages themselves are never shuffled.  Ties on the
+    fetch time keep the page with the greatest checksum, so the choice is stable.
+    """
+    found = pages.where(F.col("kind") == F.lit(kind)).select(
+        "url", F.struct("fetched_at", F.xxhash64("html").alias("checksum"), read("html").alias("found")).alias("r"))
+    return found.groupBy("url").agg(F.max("r").alias("r")).select("url", "r.fetched_at", "r.found")

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import history_log
 from marquee.session import run_dir
-from marquee.sources.tables import read_table
-from marquee.streaming.common import file_stream, run_until_drained
+from marquee.streaming.common import run_until_drained, table_stream
 from marquee.streaming.snapshot_stream import captured_snapshots, merge_captures
 
 # Run dates per persisted history step.  A late capture rebuilds from the last
@@ -50,6 +49,5 @@ def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
 def chart_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     """Stream the chart table and return the history kept current from it."""
     out = run_dir(spark, "chart_stream")
-    schema = read_table(spark, root, "rental_charts").schema
-    stream = file_stream(spark, root, schema, glob="rental_charts.parquet")
+    stream = table_stream(spark, root, "rental_charts")
     return merge_chart_stream(spark, stream, out)

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.tables import read_table, table_path
+
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -26,6 +28,15 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A landed table as a stream, whether it is a single file or a folder of part files."""
+    path = table_path(root, name)
+    # As a pattern the path may name either; it matches nothing but itself.
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", read_table(spark, root, name).schema,
+                       files_per_batch=files_per_batch)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from marquee.operators import extract
 from marquee.session import run_dir
 from marquee.sources.landed import latest_pages
-from marquee.sources.tables import read_table
-from marquee.streaming.common import file_stream, path_exists, run_until_drained
+from marquee.streaming.common import path_exists, run_until_drained, table_stream
 
 DETAIL_COLUMNS = ["url", "product_id", "title", "year", "synopsis"]
 
@@ -67,6 +66,5 @@ def stream_product_details(spark: SparkSession, stream: DataFrame, out: str) ->
 def product_page_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the page table and return the product details kept current from it."""
     out = run_dir(spark, "product_stream")
-    schema = read_table(spark, root, "web_pages").schema
-    stream = file_stream(spark, root, schema, glob="web_pages.parquet")
+    stream = table_stream(spark, root, "web_pages")
     return stream_product_details(spark, stream, out)

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import snapshots as snaps
 from marquee.session import run_dir
-from marquee.sources.tables import read_table
-from marquee.streaming.common import file_stream, path_exists, run_until_drained
+from marquee.streaming.common import path_exists, run_until_drained, table_stream
 
 
 def merge_captures(spark: SparkSession, captures: str, batch: DataFrame,
@@ -58,7 +57,6 @@ def captured_snapshots(spark: SparkSession, out: str) -> DataFrame:
 def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the chart table and return the maintained snapshot table."""
     out = run_dir(spark, "snapshot_stream")
-    schema = read_table(spark, root, "rental_charts").schema
-    stream = file_stream(spark, root, schema, glob="rental_charts.parquet")
+    stream = table_stream(spark, root, "rental_charts")
     land_chart_batches(stream, out)
     return captured_snapshots(spark, out)
