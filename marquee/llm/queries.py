@@ -82,7 +82,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: how many of each strong kind, and where all of them stand."""
     found = secret_scan.scan(read_table(spark, root, "documents"), run_dir(spark, "secrets"))
     strong = [kind.name for kind in secret_scan.STRONG]
-    counts = [F.size(F.filter("spans", lambda s, n=name: s["kind"] == n)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}")
               for name in strong]
     base = secret_scan.listed(F.filter("spans", lambda s: s["kind"].isin(strong)))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
