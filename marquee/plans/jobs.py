@@ -21,14 +21,13 @@ from marquee.plans.workspace import Workspace
 from marquee.session import run_dir
 from marquee.sources import warehouse
 
-# Keys ordered by title are numbered per leading-text bucket; three characters
-# spread common openings ("THE ...") over many tasks.
-TITLE_BUCKET_CHARS = 3
-
-
 def title_buckets() -> list:
-    """Nested, order-preserving buckets of a title: first letter, then leading text."""
-    return [F.substring("title", 1, 1), F.substring("title", 1, TITLE_BUCKET_CHARS)]
+    """Nested, order-preserving buckets of a title, from its first letters to the whole title.
+
+    Rows are numbered within one title, so a common opening ("THE ...") never
+    meets in one task.
+    """
+    return [F.substring("title", 1, 2), F.substring("title", 1, 6), F.col("title")]
 
 
 RATINGS_COLUMNS = ["rating_id", "title", "title_id", "imdb_rating", "tomato_meter",
