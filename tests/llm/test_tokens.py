@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from marquee.llm.tokens import encoder
 
 PIECES = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "​", "́", "the", "don't", "'S",
-          "été", "ÉTÉ", "İ", "Σ", "42", "...", "<|endoftext|>", "中文", "🙂", "a"]
+          "été", "ÉTÉ", "İ", "Σ", "42", "...", "<|endoftext|>", "中文", "🙂", "a",
+          "Straße", "naïve", "word.", "end.\nNext", "x_y", "?!", "&&", "ª", "ŉ", "K", "e\u0301"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
