@@ -202,4 +202,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     [batch.column("documents")[k].values, pa.array(begins + batch.column("start")[k].as_py()),
                      pa.array(ends - begins), pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("file").mapInArrow(read, f"id {kind}, start long, n_tokens long, ids_crc32 long")
+    # The list is small but the files are not: a stated number of tasks is never merged into fewer.
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(parts).mapInArrow(read, f"id {kind}, start long, n_tokens long, ids_crc32 long")
