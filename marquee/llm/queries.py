@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (decontamination, exact_dedup, language_id, length_histogram, packing, secret_scan,
                          simhash, token_files)
+from marquee.llm.shared import written
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
 
@@ -23,9 +24,10 @@ def tokenizer(name: str) -> str:
 
 def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Documents by exact token length, with the totals that each length gives as a context limit."""
-    docs = read_table(spark, root, "documents")
-    return length_histogram.with_suffix_sums(
-        length_histogram.length_histogram(docs, tokenizer("byte_bpe_50k.json")))
+    histogram = length_histogram.length_histogram(read_table(spark, root, "documents"),
+                                                  tokenizer("byte_bpe_50k.json"))
+    # Written once: the sums read it twice, and would encode every text again.
+    return length_histogram.with_suffix_sums(written(histogram, f"{run_dir(spark, 'token_lengths')}/histogram"))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-# Words kept per Python worker (about 200 bytes each) and the longest one kept.
+# Words kept per Python worker (about 250 bytes each) and the longest one kept.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
 
@@ -29,6 +29,7 @@ class _Words(dict):
 
     def __init__(self, encoder: TextEncoder, prefix: str, spaces_count: bool):
         self._encoder, self._prefix, self._spaces_count = encoder, prefix, spaces_count
+        self._most = REMEMBERED_WORDS // 2 if spaces_count else REMEMBERED_WORDS  # half each for first and later words
 
     def __missing__(self, word: str) -> bytes:
         encoder = self._encoder
@@ -45,7 +46,7 @@ class _Words(dict):
         else:
             ids = encoder.plain(self._prefix + word)
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= self._most:
                 self.clear()
             self[word] = ids
         return ids
