@@ -8,6 +8,8 @@ nulls the marker and types each column with native expressions.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,14 +42,16 @@ def dump_schema(name: str) -> T.StructType:
 
 
 def read_dump_tsv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan a headered tab-separated dump (gzip is decompressed natively).
+    """Scan a headered tab-separated dump: a file or a folder of them (gzip is decompressed natively).
 
-    Quoting is off and no null marker is applied here, so the rows equal the
-    text of the file; ``conform`` turns ``\\N`` into null.
+    The rows equal the text of the file: quotes mean nothing, an empty field is
+    an empty text, and ``conform`` turns ``\\N`` into null.  Lines that equal
+    the header are headers, however many files the dump has.
     """
-    return (spark.read.option("header", "true").option("sep", "\t").option("quote", "")
-            .option("escape", "").option("mode", "PERMISSIVE").option("encoding", "UTF-8")
-            .schema(dump_schema(name)).csv(path))
+    columns = DUMP_COLUMNS[name]
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.col("value") != "\t".join(columns))
+    fields = F.split(F.regexp_replace("value", "\r$", ""), "\t", -1)
+    return lines.select(*(F.get(fields, F.lit(k)).alias(c) for k, c in enumerate(columns)))
 
 
 def conform_titles(raw: DataFrame) -> DataFrame:
@@ -145,3 +149,23 @@ def ingest(raw_dumps: dict[str, DataFrame], out_root: str) -> dict[str, str]:
         CONFORM[dump](df).write.mode("overwrite").parquet(path)
         paths[table] = path
     return paths
+
+
+def store_dumps(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Store the dumps of a landed folder as text tables, replacing earlier ones, and profile them.
+
+    Tables are named after their dumps (``title.basics``); only the missing
+    marker becomes null.  Returns per table and column how many ``rows``,
+    ``nulls``, ``empties`` (empty texts) and ``characters`` it has.
+    """
+    profiles = []
+    for name, dump in read_dump_folder(spark, folder).items():
+        table = name.replace("_", ".")
+        path = f"{out_root.rstrip('/')}/{table}"
+        dump.select(*(unmark(c).alias(c) for c in dump.columns)).write.mode("overwrite").parquet(path)
+        facts = [F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"), F.count("*").alias("rows"),
+                          F.count_if(F.col(c).isNull()).alias("nulls"), F.count_if(F.col(c) == "").alias("empties"),
+                          F.coalesce(F.sum(F.char_length(c)), F.lit(0)).alias("characters")) for c in dump.columns]
+        profiles.append(spark.read.schema(dump.schema).parquet(path).agg(F.array(*facts).alias("facts"))
+                        .select(F.inline("facts")))
+    return functools.reduce(DataFrame.unionByName, profiles)

@@ -148,3 +148,30 @@ def test_catalog_rerun_replaces_tables(spark, data_dir, tmp_path):
     assert first == again
     assert first["titles"] == raw["title_basics"].count()
     assert first["akas"] == raw["title_akas"].count()
+
+
+def test_stored_dumps_keep_every_row_and_text(spark, tmp_path):
+    """Made-up dumps with an unbalanced quote, an empty field and a missing one."""
+    for name, file in catalog.DUMP_FILES.items():
+        columns = catalog.DUMP_COLUMNS[name]
+        rows = [columns, ['"é'] + [""] * (len(columns) - 1), ["x "] + ["\\N"] * (len(columns) - 1)]
+        with gzip.open(tmp_path / file, "wt", encoding="utf-8", newline="") as out:
+            out.writelines("\t".join(row) + "\n" for row in rows)
+    for _ in range(2):  # a second run replaces the tables
+        found = {(r["table"], r["column"]): tuple(r)[2:]
+                 for r in catalog.store_dumps(spark, str(tmp_path), str(tmp_path / "tables")).collect()}
+    assert len(found) == sum(map(len, catalog.DUMP_COLUMNS.values()))
+    assert found["title.crew", "tconst"] == (2, 0, 0, 4)
+    assert found["title.crew", "writers"] == (2, 1, 1, 0)
+
+
+def test_older_chart_lines_keep_quoted_breaks_and_empty_rows(spark, tmp_path):
+    """A made-up chart file of the older layout."""
+    folder = tmp_path / "store_id=7" / "run_date=2024-01-02"
+    folder.mkdir(parents=True)
+    (folder / "chart.csv").write_text(
+        'title,year,synopsis\n" A, ""B"" ",1999,"One\nline... READ MORE"\n,,\nC,99,Two... READ MORE \n', encoding="utf-8")
+    rows = chart_files.legacy_chart_lines(chart_files.read_legacy_chart_csv(spark, str(tmp_path)))
+    day = dt.date(2024, 1, 2)
+    assert [tuple(r) for r in rows.orderBy("ordering").collect()] == [
+        (7, day, 1, 'A, "B"', 1999, "One\nline"), (7, day, 2, None, None, None), (7, day, 3, "C", None, "Two")]
