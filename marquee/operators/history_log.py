@@ -1,183 +1,119 @@
-"""A stored chart history advanced in steps, resumable and rebuildable from a date.
-
-Layout below ``root``:
-
-* ``parts/as_of=D/open=false`` - versions that ended during the step ending at D
-  (they never change again),
-* ``parts/as_of=D/open=true``  - the versions still open after that step (each
-  chart's latest snapshot),
-* ``steps/as_of=D`` - one row: the previous step's date, the next free key and run tokens,
-* ``staging/as_of=D`` - the step's versions before numbering, written once so
-  that numbering reads them instead of recomputing the shuffle by key.
-
-A step reads only the previous step's open versions plus its own snapshot
-rows, so its cost follows the size of the charts, not of the whole history;
-closed versions are written once.  The history is the closed parts along the
-chain of steps plus the last step's open versions, and the history after any
-earlier run date is a view of it (``history_as_of``).
-
-Every run takes the next run number and every step records it, with the
-token of its run and of the step it built on.  Only the chain that ends at
-the newest run's last step is ever read, so steps left behind by an older run
-(before a rebuild from an earlier date) are never mistaken for current ones,
-and a run that stopped halfway resumes after its last committed step.
+"""A chart history stored run date by run date, in folders that are never changed.
+
+A step applies one run date to the versions still open and writes, to a
+folder of its own, the versions that the date closed and those open after it.
+Its cost follows the size of the charts, not of the whole history.  The
+history is the closed versions of all steps and the open versions of the last.
+
+Keys number the versions by start, rank, chart and product.  Later dates only
+add versions that start later, so a key never changes; it follows from the
+stored versions and is worked out on reading.
+
+A step's folder is named for its date and for a checksum of all snapshots up
+to that date.  So a later run finds exactly the steps that still hold: it
+resumes after the last of them, and a late or repeated capture leads to new
+steps from its own date on.  A step counts once it is complete, and nothing is
+ever overwritten, so a run that stops at any moment, or one that is repeated,
+loses nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import scd2
 
-STEP_SCHEMA = ("as_of date, previous date, next_id bigint, token string, "
-               "previous_token string, run bigint")
+# Part of every checksum; to be raised when the rules of the history change.
+RULES = 1
 
+VERSION_SCHEMA = ("store_id bigint, product_id bigint, title string, ordering int, "
+                  "is_current boolean, start_date date, end_date date")
 
-def _steps(spark: SparkSession, root: str) -> dict[dt.date, dict]:
-    """Committed steps (one small row each, at most one per run date)."""
-    committed = set(scd2.stored_dates(spark, f"{root}/steps"))
-    if not committed:
-        return {}
-    rows = spark.read.parquet(f"{root}/steps").collect()
-    return {r.as_of: r.asDict() for r in rows if r.as_of in committed}
 
+@dataclass(frozen=True)
+class Step:
+    """A stored step: its run date, the checksum of all input up to it, and its folder."""
 
-def _head_chain(steps: dict[dt.date, dict]) -> list[dt.date]:
-    """Dates of the chain ending at the newest run's last step, oldest first.
+    day: dt.date
+    checksum: str
+    folder: str
 
-    The chain stops at the first link whose tokens do not match.
-    """
-    if not steps:
-        return []
-    day = max(steps, key=lambda d: (steps[d]["run"], d))
-    out: list[dt.date] = []
-    while day is not None and day in steps and len(out) <= len(steps):
-        out.append(day)
-        prev = steps[day]["previous"]
-        if prev is not None and steps.get(prev, {}).get("token") != steps[day]["previous_token"]:
-            return []
-        day = prev
-    return out[::-1] if day is None else []
 
+def _complete(spark: SparkSession, parent: str) -> str | None:
+    """A complete folder below ``parent``, if there is one."""
+    fs, pattern, _ = scd2._fs(spark, f"{parent}/write=*/_SUCCESS")
+    found = sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
+    return f"{parent}/{found[0]}" if found else None
 
-def _parts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/parts")
 
+def _versions(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
+    if not steps:
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).parquet(*[s.folder for s in steps])
 
-def _open_after(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    return (_parts(spark, root).where((F.col("as_of") == F.lit(day)) & F.col("open"))
-            .select(*scd2.HISTORY_COLUMNS))
 
+def read_history(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
+    """The history after the last of ``steps``, with its keys."""
+    closed = _versions(spark, steps).where("not is_current")
+    still_open = _versions(spark, steps[-1:]).where("is_current")
+    return scd2.number_versions(closed.unionByName(still_open), 1, scd2.SCOPE, scd2.KEY)
 
-def read_history(spark: SparkSession, root: str, last: dt.date | None = None) -> DataFrame:
-    """The history along the current chain, up to ``last`` (default: its end)."""
-    chain = _head_chain(_steps(spark, root))
-    if last is not None:
-        chain = [d for d in chain if d <= last]
-    if not chain:
-        return scd2.empty_history(spark)
-    closed = (_parts(spark, root).where(F.col("as_of").isin(*chain) & ~F.col("open"))
-              .select(*scd2.HISTORY_COLUMNS))
-    return closed.unionByName(_open_after(spark, root, chain[-1]))
 
+def apply_date(still_open: DataFrame, snapshot: DataFrame, day: dt.date) -> DataFrame:
+    """Versions that ``day`` closes and those open after it, without keys.
 
-def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
-                    dates_per_step: int = 26, rebuild_from: dt.date | None = None,
-                    scope: Sequence[str] = scd2.SCOPE, key: Sequence[str] = scd2.KEY,
-                    run_dates: Sequence[dt.date] | None = None) -> DataFrame:
-    """Bring the stored history up to the newest snapshot date and return it.
-
-    Starts from the latest intact step whose date is still a snapshot date;
-    with ``rebuild_from`` (a late or rerun capture) it starts from the history
-    as it stood on the last snapshot date before that date, read from the
-    stored step that holds it.  It then applies the remaining dates
-    ``dates_per_step`` at a time, persisting each step.  A stopped run resumes after its last committed
-    step; rerunning with the same input rewrites the same steps.  Only the
-    sorted run dates and one key per step reach the driver.  ``run_dates``
-    may name the snapshot dates when the caller knows them more cheaply.
+    Open and new rows meet in one grouping by chart and product.  Charts
+    without a snapshot on ``day`` keep their open versions.
     """
-    days = (sorted(run_dates) if run_dates is not None else
-            [r[0] for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()])
-    if not days:
-        return scd2.empty_history(spark)
-    day_set = set(days)
-    steps = _steps(spark, root)
-    last, redo = None, None
-    for d in _head_chain(steps):
-        if d not in day_set:
-            break
-        if rebuild_from is not None and d >= rebuild_from:
-            redo = d
-            break
-        last = d
-    run = 1 + max((s["run"] for s in steps.values()), default=0)
-    state = _open_after(spark, root, last) if last else scd2.empty_history(spark)
-    next_id = steps[last]["next_id"] if last else 1
-    token_before = steps[last]["token"] if last else None
-    token = uuid.uuid4().hex
-    start = last
-    carried = None
-    # A late capture inside a stored step: restart from the history as it stood
-    # just before its date, read from that step, instead of redoing the whole step.
-    before = [d for d in days if (last is None or d > last) and d < (rebuild_from or d)]
-    if redo is not None and before:
-        start = before[-1]
-        restart = f"{root}/staging/restart={token}"
-        (_parts(spark, root).where((F.col("as_of") == F.lit(redo))
-                                   & (F.col("start_date") <= F.lit(start)))
-         .select(*scd2.HISTORY_COLUMNS).write.mode("overwrite").parquet(restart))
-        versions = spark.read.parquet(restart)
-        running = F.col("end_date") >= F.lit(start)
-        carried = versions.where(~running)
-        state = versions.where(running).withColumn("is_current", F.lit(True)).withColumn(
-            "end_date", F.lit(scd2.OPEN_END)).select(*scd2.HISTORY_COLUMNS)
-        top = versions.agg(F.max("rental_id")).first()[0]
-        next_id = max(next_id, (top or 0) + 1)
-    todo = [d for d in days if start is None or d > start]
-    for i in range(0, len(todo), dates_per_step):
-        chunk = todo[i:i + dates_per_step]
-        end = chunk[-1]
-        as_of = start if start else chunk[0] - dt.timedelta(days=1)
-        rows = snapshots.where(F.col("run_date").isin(*chunk)).select(
-            *scope, *key, "run_date", "title", "ordering")
-        staging = f"{root}/staging/as_of={end.isoformat()}"
-
-        def stage(spans: DataFrame, path: str = staging) -> DataFrame:
-            spans.write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path)
-
-        out = scd2.extend_history(state, as_of, rows, next_id, scope, key, stage=stage)
-        if carried is not None:
-            out, carried = out.unionByName(carried.select(*scd2.HISTORY_COLUMNS)), None
-        part = f"{root}/parts/as_of={end.isoformat()}"
-        (out.withColumn("open", F.col("end_date") == F.lit(scd2.OPEN_END))
-         .write.mode("overwrite").partitionBy("open").parquet(part))
-        top = spark.read.parquet(part).agg(F.max("rental_id")).first()[0]
-        next_id = max(next_id, (top or 0) + 1)
-        step = spark.createDataFrame([(end, last, next_id, token, token_before, run)],
-                                     STEP_SCHEMA)
-        scd2.write_partition(step.drop("as_of"), f"{root}/steps", end)
-        state = _open_after(spark, root, end)
-        last, start, token_before = end, end, token
-    return read_history(spark, root)
-
-
-def history_as_of(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    """The history as it stood after applying run date ``day``.
-
-    Every committed step also fixes the history after each date inside it:
-    the versions that began on or before ``day``, with those still running on
-    ``day`` open again (their later end is not yet known then).  Keys are
-    those of the full history, so this equals a fold stopped after ``day``.
+    keys = [*scd2.SCOPE, *scd2.KEY]
+    stored = still_open.select(*keys, F.struct("title", "ordering", "start_date").alias("old"))
+    listed = snapshot.select(*keys, F.struct("title", "ordering").alias("new"))
+    charts = snapshot.select(*scd2.SCOPE).distinct().withColumn("captured", F.lit(True))
+    pairs = (stored.unionByName(listed, allowMissingColumns=True).groupBy(*keys)
+             .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+             .join(charts, list(scd2.SCOPE), "left"))
+    same = (F.col("old").isNotNull() & F.col("new").isNotNull()
+            & F.col("old.title").eqNullSafe(F.col("new.title"))
+            & F.col("old.ordering").eqNullSafe(F.col("new.ordering")))
+    stays = same | F.col("captured").isNull()
+    forever = F.lit(scd2.OPEN_END)
+    kept = F.struct("old.title", "old.ordering", stays.alias("is_current"), "old.start_date",
+                    F.when(stays, forever).otherwise(F.date_sub(F.lit(day), 1)).alias("end_date"))
+    begun = F.struct("new.title", "new.ordering", F.lit(True).alias("is_current"),
+                     F.lit(day).alias("start_date"), forever.alias("end_date"))
+    return pairs.select(*keys, F.inline(F.array_compact(F.array(
+        F.when(F.col("old").isNotNull(), kept),
+        F.when(F.col("new").isNotNull() & ~same, begun)))))
+
+
+def advance_history(spark: SparkSession, root: str, snapshots: DataFrame,
+                    after: Sequence[Step] = ()) -> list[Step]:
+    """Apply all run dates of ``snapshots`` in order and return the steps that hold the result.
+
+    Steps already stored below ``root`` for the same input are used as they
+    are.  With ``after`` the history continues from those steps, whatever
+    input they were made from; ``snapshots`` then holds later dates only.
+    One row per run date reaches the driver.
     """
-    history = read_history(spark, root)
-    running = F.col("end_date") >= F.lit(day)
-    return history.where(F.col("start_date") <= F.lit(day)).select(
-        "rental_id", "store_id", "product_id", "title", "ordering",
-        (running | F.col("is_current")).alias("is_current"), "start_date",
-        F.when(running, F.lit(scd2.OPEN_END)).otherwise(F.col("end_date")).alias("end_date"))
+    rows = snapshots.select(*scd2.SCOPE, *scd2.KEY, "run_date", *scd2.TRACKED)
+    content = F.xxhash64(*[c for c in rows.columns if c != "run_date"]).cast("decimal(38,0)")
+    days = rows.groupBy("run_date").agg(F.count("*").alias("n"), F.sum(content).alias("sum"))
+    steps = list(after)
+    for day, n, total in days.orderBy("run_date").collect():
+        before = steps[-1].checksum if steps else f"rules {RULES}"
+        checksum = hashlib.sha256(f"{before} {day} {n} {total}".encode()).hexdigest()[:32]
+        parent = f"{root}/as_of={day}/input={checksum}"
+        folder = _complete(spark, parent)
+        if folder is None:
+            folder = f"{parent}/write={uuid.uuid4().hex}"
+            still_open = _versions(spark, steps[-1:]).where("is_current")
+            apply_date(still_open, rows.where(F.col("run_date") == F.lit(day)), day).write.parquet(folder)
+        steps.append(Step(day, checksum, folder))
+    return steps

@@ -8,10 +8,8 @@ Three ways to the same history, all giving the same rows and keys:
   unchanged appearance.  That needs one shuffle by key (every key holds at most
   one row per snapshot date) plus the key numbering, instead of one job per
   week.
-* ``extend_history`` continues a history from its open versions with later
-  snapshots; ``history_log.advance_history`` persists such steps, so a
-  backfill resumes after its last step and a late capture rebuilds from the
-  history as it stood on the run date before it.
+* ``history_log.advance_history`` stores the history after each run date, so a
+  backfill resumes after its last date and a late capture rebuilds from its own.
 * ``merge`` applies one run date to a stored history, the way a weekly job
   does (keep, insert, retire, expire and replace); ``merge_stored`` reads and
   writes dated partitions and ``fold_history`` repeats it date by date.
@@ -121,45 +119,6 @@ def history_from_snapshots(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
     return number_versions(versions, 1, scope, key)
 
 
-def extend_history(open_rows: DataFrame, as_of: dt.date, snapshots: DataFrame, next_id: int,
-                   scope: Sequence[str] = SCOPE, key: Sequence[str] = KEY,
-                   tracked: Sequence[str] = TRACKED,
-                   stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Continue a history from its open versions with snapshots dated after ``as_of``.
-
-    ``open_rows`` are the current versions of a history complete up to
-    ``as_of``; they equal each chart's latest snapshot, so they stand in for
-    it as rows dated ``as_of``.  A version that starts at such a row continues
-    the stored one (same key, same start); every other version is new and
-    takes keys from ``next_id`` in the order start_date, ordering, chart, key.
-    Returns the versions this step touched (continued, closed or new) plus
-    the untouched open rows of charts without a new snapshot.  Closed versions
-    outside ``open_rows`` never change, so the caller keeps them as they are.
-    ``stage`` may materialise the unnumbered versions (write and read back),
-    so that numbering them does not recompute the shuffle by key.
-    """
-    scope, key, tracked = list(scope), list(key), list(tracked)
-    keys = scope + key
-    charts = snapshots.select(*scope).distinct()
-    carried = open_rows.join(charts, scope, "left_semi")
-    idle = open_rows.join(charts, scope, "left_anti")
-    stand_in = carried.select(*keys, F.lit(as_of).alias("run_date"), *tracked,
-                              F.col("rental_id").alias("__rid"),
-                              F.col("start_date").alias("__from"))
-    new = snapshots.select(*keys, "run_date", *tracked, F.lit(None).cast("bigint").alias("__rid"),
-                           F.lit(None).cast("date").alias("__from"))
-    spans = version_spans(stand_in.unionByName(new), scope, key, tracked, ["__rid", "__from"])
-    if stage is not None:
-        spans = stage(spans)
-    continued = spans.where(F.col("__rid").isNotNull()).select(
-        F.col("__rid").alias("rental_id"), *keys, *tracked, "is_current",
-        F.col("__from").alias("start_date"), "end_date")
-    fresh = number_versions(spans.where(F.col("__rid").isNull()).drop("__rid", "__from"),
-                            next_id, scope, key)
-    return (idle.select(*HISTORY_COLUMNS).unionByName(continued.select(*HISTORY_COLUMNS))
-            .unionByName(fresh))
-
-
 def first_load(snapshots: DataFrame, scope: Sequence[str] = SCOPE,
                key: Sequence[str] = KEY) -> DataFrame:
     """Each chart's earliest snapshot as current rows valid until 9999-12-31."""

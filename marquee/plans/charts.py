@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import chart_stats, history_log, scd2, snapshots as snaps
-from marquee.session import run_dir
+from marquee.session import run_dir, state_dir
 from marquee.sources import chart_files
 from marquee.sources.tables import read_table
 
@@ -113,35 +113,47 @@ def scd2_first_load(spark: SparkSession, root: str) -> DataFrame:
     return first
 
 
-# Run dates applied per persisted step of the backfill; 1 persists after every date.
-BACKFILL_DATES_PER_STEP = 26
+def _stored_snapshots(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Snapshots of ``rows``, written by run date so that each date is read alone."""
+    out = run_dir(spark, "history_snapshots")
+    chart_files.write_snapshots(snaps.chart_snapshots(rows), out)
+    return chart_files.read_snapshots(spark, out)
 
 
-def chart_history_backfill(spark: SparkSession, root: str,
-                           dates_per_step: int = BACKFILL_DATES_PER_STEP) -> DataFrame:
-    """Rebuild the whole history from the stored snapshot partitions, step by step.
+def chart_history_backfill(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Rebuild the whole history, storing it after each run date.
 
-    Each step applies the next run dates to the open versions of the step
-    before and persists its result, so a stopped backfill resumes after its
-    last committed step.
+    The stored dates lie below ``state`` (default: the job's lasting folder).
+    A stopped backfill resumes at the next date, and dates whose snapshots
+    have not changed since an earlier run are not applied again.
     """
-    out = run_dir(spark, "chart_history")
-    chart_files.write_snapshots(snapshots_of(spark, root), out + "/snapshots")
-    stored = chart_files.read_snapshots(spark, out + "/snapshots")
-    return history_log.advance_history(spark, out + "/history", stored, dates_per_step)
+    steps = history_log.advance_history(spark, state or state_dir(spark, "chart_history"),
+                                        _stored_snapshots(spark, charts(spark, root)))
+    return history_log.read_history(spark, steps)
 
 
-def history_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT) -> DataFrame:
-    """The whole history as it stood after run date ``day``, keys and open ends as then.
+def chart_history_rebuild_from(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT,
+                               state: str | None = None) -> DataFrame:
+    """The history with all run dates from ``day`` on rebuilt after late captures.
 
-    Runs the stepped backfill and reads the state after ``day`` as a view of
-    its stored steps.
+    Earlier dates stay as they were stored from the captures that had arrived
+    by the end of their own day, keys included; late captures of those dates
+    change nothing.
     """
-    out = run_dir(spark, "history_as_of")
-    chart_files.write_snapshots(snapshots_of(spark, root), out + "/snapshots")
-    stored = chart_files.read_snapshots(spark, out + "/snapshots")
-    history_log.advance_history(spark, out + "/history", stored, BACKFILL_DATES_PER_STEP)
-    return history_log.history_as_of(spark, out + "/history", day)
+    state = state or state_dir(spark, "chart_history")
+    rows = charts(spark, root)
+    next_midnight = F.date_add("run_date", 1).cast(rows.schema["captured_at"].dataType)
+    on_time = rows.where((F.col("run_date") < F.lit(day)) & (F.col("captured_at") < next_midnight))
+    kept = history_log.advance_history(spark, state, _stored_snapshots(spark, on_time))
+    later = rows.where(F.col("run_date") >= F.lit(day))
+    steps = history_log.advance_history(spark, state, _stored_snapshots(spark, later), after=kept)
+    return history_log.read_history(spark, steps)
+
+
+def history_as_of(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT) -> DataFrame:
+    """The whole history as it stood after run date ``day``, keys and open ends as then."""
+    return history_from(spark, snaps.chart_snapshots(
+        charts(spark, root).where(F.col("run_date") <= F.lit(day))))
 
 
 def _before_latest(spark: SparkSession, root: str):

@@ -62,3 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/{APP_NAME}/{job}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, job: str) -> str:
+    """The lasting folder of ``job`` below the shared folder, the same for every run."""
+    return f"{shared_dir(spark)}/{APP_NAME}/{job}/state"

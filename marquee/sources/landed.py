@@ -38,24 +38,25 @@ def latest_of_kind(responses: DataFrame, kind: str) -> DataFrame:
         "query", "body", "fetched_at")
 
 
-def latest_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """Latest fetch per URL of one page kind: url, html, fetched_at.
+def parsed_fetches(pages: DataFrame, kind: str, read: Callable[[str], Column]) -> DataFrame:
+    """What ``read`` finds in every fetch of one page kind: url, and the fetch as ``r``."""
+    return pages.where(F.col("kind") == F.lit(kind)).select(
+        "url", F.struct("fetched_at", F.xxhash64("html").alias("checksum"), read("html").alias("found")).alias("r"))
+
 
-    Ties on the fetch time keep the greatest html, so the choice is stable.
+def latest_fetches(parsed: DataFrame) -> DataFrame:
+    """The latest fetch per URL of ``parsed_fetches``: url, fetched_at, found.
+
+    Ties on the fetch time keep the page with the greatest checksum, so the
+    choice is stable.
     """
-    pick = F.max(F.struct(F.col("fetched_at"), F.col("html")))
-    return (pages.where(F.col("kind") == F.lit(kind)).select("url", "html", "fetched_at")
-            .groupBy("url").agg(pick.alias("r"))
-            .select("url", F.col("r.html").alias("html"), F.col("r.fetched_at").alias("fetched_at")))
+    return parsed.groupBy("url").agg(F.max("r").alias("r")).select("url", "r.fetched_at", "r.found")
 
 
 def latest_parsed(pages: DataFrame, kind: str, read: Callable[[str], Column]) -> DataFrame:
     """What ``read`` finds in the latest fetch per URL of one page kind: url, fetched_at, found.
 
     Every fetch is read where it lies, and only what was found travels to the
-    others of its URL; the pages themselves are never shuffled.  Ties on the
-    fetch time keep the page with the greatest checksum, so the choice is stable.
+    others of its URL; the pages themselves are never shuffled.
     """
-    found = pages.where(F.col("kind") == F.lit(kind)).select(
-        "url", F.struct("fetched_at", F.xxhash64("html").alias("checksum"), read("html").alias("found")).alias("r"))
-    return found.groupBy("url").agg(F.max("r").alias("r")).select("url", "r.fetched_at", "r.found")
+    return latest_fetches(parsed_fetches(pages, kind, read))

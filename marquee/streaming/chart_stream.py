@@ -1,12 +1,10 @@
 """Chart history kept current from streamed chart rows.
 
-Each micro-batch is folded into the captures table (only the run dates it
-brings are rewritten) and the stored history is advanced: from its last step
-when the batch holds only newer run dates, or rebuilt from the history as it
-stood on the last run date before the batch's earliest one when it brings a
-late capture or a same-day rerun.  Keys of versions that began before that step never change,
-and the result equals a backfill over everything that has arrived, row for
-row.  A step reads only its own run dates from the captures table.
+Each batch appends its captures and then applies the run dates from its
+earliest one on to the stored history.  A late capture or a same-day rerun
+thus rebuilds the history from its own date, and keys of versions that began
+earlier never change.  The result equals a backfill over everything that has
+arrived, row for row.
 """
 
 from __future__ import annotations
@@ -17,37 +15,37 @@ from pyspark.sql import functions as F
 from marquee.operators import history_log
 from marquee.session import run_dir
 from marquee.streaming.common import run_until_drained, table_stream
-from marquee.streaming.snapshot_stream import captured_snapshots, merge_captures
-
-# Run dates per persisted history step.  A late capture rebuilds from the last
-# date before it whatever the step size, so steps can be long.
-STREAM_DATES_PER_STEP = 52
+from marquee.streaming.snapshot_stream import append_captures, captured_snapshots
 
 
 def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
-                       dates_per_step: int = STREAM_DATES_PER_STEP,
                        name: str = "chart_history") -> DataFrame:
     """Run the chart stream into a stored history below ``out`` and return it."""
-    history = out + "/history"
+    history = f"{out}/history"
+    steps: list[history_log.Step] = []
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_captures(spark, f"{out}/captures", batch,
-                                 f"{out}/staging/batch_id={batch_id}")
-        if not touched:
+    def handle(batch: DataFrame, _: int) -> None:
+        first = batch.agg(F.min("run_date")).first()[0]
+        append_captures(batch, out)
+        if first is None:
             return
-        captures = spark.read.parquet(f"{out}/captures")
-        # A date has a snapshot when its latest capture holds a product id.
-        days = [r[0] for r in captures.where(F.col("product_id").isNotNull())
-                .select("run_date").distinct().collect()]
-        history_log.advance_history(spark, history, captured_snapshots(spark, out),
-                                    dates_per_step, rebuild_from=min(touched), run_dates=days)
-
-    run_until_drained(stream, handle, out + "/checkpoint", name)
-    return history_log.read_history(spark, history)
-
-
-def chart_stream_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the chart table and return the history kept current from it."""
-    out = run_dir(spark, "chart_stream")
-    stream = table_stream(spark, root, "rental_charts")
-    return merge_chart_stream(spark, stream, out)
+        arrived = captured_snapshots(spark, out)
+        before = [s for s in steps if s.day < first]
+        if before:  # else this run has applied nothing yet: stored steps are found by their input
+            arrived = arrived.where(F.col("run_date") > F.lit(before[-1].day))
+        steps[:] = history_log.advance_history(spark, history, arrived, after=before)
+
+    run_until_drained(stream, handle, f"{out}/checkpoint", name)
+    if not steps:  # nothing new has arrived
+        steps[:] = history_log.advance_history(spark, history, captured_snapshots(spark, out))
+    return history_log.read_history(spark, steps)
+
+
+def chart_stream_merge(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream the chart table and return the history kept current from it.
+
+    With ``state``, a folder kept between runs, only rows that arrived since
+    the last run are read.
+    """
+    out = state or run_dir(spark, "chart_stream")
+    return merge_chart_stream(spark, table_stream(spark, root, "rental_charts"), out)

@@ -1,10 +1,10 @@
-"""Shared pieces of the streaming jobs: file-stream sources and idempotent batch sinks.
+"""Shared pieces of the streaming jobs: file-stream sources and runs that drain them.
 
-Every job reads landed rows as a file stream and folds each micro-batch into
-a maintained table, touching only the partitions the batch affects; anything
-staged is written under the batch id, so a batch replayed after a restart
-writes the same files again.  Progress lives in the query's checkpoint
-folder, so a stopped stream restarts at the first batch it had not committed.
+Every job appends what a batch brings to a table and never rewrites it; the
+latest state is worked out on reading, and rows that arrive twice change
+nothing there.  So a batch replayed after a crash is harmless at whatever
+moment the crash came.  Progress lives in the query's checkpoint folder: a
+stopped stream restarts at the first batch it had not committed.
 """
 
 from __future__ import annotations
@@ -37,13 +37,6 @@ def table_stream(spark: SparkSession, root: str, name: str,
                        files_per_batch=files_per_batch)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                       checkpoint: str, name: str) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop."""

@@ -1,70 +1,37 @@
 """Product details kept current from streamed page fetches.
 
-The details table holds one row per product URL, partitioned by a hash bucket
-of the URL.  Each micro-batch keeps product pages only, reduces them to the
-latest fetch per URL within the batch and parses those; it then rewrites just
-the buckets its URLs fall in, keeping per URL the newest fetch among the
-stored row and the batch.  An older fetch arriving late never replaces a
-newer one, and a batch replayed after a restart rewrites the same buckets
-with the same rows.
+Each batch reads its product pages and appends what they hold, with the time
+of the fetch; the details of a URL are those of its latest fetch, whatever the
+order of arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import extract
 from marquee.session import run_dir
-from marquee.sources.landed import latest_pages
-from marquee.streaming.common import path_exists, run_until_drained, table_stream
-
-DETAIL_COLUMNS = ["url", "product_id", "title", "year", "synopsis"]
-
-# Hash buckets of the details table; a batch rewrites only the buckets it touches.
-DETAIL_BUCKETS = 64
-
-
-def parse_batch(batch: DataFrame) -> DataFrame:
-    """Latest product fetch per URL of one batch, parsed, with its fetch time."""
-    fetched = latest_pages(batch, "product").select("url", "fetched_at")
-    details = extract.product_details(batch)
-    return details.join(fetched, "url")
-
-
-def merge_details(spark: SparkSession, table: str, batch: DataFrame, staging: str) -> None:
-    """Upsert one batch's parsed product pages into the details table by URL."""
-    bucket = F.pmod(F.xxhash64("url"), F.lit(DETAIL_BUCKETS)).cast("int")
-    parsed = parse_batch(batch).withColumn("bucket", bucket)
-    cols = ["bucket", "url", "fetched_at", "product_id", "title", "year", "synopsis"]
-    parsed.select(*cols).write.mode("overwrite").parquet(staging + "/parsed")
-    parsed = spark.read.parquet(staging + "/parsed")
-    touched = [r[0] for r in parsed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    rows = parsed
-    if path_exists(spark, table):
-        rows = rows.unionByName(
-            spark.read.parquet(table).where(F.col("bucket").isin(*touched)).select(*cols))
-    newest = rows.groupBy("bucket", "url").agg(F.max(F.struct(*cols[2:])).alias("r"))
-    newest.select("bucket", "url", "r.*").write.mode("overwrite").parquet(staging + "/merged")
-    (spark.read.parquet(staging + "/merged").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+from marquee.sources.landed import latest_fetches, parsed_fetches
+from marquee.streaming.common import run_until_drained, table_stream
 
 
 def stream_product_details(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    """Run the page stream into the details table below ``out`` and return it."""
-    table = out + "/details"
+    """Run the page stream into the fetches stored below ``out``; the details of each URL."""
+    fetches = f"{out}/fetches"
+
+    def handle(batch: DataFrame, _: int) -> None:
+        found = parsed_fetches(batch, "product", extract.product_fields)
+        found.write.mode("append").parquet(fetches)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_details(spark, table, batch, f"{out}/staging/batch_id={batch_id}")
+    run_until_drained(stream, handle, f"{out}/checkpoint", "product_pages")
+    return extract.product_columns(latest_fetches(spark.read.parquet(fetches)))
 
-    run_until_drained(stream, handle, out + "/checkpoint", "product_pages")
-    return spark.read.parquet(table).select(*DETAIL_COLUMNS)
 
+def product_page_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream the page table and return the product details kept current from it.
 
-def product_page_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the page table and return the product details kept current from it."""
-    out = run_dir(spark, "product_stream")
-    stream = table_stream(spark, root, "web_pages")
-    return stream_product_details(spark, stream, out)
+    With ``state``, a folder kept between runs, only pages that arrived since
+    the last run are read.
+    """
+    out = state or run_dir(spark, "product_stream")
+    return stream_product_details(spark, table_stream(spark, root, "web_pages"), out)

@@ -1,62 +1,42 @@
 """Latest snapshot per store and run date, kept current from streamed chart rows.
 
-Rows may arrive in any order and batch size.  The job keeps a captures table
-partitioned by run date holding, for every (store, run date), the rows of its
-latest capture.  Each micro-batch touches only the run dates it brings: it
-reads those partitions, keeps the latest capture per (store, run date) among
-them and the batch, stages the result under the batch id and then replaces
-just those dates.  A later capture of a date replaces that date's rows, an
-older one arriving late changes nothing, repeated rows collapse, and a batch
-replayed after a restart computes the same partitions again.
+Rows may arrive in any order and batch size.  Each batch appends the rows of
+its latest captures; the snapshots are read from all of them, so a later
+capture of a date replaces that date's rows, an older one arriving late
+changes nothing, and repeated rows collapse.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import snapshots as snaps
 from marquee.session import run_dir
-from marquee.streaming.common import path_exists, run_until_drained, table_stream
-
-
-def merge_captures(spark: SparkSession, captures: str, batch: DataFrame,
-                   staging: str) -> list:
-    """Fold one batch into the captures table; returns the run dates it touched."""
-    days = [r[0] for r in batch.select("run_date").distinct().collect()]
-    if not days:
-        return []
-    incoming = batch.select(*snaps.RAW_COLUMNS)
-    if path_exists(spark, captures):
-        stored = (spark.read.parquet(captures).where(F.col("run_date").isin(*days))
-                  .select(*snaps.RAW_COLUMNS))
-        incoming = incoming.unionByName(stored)
-    merged = snaps.latest_captures(incoming).distinct()
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", "run_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(captures))
-    return days
+from marquee.streaming.common import run_until_drained, table_stream
 
 
-def land_chart_batches(stream: DataFrame, out: str, name: str = "chart_rows") -> None:
-    """Keep ``out``/captures current from a stream of chart rows."""
-    spark = stream.sparkSession
+def append_captures(batch: DataFrame, out: str) -> None:
+    """Add the latest captures among the batch's rows to ``out``/captures."""
+    rows = snaps.latest_captures(batch.select(*snaps.RAW_COLUMNS)).distinct()
+    rows.write.mode("append").parquet(f"{out}/captures")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_captures(spark, f"{out}/captures", batch, f"{out}/staging/batch_id={batch_id}")
 
-    run_until_drained(stream, handle, f"{out}/checkpoint", name)
+def land_chart_batches(stream: DataFrame, out: str, name: str = "chart_rows") -> None:
+    """Keep ``out``/captures current from a stream of chart rows."""
+    run_until_drained(stream, lambda batch, _: append_captures(batch, out), f"{out}/checkpoint", name)
 
 
 def captured_snapshots(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot table over the maintained captures."""
-    rows = spark.read.parquet(f"{out}/captures").select(*snaps.RAW_COLUMNS)
-    return snaps.chart_snapshots(rows)
+    """The snapshots of all captures that have arrived."""
+    return snaps.chart_snapshots(spark.read.parquet(f"{out}/captures"))
+
 
+def snapshot_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream the chart table and return the maintained snapshot table.
 
-def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the chart table and return the maintained snapshot table."""
-    out = run_dir(spark, "snapshot_stream")
-    stream = table_stream(spark, root, "rental_charts")
-    land_chart_batches(stream, out)
+    With ``state``, a folder kept between runs, only rows that arrived since
+    the last run are read.
+    """
+    out = state or run_dir(spark, "snapshot_stream")
+    land_chart_batches(table_stream(spark, root, "rental_charts"), out)
     return captured_snapshots(spark, out)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators import scd2
+from marquee.operators import history_log, scd2
 from marquee.operators.snapshots import chart_snapshots
 from marquee.sources.tables import read_table
 
@@ -166,43 +167,45 @@ def test_one_pass_equals_in_memory_fold(spark, raw):
     assert history_rows(scd2.history_from_snapshots(df)) == history_rows(history)
 
 
-def test_stepped_history_resumes_and_rebuilds(spark, data_dir, tmp_path):
-    from marquee.operators import history_log
+def few_weeks(spark, data_dir):
     rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
-    want = history_rows(scd2.history_from_snapshots(rows))
-    root = str(tmp_path / "log")
-    cut = D(2023, 9, 1)
-    # A stopped backfill: only the dates before the cut were applied.
-    history_log.advance_history(spark, root, rows.where(F.col("run_date") < F.lit(cut)), 10)
-    resumed = history_log.advance_history(spark, root, rows, 10)
-    assert history_rows(resumed) == want
-    # A late capture: rebuild from a date in the middle with the same input.
-    again = history_log.advance_history(spark, root, rows, 10, rebuild_from=D(2024, 3, 4))
-    assert history_rows(again) == want
-    assert history_rows(history_log.read_history(spark, root)) == want
-    per_date = history_log.advance_history(
-        spark, str(tmp_path / "daily"), rows.where(F.col("run_date") >= F.lit(D(2024, 10, 1))), 1)
-    assert history_rows(per_date) == history_rows(
-        scd2.history_from_snapshots(rows.where(F.col("run_date") >= F.lit(D(2024, 10, 1)))))
-
-
-def test_history_after_any_date_is_a_view_of_the_steps(spark, data_dir, tmp_path):
-    from marquee.operators import history_log
-    rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
-    root = str(tmp_path / "log")
-    history_log.advance_history(spark, root, rows, 26)
-    for day in (D(2023, 5, 1), D(2024, 2, 5), D(2024, 12, 23)):
-        want = scd2.history_from_snapshots(rows.where(F.col("run_date") <= F.lit(day)))
-        assert history_rows(history_log.history_as_of(spark, root, day)) == history_rows(want)
-
-
-def test_late_capture_rebuilds_from_its_date(spark, data_dir, tmp_path):
-    from marquee.operators import history_log
-    rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
-    late_day = D(2024, 3, 4)
-    store = rows.where(F.col("run_date") == F.lit(late_day)).select("store_id").first()[0]
-    missing = rows.where(~((F.col("run_date") == F.lit(late_day)) & (F.col("store_id") == store)))
-    root = str(tmp_path / "log")
-    history_log.advance_history(spark, root, missing, 10)
-    got = history_log.advance_history(spark, root, rows, 10, rebuild_from=late_day)
-    assert history_rows(got) == history_rows(scd2.history_from_snapshots(rows))
+    return rows.where("run_date < '2023-03-15'")
+
+
+def test_stopped_backfill_resumes_at_the_next_date(spark, data_dir, tmp_path):
+    rows, root = few_weeks(spark, data_dir), str(tmp_path / "log")
+    stopped = history_log.advance_history(spark, root, rows.where("run_date < '2023-02-10'"))
+    # Made-up crash: the run stopped before the last date was complete.
+    (Path(stopped[-1].folder) / "_SUCCESS").unlink()
+    steps = history_log.advance_history(spark, root, rows)
+    assert steps[:len(stopped) - 1] == stopped[:-1]
+    assert steps[len(stopped) - 1].folder != stopped[-1].folder
+    assert history_rows(history_log.read_history(spark, steps)) == history_rows(
+        scd2.history_from_snapshots(rows))
+    assert history_log.advance_history(spark, root, rows) == steps
+
+
+def test_late_capture_leads_to_new_steps_from_its_date(spark, data_dir, tmp_path):
+    rows, root, late = few_weeks(spark, data_dir), str(tmp_path / "log"), D(2023, 2, 13)
+    store = rows.where(F.col("run_date") == F.lit(late)).select("store_id").first()[0]
+    missing = rows.where(~((F.col("run_date") == F.lit(late)) & (F.col("store_id") == store)))
+    before = history_log.advance_history(spark, root, missing)
+    after = history_log.advance_history(spark, root, rows)
+    for old, new in zip(before, after, strict=True):
+        assert (old == new) == (old.day < late)
+    for steps, want in ((before, missing), (after, rows)):
+        assert history_rows(history_log.read_history(spark, steps)) == history_rows(
+            scd2.history_from_snapshots(want))
+
+
+def test_rebuild_keeps_earlier_versions_and_their_keys(spark, tmp_path):
+    # Made-up charts of one store; the capture of 8 January arrives a week late.
+    day = [D(2024, 1, 1), D(2024, 1, 8), D(2024, 1, 15)]
+    on_time = snaps(spark, [(1, day[0], 10, "A", 1), (1, day[0], 11, "B", 2)])
+    kept = history_log.advance_history(spark, str(tmp_path), on_time)
+    later = snaps(spark, [(1, day[2], 10, "A", 1), (1, day[2], 12, "C", 2)])
+    steps = history_log.advance_history(spark, str(tmp_path), later, after=kept)
+    got = {tuple(r) for r in history_log.read_history(spark, steps).collect()}
+    assert got == {(1, 1, 10, "A", 1, True, day[0], scd2.OPEN_END),
+                   (2, 1, 11, "B", 2, False, day[0], D(2024, 1, 14)),
+                   (3, 1, 12, "C", 2, True, day[2], scd2.OPEN_END)}

@@ -71,9 +71,10 @@ def test_chart_stream_restart_matches_backfill(spark, data_dir, tmp_path):
         spark, file_stream(spark, str(inbox), schema, files_per_batch=1), out)
     want = scd2.history_from_snapshots(chart_snapshots(read_table(spark, root, "rental_charts")))
     assert rows(got, scd2.HISTORY_COLUMNS) == rows(want, scd2.HISTORY_COLUMNS)
-    batches = {r.batch_id for r in
-               spark.read.parquet(out + "/staging").select("batch_id").distinct().collect()}
-    assert batches == set(range(6))
+    # A batch that is processed again changes nothing.
+    snapshot_stream.append_captures(spark.read.parquet(str(staged[2])), out)
+    again = chart_stream.merge_chart_stream(spark, file_stream(spark, str(inbox), schema), out)
+    assert rows(again, scd2.HISTORY_COLUMNS) == rows(want, scd2.HISTORY_COLUMNS)
 
 
 def test_product_stream_keeps_newest_fetch(spark, data_dir, tmp_path):
