@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +67,20 @@ def audit_foreign_keys(tables: dict[str, DataFrame], rules: list[ForeignKey]) ->
                               F.col("v").cast("bigint").alias("violations"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def audit_columns(tables: dict[str, DataFrame], unique: dict[str, list[str]],
+                  required: dict[str, list[str]]) -> DataFrame:
+    """Repeated values per unique column and nulls per required column, one row per rule."""
+    parts = []
+    for name, columns in unique.items():
+        for c in columns:
+            repeated = (tables[name].where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
+                        .agg(F.count("*").alias("v")))
+            parts.append(_one(repeated, table=name, column=c, rule="unique"))
+    for name, columns in required.items():
+        nulls = tables[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        counts = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns]))
+        parts.append(nulls.select(counts).select(
+            F.lit(name).alias("table"), "column", F.lit("not_null").alias("rule"), F.col("v").alias("violations")))
+    return reduce(DataFrame.unionByName, parts)

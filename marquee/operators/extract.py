@@ -13,7 +13,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,7 +251,11 @@ def listing_links(pages: DataFrame) -> DataFrame:
 
 def product_details(pages: DataFrame) -> DataFrame:
     """Title, year and synopsis of each product page (second layout as fallback)."""
-    latest = latest_parsed(pages, "product", product_fields)
+    return product_columns(latest_parsed(pages, "product", product_fields))
+
+
+def product_columns(latest: DataFrame) -> DataFrame:
+    """Typed columns of what the latest fetch of each product page holds."""
     f = latest.select("url", F.col("found").alias("f"))
     return f.select("url", last_path_id("url").alias("product_id"),
                     strip_ws("f.title").alias("title"),
@@ -272,6 +276,48 @@ def review_scores(pages: DataFrame) -> DataFrame:
                     _score("s.audience").alias("audience_score"))
 
 
+def fetched_scores(pages: DataFrame) -> DataFrame:
+    """Both scores of every fetch of a movie page: url, fetched_at, scores.
+
+    Where pages of one fetch differ in their scores, the smallest page counts;
+    only those pages are shuffled.
+    """
+    found = F.col("found")
+    movies = pages.where("kind = 'movie'").select("url", "fetched_at", "html")
+
+    def scored(rows: DataFrame, *more: str) -> DataFrame:
+        read = rows.select("url", "fetched_at", *more, score_attributes("html").alias("found"))
+        return read.select("url", "fetched_at", *more, F.struct(
+            _score("found.tomatometer").alias("tomato_meter"),
+            _score("found.audience").alias("audience_score")).alias("found"))
+
+    fetches = scored(movies).groupBy("url", "fetched_at").agg(
+        F.min(found).alias("scores"), (F.min(found) == F.max(found)).alias("agree"))
+    disputed = movies.join(fetches.where("not agree"), ["url", "fetched_at"], "left_semi")
+    smallest = scored(disputed, "html").groupBy("url", "fetched_at").agg(
+        F.min(F.struct("html", "found")).alias("r"))
+    return fetches.where("agree").drop("agree").unionByName(
+        smallest.select("url", "fetched_at", F.col("r.found").alias("scores")))
+
+
+def score_changes(pages: DataFrame) -> DataFrame:
+    """How the scores of each movie page moved between its fetches (two at least)."""
+    order = Window.partitionBy("url").orderBy("fetched_at")
+    scores = fetched_scores(pages).select("url", "fetched_at", "scores.*")
+    names = ["tomato_meter", "audience_score"]
+    first = F.row_number().over(order) == 1
+    moved = scores.select("*", *[
+        (~first & ~F.lag(n).over(order).eqNullSafe(F.col(n))).alias(f"{n}_moved") for n in names])
+    either = F.col("tomato_meter_moved") | F.col("audience_score_moved")
+    columns = [F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched_at"),
+               F.max("fetched_at").alias("last_fetched_at")]
+    for n in names:
+        columns += [F.min_by(n, "fetched_at").alias(f"first_{n}"), F.max_by(n, "fetched_at").alias(f"last_{n}"),
+                    F.count_if(f"{n}_moved").alias(f"{n}_moves")]
+    return (moved.groupBy("url").agg(*columns, F.max(F.when(either, F.col("fetched_at"))).alias("last_moved_at"))
+            .where("fetches > 1"))
+
+
 def movie_info(pages: DataFrame) -> DataFrame:
     """Content rating, genres, box office and studio from each movie page's info rows."""
     latest = latest_parsed(pages, "movie", info_rows)

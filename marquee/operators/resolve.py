@@ -56,6 +56,29 @@ def resolve_title_ids(titles: DataFrame, responses: DataFrame) -> DataFrame:
                          F.col("d.id_kind").alias("id_kind"), status.alias("status"))
 
 
+def wrong_title_ids(resolved: DataFrame, title_years: DataFrame, responses: DataFrame) -> DataFrame:
+    """Resolved titles whose first search hit differs in name or year while a later one agrees.
+
+    ``title_years`` holds the release years printed with each title (title,
+    year).  The suggestion is the first agreeing hit of the same search.
+    """
+    hits = id_search_hits(responses).withColumn("title", strip_ws("query"))
+    searches = hits.where("pos = 1").groupBy("title").agg(F.min("query").alias("query"))
+    named = hits.where(F.lower(strip_ws("name")) == F.lower("title")).join(
+        searches, ["title", "query"], "left_semi")
+    years = title_years.where("year is not null").select("title", F.col("year").alias("release_year"))
+    agreeing = named.join(years, ["title", "release_year"], "left_semi").groupBy("title").agg(
+        F.min(F.struct("pos", "id", "release_year")).alias("hit"))
+    details = movie_details(responses).where("id is not null").groupBy("id").agg(
+        F.min(F.struct("query", "title_id")).alias("d"))
+    suggested = agreeing.where("hit.pos > 1").select(
+        "title", F.col("hit.id").alias("suggested_id"), F.col("hit.release_year").alias("suggested_year"))
+    return (resolved.where("search_id is not null").join(suggested, "title")
+            .join(details, F.col("suggested_id") == details["id"], "left")
+            .select("title", "search_id", "title_id", "suggested_id", "suggested_year",
+                    F.col("d.title_id").alias("suggested_title_id")))
+
+
 def similarity(candidate, query, metric: str = "ratio"):
     """Score of a candidate name against a query, both lower-cased.
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import audit, extract, resolve, scd2
+from marquee.operators.catalog_ops import credits_of
 from marquee.operators.keys import surrogate_keys
 from marquee.operators.landing import landed_snapshots
 from marquee.plans import catalog as catalog_plans
+from marquee.plans.resolution import CAST_CATEGORIES
 from marquee.plans.workspace import Workspace
 from marquee.session import run_dir
 from marquee.sources import warehouse
@@ -289,3 +291,69 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
         "synopses": Workspace(spark, root).synopsis_candidates,
     }
     return audit.audit_foreign_keys(tables, FOREIGN_KEYS)
+
+
+CHART_KEYS = {"chart_history": ["rental_id"], "chart_ratings": ["rating_id"],
+              "critic_reviews": ["review_id"], "synopses": ["synopsis_id"]}
+CHART_REQUIRED = {
+    "chart_history": ["rental_id", "ordering"],
+    "chart_ratings": ["rating_id", "title_id"],
+    "critic_reviews": ["review_id", "title_id"],
+    "synopses": ["synopsis_id", "title_id"],
+    "chart_fact": ["title_id", "rental_id", "rating_id", "title", "ordering"],
+}
+CHART_REFERENCES = [
+    audit.ForeignKey("chart_ratings", "title_id", "titles", "imdb_id"),
+    audit.ForeignKey("critic_reviews", "title_id", "titles", "imdb_id"),
+    audit.ForeignKey("chart_fact", "title_id", "titles", "imdb_id"),
+    audit.ForeignKey("chart_fact", "rental_id", "chart_history", "rental_id"),
+    audit.ForeignKey("chart_fact", "rating_id", "chart_ratings", "rating_id"),
+]
+
+
+def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the warehouse's keys, required columns and references, per rule."""
+    tables = warehouse_tables(spark, root)
+    columns = audit.audit_columns(tables, CHART_KEYS, CHART_REQUIRED)
+    references = audit.audit_foreign_keys(tables, CHART_REFERENCES).withColumn("rule", F.lit("references"))
+    return columns.unionByName(references, allowMissingColumns=True).select(
+        "table", "column", "rule", "target", "violations")
+
+
+# ------------------------------------------------------------------ renter's guide
+
+def _listed(rows: DataFrame, key: str, order: list[str], **lists: str) -> DataFrame:
+    """Per ``key``, columns of ``rows`` as lists of equal length in the given order."""
+    columns = list(dict.fromkeys([*order, *lists.values()]))
+    grouped = rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("rows"))
+    return grouped.select(key, *[F.col(f"rows.{c}").alias(name) for name, c in lists.items()])
+
+
+def title_guide(spark: SparkSession, root: str) -> DataFrame:
+    """Everything known about each title now on a chart, one row per title."""
+    ws = Workspace(spark, root)
+    rated = build_ratings(ws).drop("rating_id")
+    charted = ws.current.groupBy("title").agg(
+        F.count_distinct("store_id").alias("stores"), F.min("ordering").alias("best_ordering"))
+    synopses = ws.synopsis_candidates.select("title_id", "synopsis")
+    films = catalog_plans.conform_titles(spark, root).select(
+        F.col("imdb_id").alias("title_id"), "start_year", "runtime_minutes", "genres")
+    ids = rated.where(_is_catalog_id()).select("title_id").distinct()
+    people = catalog_plans.conform_people(spark, root)
+    crew = credits_of(ids, catalog_plans.conform_crew(spark, root).where("role = 'director'"), people)
+    directors = crew.where("primary_name is not null").select("imdb_id", "primary_name").distinct()
+    played = catalog_plans.conform_principals(spark, root).where(F.col("category").isin(*CAST_CATEGORIES))
+    cast = credits_of(ids, played, people).where("primary_name is not null")
+    reviews = build_critic_reviews(ws).where("review is not null")
+    guide = (rated.join(charted, "title").join(synopses, "title_id", "left").join(films, "title_id", "left")
+             .join(_listed(directors, "imdb_id", ["primary_name"], directors="primary_name")
+                   .withColumnRenamed("imdb_id", "title_id"), "title_id", "left")
+             .join(_listed(cast, "imdb_id", ["ordering"], cast_names="primary_name")
+                   .withColumnRenamed("imdb_id", "title_id"), "title_id", "left")
+             .join(_listed(reviews, "title", ["pos", "review_id"], critics="reviewer", reviews="review"),
+                   "title", "left"))
+    nothing = F.array().cast("array<string>")
+    return guide.select(
+        "title", "title_id", "stores", "best_ordering", "synopsis", "start_year", "runtime_minutes", "genres",
+        "imdb_rating", "tomato_meter", "audience_score",
+        *[F.coalesce(c, nothing).alias(c) for c in ("directors", "cast_names", "critics", "reviews")])

@@ -56,6 +56,12 @@ def extract_review_scores(spark: SparkSession, root: str) -> DataFrame:
     return extract.review_scores(pages(spark, root))
 
 
+def review_score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How critic and audience scores moved on movie pages that were fetched again later."""
+    again = read_table(spark, root, "later_pages")
+    return extract.score_changes(pages(spark, root).unionByName(again))
+
+
 def extract_movie_info(spark: SparkSession, root: str) -> DataFrame:
     """Content rating, genres, box office and studio of the movie pages."""
     return extract.movie_info(pages(spark, root))

@@ -50,6 +50,12 @@ def resolve_title_ids(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def wrong_title_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Chart titles probably resolved to a namesake, with the search hit that fits better."""
+    years = snapshots_of(spark, root).select("title", "year").distinct()
+    return resolve.wrong_title_ids(resolved_ids(spark, root), years, api(spark, root))
+
+
 def fuzzy_title_match(spark: SparkSession, root: str) -> DataFrame:
     """Most similar movie name among each chart title's own site-search hits."""
     return fuzzy(spark, root)
@@ -164,3 +170,18 @@ def director_chart_counts(spark: SparkSession, root: str) -> DataFrame:
     names = people.join(counts.select("name_id"), "name_id", "left_semi")
     return counts.join(names, "name_id", "left").select(
         "name_id", "primary_name", "titles", "lines", "stores", "best_ordering")
+
+
+def director_guide(spark: SparkSession, root: str) -> DataFrame:
+    """The films of each charted director on the review site, the best rated marked.
+
+    Directors who share a name share a page, and each gets its films.
+    """
+    directors = director_chart_counts(spark, root).where("primary_name is not null").select(
+        "name_id", "primary_name", F.lower("primary_name").alias("query"))
+    found = resolve.resolve_person_url(api(spark, root)).select("query", "url")
+    best = extract.highest_rated(pages(spark, root)).withColumn("listed", F.lit(True))
+    films = extract.director_credits(pages(spark, root)).join(best, ["url", "title"], "left")
+    return directors.join(found, "query").join(films, "url").select(
+        "name_id", "primary_name", "url", "title", "year", "tomato_meter", "box_office",
+        F.coalesce("listed", F.lit(False)).alias("highest_rated"))
