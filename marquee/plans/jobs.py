@@ -56,20 +56,21 @@ def refresh_chart(spark: SparkSession, history_root: str, snapshots_root: str,
                   rejects_root: str, links: DataFrame, details: DataFrame) -> DataFrame:
     """Merge each landed date's snapshot into the stored history, in date order.
 
-    Each date's snapshot is written as its own partition, links without a
+    Each date's snapshot becomes its own partition, links without a
     product id go to the rejects output, and the merge starts from the latest
     history stored before the date (so a rerun of a date is idempotent).
     """
-    snaps = landed_snapshots(links, details)
-    days = [r[0] for r in snaps.select("run_date").distinct().orderBy("run_date").collect()]
-    (links.where(F.col("product_id").isNull())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(rejects_root))
+    def by_date(rows: DataFrame, path: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_date").parquet(path))
+
+    listed = F.col("product_id").isNotNull()
+    by_date(links.where(~listed), rejects_root)
+    # All dates are written at once, so that each product page is read once.
+    by_date(landed_snapshots(links, details), snapshots_root)
+    days = [r[0] for r in links.where(listed).select("run_date").distinct().orderBy("run_date").collect()]
     result = None
     for day in days:
-        day_rows = snaps.where(F.col("run_date") == F.lit(day))
-        (day_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(snapshots_root))
         stored = spark.read.parquet(snapshots_root).where(F.col("run_date") == F.lit(day))
         result = scd2.merge_stored(spark, history_root, stored.select(
             "store_id", "product_id", "title", "ordering"), day)
