@@ -1,15 +1,10 @@
 """Finding benchmark items inside documents, also where a few words were changed.
 
-Items and documents are compared as sequences of lower-cased words.  A random
-walk reads a sequence from a given start and writes one word per step, moving
-on or staying by a coin that the word and the step decide (the CGK embedding).
-Two sequences at a small edit distance fall back into step after each edit, so
-most of their steps write the same word: edit distance becomes Hamming
-distance.  A few sampled steps make a hash key, enough repetitions of it reach
-the wanted recall, and the exact edit distance decides on every meeting pair.
-
-Only windows that could hold an item take part: an item with at most ``e``
-edits leaves at most ``e`` of its window's words outside the items' vocabulary.
+Items and documents are compared as sequences of lower-cased words.  An item
+with at most ``e`` edits is cut into ``e + 1`` runs of words; an edit changes at
+most one of them, so wherever the item stands, one run stands there unchanged.
+Documents are searched for the runs by hash, and the exact edit distance around
+each run decides.  No item within its edits is missed, wherever the edits fall.
 """
 
 from __future__ import annotations
@@ -17,7 +12,6 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -30,10 +24,8 @@ from pyspark.sql import types as T
 EDIT_SHARE = 0.2
 # Items of fewer words are common phrases and are not looked for.
 FEWEST_WORDS = 8
-# Sampled steps in a key, the share of steps that may differ, and the chance to find a pair then.
-SAMPLED, DIFFERING, RECALL = 4, 0.35, 0.99
-# Steps of a walk, and how many keys are sampled from each walk.
-STEPS, KEYS = 16, 4
+# Words of a run that are hashed; of a longer run, its first ones.
+LONGEST_RUN = 8
 # Words of benchmark text held by a task at once; a larger benchmark is looked for in turns.
 WORDS_AT_ONCE = 4_000_000
 # Words of documents compared at once.
@@ -78,55 +70,34 @@ def nearest_end(item: list, words: list, anchored: bool = False) -> tuple[int, i
     return best
 
 
-class _SizeClass:
-    """Items of about the same length, with the keys under which windows meet them."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], allowed: int, seed: int):
-        self.shortest = min(len(words) for _, words in items)
-        self.allowed = allowed
-        rng = np.random.default_rng(seed)
-        length = min(STEPS, self.shortest)
-        keys = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFERING) ** SAMPLED))
-        walks = -(-keys // KEYS)
-        self.sampled = [[set(rng.choice(length, SAMPLED, replace=False).tolist()) for _ in range(KEYS)]
-                        for _ in range(walks)]
-        self.coins = rng.integers(1, 1 << 62, (walks, length, 2), np.uint64) | np.uint64(1)
-        text = np.concatenate([words for _, words in items])
-        starts = np.cumsum([0] + [len(words) for _, words in items[:-1]])
-        names = np.array([name for name, _ in items])
-        self.tables = []
-        for walk in range(walks):
-            for keys in self.keys(text, starts, walk):
-                order = np.argsort(keys, kind="stable")
-                self.tables.append((keys[order], names[order]))
-
-    def keys(self, text: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-        """Hashes of the sampled steps of one walk from each start, a row for each sample."""
-        at, keys = starts.copy(), np.zeros((KEYS, len(starts)), np.uint64)
-        for step in range(max(map(max, self.sampled[walk])) + 1):
-            word = text[at]
-            for k, sampled in enumerate(self.sampled[walk]):
-                if step in sampled:
-                    keys[k] = (keys[k] ^ word) * np.uint64(0x9E3779B97F4A7C15)
-                    keys[k] ^= keys[k] >> np.uint64(29)
-            factor, shift = self.coins[walk, step]
-            at += ((word * factor + shift) >> np.uint64(40) & np.uint64(1)).astype(np.int64)
-        return keys
-
-    def meetings(self, text: np.ndarray, known: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-        """(start, item) of every window that shares a key with an item."""
-        ends = np.minimum(np.arange(len(known) - 1) + self.shortest, len(known) - 1)
-        starts = np.flatnonzero(known[ends] - known[:-1] >= self.shortest - self.allowed)
-        if not len(starts):
-            return
-        padded = np.concatenate([text, np.zeros(STEPS, np.uint64)])
-        own = (keys for walk in range(len(self.sampled)) for keys in self.keys(padded, starts, walk))
-        for mine, (keys, names) in zip(own, self.tables):
-            first = np.searchsorted(keys, mine)
-            hit = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == mine)
-            times = np.searchsorted(keys, mine[hit], "right") - first[hit]
-            place = np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            yield np.repeat(starts[hit], times), names[place]
+def _run_keys(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` words from each start."""
+    keys = np.zeros(len(starts), np.uint64)
+    for step in range(length):
+        keys = (keys ^ text[starts + step]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+class _Runs:
+    """Runs of equal length from the items, and where in its item each begins."""
+
+    def __init__(self, length: int, runs: list[tuple[int, int, np.ndarray]]):
+        self.length = length
+        items, begins, words = zip(*runs)
+        keys = _run_keys(np.concatenate(words), np.arange(len(runs)) * length, length)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.items, self.begins = keys[order], np.array(items)[order], np.array(begins)[order]
+
+    def meetings(self, text: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place in ``text``, item and place in the item of every run that both have."""
+        starts = np.flatnonzero(known[self.length:] - known[:max(len(known) - self.length, 0)] == self.length)
+        mine = _run_keys(text, starts, self.length)
+        first = np.searchsorted(self.keys, mine)
+        hit = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == mine)
+        times = np.searchsorted(self.keys, mine[hit], "right") - first[hit]
+        place = np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.repeat(starts[hit], times), self.items[place], self.begins[place]
 
 
 class ItemFinder:
@@ -136,12 +107,15 @@ class ItemFinder:
         self.items = {k: words for k, words in enumerate(map(words_of, texts)) if len(words) >= FEWEST_WORDS}
         self.edit_share = edit_share
         self.numbers: dict[str, int] = {}
-        sizes = defaultdict(list)
+        runs = defaultdict(list)
         for k, words in self.items.items():
             coded = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64)
-            sizes[round(math.log(len(words)) * 10)].append((k, coded))  # lengths within a tenth
-        self.classes = [_SizeClass(items, self.allowed(max(len(w) for _, w in items)), size)
-                        for size, items in sizes.items()]
+            parts = self.allowed(len(words)) + 1
+            bounds = [len(words) * part // parts for part in range(parts + 1)]
+            for begin, end in zip(bounds, bounds[1:]):
+                length = min(end - begin, LONGEST_RUN)
+                runs[length].append((k, begin, coded[begin:begin + length]))
+        self.runs = [_Runs(length, found) for length, found in runs.items()]
 
     def allowed(self, words: int) -> int:
         return math.floor(words * self.edit_share + 1e-9)
@@ -163,11 +137,12 @@ class ItemFinder:
         known = np.concatenate([[0], np.cumsum(text > 0)])
         offsets = np.cumsum([0] + [len(c) for c in coded])
         pairs: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for size in self.classes:
-            for starts, items in size.meetings(text, known):
-                owners = np.searchsorted(offsets, starts, "right") - 1
-                for owner, item, start in zip(owners.tolist(), items.tolist(), (starts - offsets[owners]).tolist()):
-                    pairs[owner, item].add(start)
+        for runs in self.runs:
+            places, items, begins = runs.meetings(text, known)
+            owners = np.searchsorted(offsets, places, "right") - 1
+            starts = places - offsets[owners] - begins  # below 0 where a text lacks the item's opening
+            for owner, item, start in zip(owners.tolist(), items.tolist(), starts.tolist()):
+                pairs[owner, item].add(start)
         found: list[list[tuple]] = [[] for _ in texts]
         for (owner, item), starts in sorted(pairs.items()):
             if place := self._verified(self.items[item], documents[owner], starts):

@@ -39,6 +39,12 @@ def test_nearest_end_equals_the_textbook_table():
         assert d.nearest_end(item, text)[0] == min(plain_edits(item, text), len(item))
 
 
+def test_texts_shorter_than_a_run_hold_no_item():
+    item = words(3, 20)
+    finder = d.ItemFinder([" ".join(item)])
+    assert [finder.find([" ".join(item[:n])]) for n in range(5)] == [[[]]] * 5
+
+
 def test_leaks_with_edits_are_found_and_clean_texts_left_alone():
     rng = random.Random(9)
     items = [words(100 + k, rng.randint(8, 60)) for k in range(60)]
@@ -59,7 +65,21 @@ def test_leaks_with_edits_are_found_and_clean_texts_left_alone():
         for k, edits, n, start, end in hits:
             assert edits == plain_edits(items[k], text.split()) and n == len(items[k])
             assert plain_edits(items[k], text[start:end].split()) == edits
-    assert missed <= 0.02 * sum(i is not None for i in planted)
+    assert not missed
+
+
+@pytest.mark.parametrize("length", [15, 30, 50, 59])
+@pytest.mark.parametrize("place", ["first", "middle", "last"])
+def test_items_are_found_wherever_their_edits_fall(length, place):
+    items = [words(100 + k, length) for k in range(40)]
+    edits = length // 5
+    at = {"first": 0, "middle": (length - edits) // 2, "last": length - edits}[place]
+    finder = d.ItemFinder([" ".join(i) for i in items])
+    for changed in ([], ["edit"] * edits):  # left out, or reworded
+        quotes = [[*i[:at], *changed, *i[at + edits:]] for i in items]
+        inside = [" ".join([*words(1000 + k, 80), *q, *words(2000 + k, 80)]) for k, q in enumerate(quotes)]
+        for texts in (inside, [" ".join(q) for q in quotes]):
+            assert [[h[:3] for h in hits] for hits in finder.find(texts)] == [[(k, edits, length)] for k in range(40)]
 
 
 @pytest.mark.parametrize("part", [d.WORDS_AT_ONCE, 30])
