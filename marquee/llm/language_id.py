@@ -106,18 +106,20 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
           size: int = PROFILE_SIZE, documents: int = DOCUMENTS_PER_LANGUAGE) -> Profiles:
     """Profiles of every language named in ``language_column``.
 
-    Learns from about ``documents`` texts of each language, all where there
-    are fewer.  Rows without text or language are passed over; no rows give
-    no profiles, and every prediction is then ``und``.
+    Learns from about ``documents`` different texts of each language, all
+    where there are fewer; copies of a text count once.  Rows without text or
+    language are passed over; no rows give no profiles, and every prediction
+    is then ``und``.
     """
     rows = labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")
                            ).where("language IS NOT NULL AND text IS NOT NULL")
-    counts = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count("*").alias("n")).collect()}
+    texts = rows.select("language", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r["language"]: r["n"] for r in texts.groupBy("language").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return Profiles({}, size)
     million = 1_000_000
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, -(-documents * million // n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(million)) < share[F.col("language")])
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(million)) < share[F.col("language")]).distinct()
     grams = (sample.mapInPandas(_batch_counts, "language string, gram long, n long")
              .groupBy("language", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))

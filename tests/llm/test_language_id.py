@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import language_id
 from marquee.sources.tables import read_table
+from .conftest import words
 
 
 def test_ngram_counts_equal_a_plain_count():
@@ -42,6 +43,17 @@ def test_held_out_documents_are_recognised(spark, data_dir):
     assert scored.agg(F.avg((F.col("lang") == F.col("found")).cast("int"))).first()[0] > 0.97
 
 
+def test_copies_of_a_text_count_once(spark):
+    texts = {f"l{k}": " ".join(words(k, 30)) for k in range(20)}
+    copies = spark.createDataFrame([(t, k) for k, t in texts.items() for _ in range(50)], "text string, lang string")
+    profiles = language_id.learn(copies, documents=5)
+    assert profiles.languages == sorted(texts)
+    rare = [(" ".join(words(100 + k, 30)), "l0") for k in range(4)]
+    mixed = language_id.learn(copies.where("lang = 'l0'").union(spark.createDataFrame(rare, copies.schema)), documents=5)
+    once = language_id.learn(spark.createDataFrame([(texts["l0"], "l0"), *rare], copies.schema), documents=5)
+    assert all(mixed.predict(t) == once.predict(t) for t, _ in rare)
+
+
 def test_odd_texts_and_missing_labels(odd_documents, spark):
     profiles = language_id.learn(odd_documents)
     found = {r["doc_id"]: r["l"] for r in odd_documents.select(
