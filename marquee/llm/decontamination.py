@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 # An item counts as found when at most this share of its words is inserted, deleted or replaced.
 EDIT_SHARE = 0.2
-# Items of fewer words are common phrases and are not looked for.
+# Items of fewer words are common phrases and only count as found word for word.
 FEWEST_WORDS = 8
 # Words of a run that are hashed; of a longer run, its first ones.
 LONGEST_RUN = 8
@@ -31,7 +31,10 @@ WORDS_AT_ONCE = 4_000_000
 # Words of documents compared at once.
 BLOCK = 500_000
 
-_WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words; each character counts as one.
+_UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+             "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 
 def lowered(text: str) -> str:
@@ -104,7 +107,7 @@ class ItemFinder:
     """Finds a set of benchmark items in batches of texts."""
 
     def __init__(self, texts: list[str | None], edit_share: float = EDIT_SHARE):
-        self.items = {k: words for k, words in enumerate(map(words_of, texts)) if len(words) >= FEWEST_WORDS}
+        self.items = {k: words for k, words in enumerate(map(words_of, texts)) if words}
         self.edit_share = edit_share
         self.numbers: dict[str, int] = {}
         runs = defaultdict(list)
@@ -118,7 +121,7 @@ class ItemFinder:
         self.runs = [_Runs(length, found) for length, found in runs.items()]
 
     def allowed(self, words: int) -> int:
-        return math.floor(words * self.edit_share + 1e-9)
+        return math.floor(words * self.edit_share + 1e-9) if words >= FEWEST_WORDS else 0
 
     def find(self, texts: list[str | None]) -> list[list[tuple]]:
         """For each text its items: (item, edits, words, start, end), positions in characters."""

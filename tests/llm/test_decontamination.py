@@ -45,6 +45,21 @@ def test_texts_shorter_than_a_run_hold_no_item():
     assert [finder.find([" ".join(item[:n])]) for n in range(5)] == [[[]]] * 5
 
 
+def test_short_items_are_found_word_for_word():
+    finder = d.ItemFinder(["Who wrote Hamlet?", "Yes", "?!"])
+    texts = ["they asked who wrote hamlet, and why", "who really wrote hamlet", "yes"]
+    assert [[h[:3] for h in hits] for hits in finder.find(texts)] == [[(0, 0, 3)], [], [(1, 0, 1)]]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_sentences():
+    item = "水在标准大气压下的沸点是多少摄氏度"
+    finder = d.ItemFinder([item])
+    texts = [f"老师问{item}然后等待回答", f"老师问{item.replace('多少', '几')}然后等待回答", "老师问今天的天气怎么样"]
+    assert [[h[:2] for h in hits] for hits in finder.find(texts)] == [[(0, 0)], [(0, 2)], []]
+    (_, _, _, start, end), = finder.find(texts[:1])[0]
+    assert texts[0][start:end] == item
+
+
 def test_leaks_with_edits_are_found_and_clean_texts_left_alone():
     rng = random.Random(9)
     items = [words(100 + k, rng.randint(8, 60)) for k in range(60)]
@@ -83,7 +98,7 @@ def test_items_are_found_wherever_their_edits_fall(length, place):
 
 
 @pytest.mark.parametrize("part", [d.WORDS_AT_ONCE, 30])
-def test_odd_texts_and_items(spark, odd_documents, monkeypatch, part):
+def test_odd_texts_and_items(spark, odd_documents, odd_texts, monkeypatch, part):
     monkeypatch.setattr(d, "WORDS_AT_ONCE", part)
     base = words(1, 400)
     items = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (4, " ".join(base[20:50])),
@@ -91,6 +106,7 @@ def test_odd_texts_and_items(spark, odd_documents, monkeypatch, part):
                                   "item_id long, text string")
     rows = odd_documents.select("doc_id", F.explode(d.items_found(F.col("text"), items)).alias("h")).collect()
     assert {(r["doc_id"], r["h"]["item"]) for r in rows} == {
-        (k, i) for k in (4, 5, 6, 7) for i in (4, 5)} | {(11, None)}
+        (k, i) for k in (4, 5, 6, 7) for i in (4, 5)} | {(11, None)} | {
+        (k, 3) for k, text in enumerate(odd_texts) if "one" in (text or "").lower().split()}
     none = odd_documents.select(F.size(d.items_found(F.col("text"), items.limit(0))).alias("n"))
     assert {r["n"] for r in none.collect()} == {0}
