@@ -20,6 +20,8 @@ from marquee.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told: those without any letter go."""
     profiles = language_id.learn(docs.where(~held_out(F.col("doc_id"))))
+    if not profiles.languages:  # no document is labelled, so a letter is all there is to go by
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), profiles)["language"] != language_id.UNKNOWN)
 
 
