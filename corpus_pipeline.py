@@ -25,16 +25,29 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(language_id.language(F.col("text"), profiles)["language"] != language_id.UNKNOWN)
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row`` that orders them by id, null ids last, and differs where their texts do."""
+    text = exact_dedup.sha256(F.coalesce("text", F.lit("")))
+    return docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text.alias("digest")))
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """One document for each of ``rows``."""
+    return docs.join(rows.select("row"), "row", "left_semi").dropDuplicates(["row"]).drop("row")
+
+
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the largest id of each group of equal texts."""
-    found = exact_dedup.deduplicate(docs, run_dir(spark, "exact_duplicates"))
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The document with the largest id of each group of equal texts; one without id where none has any."""
+    docs = _told_apart(docs).withColumn("row", F.struct("row.doc_id", "row.digest"))  # the largest is never null
+    found = exact_dedup.deduplicate(docs, run_dir(spark, "exact_duplicates"), id_column="row")
+    return _only(docs, found.where("kept"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, run_dir(spark, "near_duplicates"), shingle=4, distance=4)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates; one without id where none has any."""
+    docs = _told_apart(docs)
+    found = simhash.near_duplicates(docs, run_dir(spark, "near_duplicates"), id_column="row", shingle=4, distance=4)
+    return _only(docs, found.where("row = component_id"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from .conftest import words
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
@@ -10,3 +11,14 @@ def test_without_labels_only_texts_without_letters_go(spark):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
+def test_documents_without_id_are_kept_once(spark):
+    a, b, c = (" ".join(words(k, 200)) for k in range(3))
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (None, c), (5, c), (4, c)], "doc_id long, text string")
+    equal = corpus_pipeline.one_of_equal_texts(spark, docs, "")
+    assert equal.columns == docs.columns
+    assert sorted(equal.collect(), key=str) == sorted([(None, a), (None, b), (5, c)], key=str)
+    near = corpus_pipeline.one_of_near_duplicates(spark, docs, "")
+    assert near.columns == docs.columns
+    assert sorted(near.collect(), key=str) == sorted([(None, a), (None, b), (4, c)], key=str)
