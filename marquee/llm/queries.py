@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (decontamination, exact_dedup, language_id, length_histogram, packing, secret_scan,
-                         simhash, token_files)
+from marquee.llm import (alignment, decontamination, exact_dedup, fill_in_middle, language_id, length_histogram, packing,
+                         pieces, secret_scan, simhash, token_files)
 from marquee.llm.shared import written
 from marquee.session import run_dir
 from marquee.sources.tables import read_table
@@ -90,3 +90,35 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     base = secret_scan.listed(F.filter("spans", lambda s: s["kind"].isin(strong)))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def _digest(column: str) -> Column:
+    return F.sha2(F.col(column), 256)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how common their links are."""
+    blocks = alignment.aligned_blocks(read_table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"),
+                                      tokenizer("piece_bpe_32k.model"))
+    # Only the groups' digests are wanted, so the groups themselves are not stored.
+    digests = F.transform("documents", lambda d: d.withField(
+        "groups_sha256", F.when(d["n_groups"] > 0, F.sha2(d["groups"], 256)).otherwise("")).dropFields("groups"))
+    found = alignment.link_counts(blocks.withColumn("documents", digests), run_dir(spark, "aligned_tokens"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    made = made.withColumn("restored", fill_in_middle.original_text(F.col("output"), F.col("form")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _digest("output").alias("output_sha256"),
+                       _digest("restored").alias("restored_sha256"))
+
+
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as ids of merged pieces, and the text that they decode to, as digests."""
+    model = tokenizer("piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents").select("doc_id", pieces.piece_ids(F.col("text"), model).alias("ids"))
+    docs = docs.withColumn("decoded", pieces.text_of_ids(F.col("ids"), model))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       _digest("ids").alias("ids_sha256"), _digest("decoded").alias("decoded_sha256"))

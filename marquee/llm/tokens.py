@@ -129,6 +129,15 @@ class TextEncoder:
         except _OddSpacing:
             return self.plain(text)
 
+    def encode_after_space(self, text: str) -> bytes:
+        """Ids of a space and a text after it, in the same form."""
+        if self._joined:
+            try:
+                return b"".join(map(self._later.__getitem__, text.split(" ")))
+            except _OddSpacing:
+                pass
+        return self.plain(f" {text}")
+
 
 @functools.lru_cache(maxsize=4)
 def encoder(path: str) -> TextEncoder:
