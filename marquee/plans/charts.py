@@ -120,16 +120,20 @@ def _stored_snapshots(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return chart_files.read_snapshots(spark, out)
 
 
+def history_steps(spark: SparkSession, root: str, state: str | None = None) -> list[history_log.Step]:
+    """The stored history of all chart rows, brought up to date."""
+    return history_log.advance_history(spark, state or state_dir(spark, "chart_history"),
+                                       _stored_snapshots(spark, charts(spark, root)))
+
+
 def chart_history_backfill(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Rebuild the whole history, storing it after each run date.
+    """Rebuild the whole history, storing what each run date changes.
 
     The stored dates lie below ``state`` (default: the job's lasting folder).
     A stopped backfill resumes at the next date, and dates whose snapshots
     have not changed since an earlier run are not applied again.
     """
-    steps = history_log.advance_history(spark, state or state_dir(spark, "chart_history"),
-                                        _stored_snapshots(spark, charts(spark, root)))
-    return history_log.read_history(spark, steps)
+    return history_log.read_history(spark, history_steps(spark, root, state))
 
 
 def chart_history_rebuild_from(spark: SparkSession, root: str, day: dt.date = AS_OF_DEFAULT,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -67,3 +68,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def state_dir(spark: SparkSession, job: str) -> str:
     """The lasting folder of ``job`` below the shared folder, the same for every run."""
     return f"{shared_dir(spark)}/{APP_NAME}/{job}/state"
+
+
+def source_state_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of ``job`` for the landed tables below ``root``."""
+    return f"{state_dir(spark, job)}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"

@@ -6,7 +6,7 @@ a query or URL fetched very many times still costs one small group per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,35 @@ def latest_fetches(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("url").agg(F.max("r").alias("r")).select("url", "r.fetched_at", "r.found")
 
 
-def latest_parsed(pages: DataFrame, kind: str, read: Callable[[str], Column]) -> DataFrame:
+class PageStore:
+    """What landed pages hold, each page read once and remembered between runs.
+
+    ``fresh`` are the pages that landed since the runs whose stores lie in the
+    folders ``earlier``; what is found in them goes below ``folder``.  Takes the
+    place of a table of pages wherever only their latest fetches count.
+    """
+
+    def __init__(self, fresh: DataFrame, folder: str, earlier: Sequence[str] = ()):
+        self.fresh, self.folder, self.earlier = fresh, folder, tuple(earlier)
+        self._latest: dict[str, DataFrame] = {}
+
+    def latest(self, kind: str, read: Callable[[str], Column]) -> DataFrame:
+        """The latest fetch per URL of one kind, as ``latest_parsed`` gives it."""
+        name = f"{kind}_{read.__name__}"
+        if name not in self._latest:
+            found = parsed_fetches(self.fresh, kind, read)
+            found.write.parquet(f"{self.folder}/{name}")
+            stored = [f"{folder}/{name}" for folder in (*self.earlier, self.folder)]
+            self._latest[name] = latest_fetches(found.sparkSession.read.schema(found.schema).parquet(*stored))
+        return self._latest[name]
+
+
+def latest_parsed(pages: DataFrame | PageStore, kind: str, read: Callable[[str], Column]) -> DataFrame:
     """What ``read`` finds in the latest fetch per URL of one page kind: url, fetched_at, found.
 
     Every fetch is read where it lies, and only what was found travels to the
     others of its URL; the pages themselves are never shuffled.
     """
+    if isinstance(pages, PageStore):
+        return pages.latest(kind, read)
     return latest_fetches(parsed_fetches(pages, kind, read))

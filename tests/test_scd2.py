@@ -174,15 +174,48 @@ def few_weeks(spark, data_dir):
 
 def test_stopped_backfill_resumes_at_the_next_date(spark, data_dir, tmp_path):
     rows, root = few_weeks(spark, data_dir), str(tmp_path / "log")
-    stopped = history_log.advance_history(spark, root, rows.where("run_date < '2023-02-10'"))
+    stopped = history_log.advance_history(spark, root, rows.where("run_date < '2023-02-10'"), dates_at_once=1)
     # Made-up crash: the run stopped before the last date was complete.
-    (Path(stopped[-1].folder) / "_SUCCESS").unlink()
+    (Path(stopped[-1].folder).parents[1] / "_SUCCESS").unlink()
     steps = history_log.advance_history(spark, root, rows)
-    assert steps[:len(stopped) - 1] == stopped[:-1]
-    assert steps[len(stopped) - 1].folder != stopped[-1].folder
+    assert [s.checksum for s in steps[:len(stopped)]] == [s.checksum for s in stopped]
+    assert [s.folder.split("write=")[1] for s in steps[:len(stopped) - 1]] == [
+        s.folder.split("write=")[1] for s in stopped[:-1]]
+    assert "write=" in steps[-1].folder and steps[len(stopped) - 1].folder != stopped[-1].folder
     assert history_rows(history_log.read_history(spark, steps)) == history_rows(
         scd2.history_from_snapshots(rows))
-    assert history_log.advance_history(spark, root, rows) == steps
+    again = history_log.advance_history(spark, root, rows)
+    assert history_rows(history_log.read_history(spark, again)) == history_rows(
+        scd2.history_from_snapshots(rows))
+    assert len(list(Path(root).glob("write=*"))) == len(stopped) + 1
+
+
+@pytest.mark.parametrize("dates_at_once", [1, 2, 5, 99])
+def test_any_number_of_dates_at_once_gives_the_same_history(spark, data_dir, tmp_path, monkeypatch, dates_at_once):
+    monkeypatch.setattr(history_log, "OPEN_SET_AFTER", 3)
+    rows = few_weeks(spark, data_dir)
+    steps = history_log.advance_history(spark, str(tmp_path), rows, dates_at_once=dates_at_once)
+    assert any(s.has_open_set for s in steps)
+    for k in (4, len(steps)):  # after any date, the history is what a run up to that date gives
+        assert history_rows(history_log.read_history(spark, steps[:k])) == history_rows(
+            scd2.history_from_snapshots(rows.where(F.col("run_date") <= F.lit(steps[k - 1].day))))
+
+
+def test_a_new_date_reads_and_writes_only_what_it_needs(spark, tmp_path):
+    # Made-up charts: fifty products, of which one changes its title in the last week.
+    root = str(tmp_path / "log")
+    weeks = [D(2024, 1, 1) + dt.timedelta(weeks=k) for k in range(4)]
+    rows = snaps(spark, [(1, w, p, "new" if (p, w) == (7, weeks[3]) else "old", p) for w in weeks for p in range(1, 51)])
+    before = history_log.advance_history(spark, root, rows.where(F.col("run_date") < F.lit(weeks[3])))
+    files = {f: f.stat().st_mtime_ns for f in Path(root).rglob("*.parquet")}
+    steps = history_log.advance_history(spark, root, rows)
+    assert files == {f: f.stat().st_mtime_ns for f in files}
+    written = spark.read.parquet(steps[-1].folder).groupBy("change").count().collect()
+    assert {r["change"]: r["count"] for r in written} == {"begun": 1, "closed": 1, "applied": 1}
+    # With a stored open set, the changes before it are not read again.
+    monthly = [*before[:2], history_log.Step(before[2].day, before[2].checksum, before[2].folder, True)]
+    read = {f.split("as_of=")[1][:10] for f in history_log.open_versions(spark, monthly).inputFiles()}
+    assert read <= {before[2].day.isoformat()}
 
 
 def test_late_capture_leads_to_new_steps_from_its_date(spark, data_dir, tmp_path):
@@ -192,7 +225,7 @@ def test_late_capture_leads_to_new_steps_from_its_date(spark, data_dir, tmp_path
     before = history_log.advance_history(spark, root, missing)
     after = history_log.advance_history(spark, root, rows)
     for old, new in zip(before, after, strict=True):
-        assert (old == new) == (old.day < late)
+        assert (old.checksum == new.checksum) == (old.day < late)
     for steps, want in ((before, missing), (after, rows)):
         assert history_rows(history_log.read_history(spark, steps)) == history_rows(
             scd2.history_from_snapshots(want))
