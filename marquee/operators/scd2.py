@@ -8,11 +8,11 @@ Three ways to the same history, all giving the same rows and keys:
   unchanged appearance.  That needs one shuffle by key (every key holds at most
   one row per snapshot date) plus the key numbering, instead of one job per
   week.
-* ``history_log.advance_history`` stores the history after each run date, so a
+* ``history_log.advance_history`` stores what each run date changes, so a
   backfill resumes after its last date and a late capture rebuilds from its own.
 * ``merge`` applies one run date to a stored history, the way a weekly job
   does (keep, insert, retire, expire and replace); ``merge_stored`` reads and
-  writes dated partitions and ``fold_history`` repeats it date by date.
+  writes dated partitions.
 
 All follow the same rules: validity dates are inclusive, an open version ends
 on 9999-12-31, a chart that misses a week keeps its rows open, a key that
@@ -267,28 +267,6 @@ def merge_stored(spark: SparkSession, history_root: str, snapshot: DataFrame,
     return read_partition(spark, history_root, run_date)
 
 
-def fold_history(spark: SparkSession, snapshots: DataFrame, history_root: str,
-                 allow_empty: bool = False) -> DataFrame:
-    """Fold every snapshot date in order, persisting the history after each date.
-
-    Dates already stored are skipped, so a stopped fold resumes where it left
-    off.  Only the list of distinct run dates (one per week) reaches the driver.
-    """
-    days = [r[0] for r in snapshots.select("run_date").distinct().orderBy("run_date").collect()]
-    done = set(stored_dates(spark, history_root))
-    result = None
-    for day in days:
-        if day in done:
-            continue
-        snap = snapshots.where(F.col("run_date") == F.lit(day)).select(
-            *SCOPE, *KEY, "title", "ordering")
-        result = merge_stored(spark, history_root, snap, day, allow_empty)
-    if result is None:
-        stored = stored_dates(spark, history_root)
-        return read_partition(spark, history_root, stored[-1]) if stored else empty_history(spark)
-    return result
-
-
 # ---------------------------------------------------------------- audit
 
 def invariant_violations(history: DataFrame, snapshots: DataFrame,

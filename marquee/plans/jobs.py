@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import audit, extract, resolve, scd2
+from marquee.operators import audit, extract, history_log, resolve, scd2
 from marquee.operators.catalog_ops import credits_of
 from marquee.operators.keys import surrogate_keys
 from marquee.operators.landing import landed_snapshots
 from marquee.plans import catalog as catalog_plans
+from marquee.plans import charts
 from marquee.plans.resolution import CAST_CATEGORIES
 from marquee.plans.workspace import Workspace
-from marquee.session import run_dir
+from marquee.session import run_dir, source_state_dir, state_dir
 from marquee.sources import warehouse
 
 def title_buckets() -> list:
@@ -52,45 +53,29 @@ def _is_catalog_id(c: str = "title_id"):
 
 # ------------------------------------------------------------------ chart job
 
-def refresh_chart(spark: SparkSession, history_root: str, snapshots_root: str,
-                  rejects_root: str, links: DataFrame, details: DataFrame) -> DataFrame:
-    """Merge each landed date's snapshot into the stored history, in date order.
+def run_chart_refresh(ws: Workspace) -> DataFrame:
+    """History of the chart rows, extended with the weeks of the landed listing pages.
 
-    Each date's snapshot becomes its own partition, links without a
-    product id go to the rejects output, and the merge starts from the latest
-    history stored before the date (so a rerun of a date is idempotent).
+    Each landed date's snapshot, its links without a product id and what it
+    changes in the history are stored under that date.  Dates that have not
+    changed since an earlier run are not applied again.
     """
+    spark, out = ws.spark, source_state_dir(ws.spark, "chart_refresh", ws.root)
+    pages = ws.landed("web_pages")
+    links = extract.listing_links(pages)
+
     def by_date(rows: DataFrame, path: str) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(path))
 
-    listed = F.col("product_id").isNotNull()
-    by_date(links.where(~listed), rejects_root)
-    # All dates are written at once, so that each product page is read once.
-    by_date(landed_snapshots(links, details), snapshots_root)
-    days = [r[0] for r in links.where(listed).select("run_date").distinct().orderBy("run_date").collect()]
-    result = None
-    for day in days:
-        stored = spark.read.parquet(snapshots_root).where(F.col("run_date") == F.lit(day))
-        result = scd2.merge_stored(spark, history_root, stored.select(
-            "store_id", "product_id", "title", "ordering"), day)
-    return result
-
-
-def run_chart_refresh(ws: Workspace) -> DataFrame:
-    """History of the chart rows, extended with the weeks of the landed listing pages."""
-    spark = ws.spark
-    out = run_dir(spark, "chart_refresh")
-    history_root = out + "/history"
-    last = ws.snapshots.agg(F.max("run_date")).first()[0]
-    if last is not None:
-        scd2.write_partition(ws.history, history_root, last)
-    pages = ws.landed("web_pages")
-    merged = refresh_chart(spark, history_root, out + "/snapshots", out + "/rejects",
-                           extract.listing_links(pages), extract.product_details(pages))
-    if merged is None:
-        return scd2.read_partition(spark, history_root, last)
-    return merged
+    by_date(links.where("product_id is null"), f"{out}/rejects")
+    snapshots = f"{run_dir(spark, 'chart_refresh')}/snapshots"
+    by_date(landed_snapshots(links, extract.product_details(pages)), snapshots)
+    steps = history_log.advance_history(
+        spark, state_dir(spark, "chart_history"), spark.read.schema(
+            "store_id bigint, product_id bigint, ordering int, title string, year int, run_date date").parquet(snapshots),
+        after=charts.history_steps(spark, ws.root))
+    return history_log.read_history(spark, steps)
 
 
 def chart_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -113,8 +98,8 @@ def refresh_synopses(spark: SparkSession, table_path: str, candidates: DataFrame
 
 
 def run_synopsis_refresh(ws: Workspace) -> DataFrame:
-    """Append the run's new synopses to a fresh insert-only table and return it."""
-    return refresh_synopses(ws.spark, run_dir(ws.spark, "synopses"), ws.synopsis_candidates)
+    """Append the run's new synopses to the stored insert-only table and return it."""
+    return refresh_synopses(ws.spark, source_state_dir(ws.spark, "synopses", ws.root), ws.synopsis_candidates)
 
 
 def synopsis_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +143,7 @@ def ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ratings_refresh(ws: Workspace) -> DataFrame:
     """Write the ratings as the newest run date's partition; unresolved titles to rejects."""
-    out = run_dir(ws.spark, "ratings")
+    out = source_state_dir(ws.spark, "ratings", ws.root)
     day = ws.newest_run_date
     scd2.write_partition(build_ratings(ws), out + "/ratings", day, "snapshot_date")
     rejects = ws.resolved_ids.where(F.col("status") != "resolved")
@@ -198,7 +183,7 @@ def critic_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def run_critic_reviews_refresh(ws: Workspace) -> DataFrame:
     """Write the chosen reviews as the newest run date's partition and return it."""
-    out = run_dir(ws.spark, "critic_reviews")
+    out = source_state_dir(ws.spark, "critic_reviews", ws.root)
     day = ws.newest_run_date
     scd2.write_partition(build_critic_reviews(ws), out, day, "snapshot_date")
     return scd2.read_partition(ws.spark, out, day, "snapshot_date")
@@ -219,7 +204,7 @@ def chart_fact(current: DataFrame, rating_rows: DataFrame) -> DataFrame:
 def run_chart_fact_build(ws: Workspace) -> DataFrame:
     """Write the fact table (replacing it) and return it."""
     fact = chart_fact(ws.current, build_ratings(ws))
-    path = run_dir(ws.spark, "chart_fact")
+    path = source_state_dir(ws.spark, "chart_fact", ws.root)
     fact.write.mode("overwrite").parquet(path)
     return ws.spark.read.parquet(path)
 

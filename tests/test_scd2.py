@@ -29,6 +29,15 @@ def history_rows(df):
                   for r in df.collect())
 
 
+def fold(spark, rows, root):
+    """Merge every date of ``rows`` that is not stored yet, one after the other."""
+    stored = scd2.stored_dates(spark, root)
+    for day in sorted({r.run_date for r in rows.collect()} - set(stored)):
+        snapshot = rows.where(F.col("run_date") == F.lit(day)).select("store_id", "product_id", "title", "ordering")
+        merged = scd2.merge_stored(spark, root, snapshot, day)
+    return merged
+
+
 # Made-up charts: three weeks of one store; the third follows a missed week.
 # Product 904 stands for a title known only by a fallback id.
 WORKED_CHART = [
@@ -57,7 +66,7 @@ def test_worked_example_one_pass(spark):
 
 
 def test_worked_example_fold(spark, tmp_path):
-    got = scd2.fold_history(spark, snaps(spark, WORKED_CHART), str(tmp_path / "h"))
+    got = fold(spark, snaps(spark, WORKED_CHART), str(tmp_path / "h"))
     assert history_rows(got) == WORKED_HISTORY
 
 
@@ -65,16 +74,16 @@ def test_fold_resumes_after_stop(spark, tmp_path):
     root = str(tmp_path / "h")
     rows = snaps(spark, WORKED_CHART)
     first_two = rows.where(F.col("run_date") < F.lit(D(2024, 1, 22)))
-    scd2.fold_history(spark, first_two, root)
+    fold(spark, first_two, root)
     assert scd2.stored_dates(spark, root) == [D(2024, 1, 1), D(2024, 1, 8)]
-    got = scd2.fold_history(spark, rows, root)
+    got = fold(spark, rows, root)
     assert history_rows(got) == WORKED_HISTORY
 
 
 def test_rerun_of_a_date_is_identical(spark, tmp_path):
     root = str(tmp_path / "h")
     rows = snaps(spark, WORKED_CHART)
-    scd2.fold_history(spark, rows, root)
+    fold(spark, rows, root)
     last = rows.where(F.col("run_date") == F.lit(D(2024, 1, 22))).select(
         "store_id", "product_id", "title", "ordering")
     again = scd2.merge_stored(spark, root, last, D(2024, 1, 22))
@@ -84,7 +93,7 @@ def test_rerun_of_a_date_is_identical(spark, tmp_path):
 def test_older_date_and_empty_snapshot_are_refused(spark, tmp_path):
     root = str(tmp_path / "h")
     rows = snaps(spark, WORKED_CHART)
-    scd2.fold_history(spark, rows, root)
+    fold(spark, rows, root)
     older = rows.where(F.col("run_date") == F.lit(D(2024, 1, 8))).select(
         "store_id", "product_id", "title", "ordering")
     with pytest.raises(ValueError):
@@ -119,8 +128,8 @@ def test_one_pass_equals_fold_on_chart_data(spark, data_dir, tmp_path):
     rows = chart_snapshots(read_table(spark, str(data_dir / "sf0.001"), "rental_charts"))
     one_pass = scd2.history_from_snapshots(rows)
     small = rows.where(F.col("run_date") >= F.lit(D(2024, 9, 1)))
-    fold = scd2.fold_history(spark, small, str(tmp_path / "h"))
-    assert history_rows(fold) == history_rows(scd2.history_from_snapshots(small))
+    folded = fold(spark, small, str(tmp_path / "h"))
+    assert history_rows(folded) == history_rows(scd2.history_from_snapshots(small))
     audit = {r.rule: r.violations for r in scd2.invariant_violations(one_pass, rows).collect()}
     assert audit and all(v == 0 for v in audit.values())
 
