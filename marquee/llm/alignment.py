@@ -32,7 +32,7 @@ from marquee.llm.token_files import from_bytes, to_bytes
 from marquee.llm.tokens import encoder
 
 # Characters of text aligned together, which bounds a task's memory.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 # A tokens that one place in the state vector goes through.
 RUN = 512
 

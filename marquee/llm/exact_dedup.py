@@ -51,20 +51,21 @@ def deduplicate(docs: DataFrame, folder: str, id_column: str = "doc_id",
 
     Texts are equal when their bytes are; null counts as empty.  Of equal
     texts the row with the largest id stays.  Where rows repeat an id with the
-    same text, all of them are marked kept.  An empty table gives an empty
+    same text, all of them are marked kept; an id with different texts belongs
+    to the group of each.  An empty table gives an empty
     result.  State and intermediate tables go below ``folder``.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), digest(text).alias("digest"))
     marked = written(docs.select(digest(text).alias("digest"), F.col(id_column).alias("id"),
                                  F.input_file_name().alias("place")), f"{folder}/arrivals")
     state = remember(spark, f"{folder}/arrivals", f"{folder}/state")
     found = written(state.select("digest", "keep", "copies"), f"{folder}/kept")
     groups = written(marked.select("digest", "id").join(found, "digest"), f"{folder}/groups")
     hits = groups.where("copies > 1").select("id", "digest", "keep").distinct()
-    texts = written(rows.join(hits, "id").select("id", "keep", "digest", "text"), f"{folder}/hits")
-    stays = texts.where("id <=> keep").select("digest", F.col("text").alias("kept_text"))
+    texts = written(_of_rows(rows, hits).select("id", "keep", "digest", "text"), f"{folder}/hits")
+    stays = texts.where("id <=> keep").select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
     other = texts.join(stays, "digest").where("text != kept_text").select("digest", "id", "text")
     if not other.isEmpty():
         groups = _regrouped(groups, rows, other.select("digest").distinct())
@@ -73,10 +74,17 @@ def deduplicate(docs: DataFrame, folder: str, id_column: str = "doc_id",
                          F.col("id").eqNullSafe(F.col("keep")).alias("kept"))
 
 
+def _of_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` that ``wanted`` names by id and digest, with its other columns; an id may repeat or be null."""
+    named = wanted.withColumnsRenamed({"id": "wanted_id", "digest": "wanted_digest"})
+    return rows.join(named, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("digest") == F.col("wanted_digest"))
+                     ).drop("wanted_id", "wanted_digest")
+
+
 def _regrouped(groups: DataFrame, rows: DataFrame, clashing: DataFrame) -> DataFrame:
     """``groups`` with the rows of clashing digests grouped by their whole texts instead."""
     ids = groups.join(clashing, "digest", "left_semi").select("id", "digest").distinct()
-    texts = rows.join(ids, "id")
+    texts = _of_rows(rows, ids)
     exact = texts.groupBy("digest", "text").agg(F.max("id").alias("keep"), F.count("*").alias("copies"))
     again = texts.join(exact, ["digest", "text"]).select("digest", "id", "keep", "copies")
     return groups.join(clashing, "digest", "left_anti").unionByName(again)

@@ -29,6 +29,16 @@ def test_equal_texts_keep_the_largest_id(odd_documents, odd_texts, folder, diges
     assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in rows} == expected(odd_texts)
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, weak])
+def test_ids_may_repeat_with_other_texts_or_be_missing(spark, folder, digest):
+    # "A" and "B" are as long as each other, and so clash under the weak digest.
+    rows = [(5, "A"), (5, "B"), (6, "A"), (7, "B"), (None, "A"), (None, "CC"), (None, "DD"), (8, None), (8, None)]
+    found = exact_dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string"), folder, digest=digest)
+    assert sorted((tuple(r)[0:1] + tuple(r)[2:] for r in found.collect()), key=str) == sorted([
+        (5, 6, 3, False), (5, 7, 2, False), (6, 6, 3, True), (7, 7, 2, True), (None, 6, 3, False),
+        (None, None, 1, True), (None, None, 1, True), (8, 8, 2, True), (8, 8, 2, True)], key=str)
+
+
 def test_state_continues_with_what_arrived_since(spark, folder):
     arrivals, state = f"{folder}/arrivals", f"{folder}/state"
 
