@@ -7,6 +7,8 @@ where each document's tokens go.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +27,32 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(language_id.language(F.col("text"), profiles)["language"] != language_id.UNKNOWN)
 
 
-def _told_apart(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row`` that orders them by id, null ids last, and differs where their texts do."""
+def _told_apart(docs: DataFrame) -> tuple[str, DataFrame]:
+    """``docs`` with a new column, named first, that orders them by id, null ids last, and differs where their texts do."""
+    taken = {column.lower() for column in docs.columns}
+    name = next(n for n in map("row{}".format, itertools.count()) if n not in taken)
     text = exact_dedup.sha256(F.coalesce("text", F.lit("")))
-    return docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text.alias("digest")))
+    return name, docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text.alias("digest")))
 
 
-def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+def _only(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """One document for each of ``rows``."""
-    return docs.join(rows.select("row"), "row", "left_semi").dropDuplicates(["row"]).drop("row")
+    return docs.join(rows.select(name), name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the largest id of each group of equal texts; one without id where none has any."""
-    docs = _told_apart(docs).withColumn("row", F.struct("row.doc_id", "row.digest"))  # the largest is never null
-    found = exact_dedup.deduplicate(docs, run_dir(spark, "exact_duplicates"), id_column="row")
-    return _only(docs, found.where("kept"))
+    row, docs = _told_apart(docs)
+    docs = docs.withColumn(row, F.struct(f"{row}.doc_id", f"{row}.digest"))  # so the largest is never null
+    found = exact_dedup.deduplicate(docs, run_dir(spark, "exact_duplicates"), id_column=row)
+    return _only(docs, found.where("kept"), row)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; one without id where none has any."""
-    docs = _told_apart(docs)
-    found = simhash.near_duplicates(docs, run_dir(spark, "near_duplicates"), id_column="row", shingle=4, distance=4)
-    return _only(docs, found.where("row = component_id"))
+    row, docs = _told_apart(docs)
+    found = simhash.near_duplicates(docs, run_dir(spark, "near_duplicates"), id_column=row, shingle=4, distance=4)
+    return _only(docs, found.where(F.col(row) == F.col("component_id")), row)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
