@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,27 @@ def stale_stores(newest, snapshots: DataFrame, current: DataFrame) -> DataFrame:
                     F.floor(F.datediff(F.lit(newest), "last_date") / 7).cast("int")
                     .alias("weeks_behind"),
                     F.coalesce("current_titles", F.lit(0)).cast("bigint").alias("current_titles")))
+
+
+# Size of a distinct-count sketch as a power of two; 2**14 gives a relative standard error of about 0.8 %.
+SKETCH_SIZE = 14
+
+
+def product_sketches(charts: DataFrame) -> DataFrame:
+    """A mergeable sketch of the products that each store charted on each run date, all captures included."""
+    rows = charts.where("product_id is not null")
+    return rows.groupBy("store_id", "run_date").agg(F.hll_sketch_agg("product_id", SKETCH_SIZE).alias("sketch"))
+
+
+def reach_over_weeks(sketches: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """Distinct products over all stores in the given numbers of weeks up to each run date, estimated.
+
+    Stores are merged first, so what is merged for the spans grows with the dates only.
+    """
+    days = sketches.groupBy("run_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    spans = F.array(*map(F.lit, weeks))
+    # A date counts for every run date from itself to the end of its span.
+    reached = days.select("sketch", "run_date", F.explode(spans).alias("weeks")).select(
+        "sketch", "weeks", F.explode(F.sequence("run_date", F.date_add("run_date", F.col("weeks") * 7 - 1))).alias("run_date"))
+    return (reached.join(days.select("run_date"), "run_date").groupBy("run_date", "weeks")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("titles")))

@@ -269,3 +269,16 @@ def approx_top_titles(spark: SparkSession, root: str, k: int = TOP_TITLES) -> Da
     counts = snapshots_of(spark, root).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"))
     return counts.orderBy(F.col("lines").desc(), F.col("product_id").asc()).limit(k)
+
+
+SPANS = (4, 13, 52)
+
+
+def reach_over_weeks(spark: SparkSession, root: str, weeks: tuple[int, ...] = SPANS) -> DataFrame:
+    """Estimate of the distinct products that charted anywhere in the weeks up to each run date.
+
+    Stores one sketch per store and run date; every span is answered from the sketches.
+    """
+    path = f"{run_dir(spark, 'chart_sketches')}/sketches"
+    chart_stats.product_sketches(charts(spark, root)).write.parquet(path)
+    return chart_stats.reach_over_weeks(spark.read.parquet(path), weeks)

@@ -15,6 +15,11 @@ def pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_pages")
 
 
+def all_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages and those of the following weeks."""
+    return pages(spark, root).unionByName(read_table(spark, root, "later_pages"))
+
+
 def api(spark: SparkSession, root: str) -> DataFrame:
     """The landed API responses."""
     return read_table(spark, root, "api_responses")
@@ -58,8 +63,7 @@ def extract_review_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def review_score_changes(spark: SparkSession, root: str) -> DataFrame:
     """How critic and audience scores moved on movie pages that were fetched again later."""
-    again = read_table(spark, root, "later_pages")
-    return extract.score_changes(pages(spark, root).unionByName(again))
+    return extract.score_changes(all_pages(spark, root))
 
 
 def extract_movie_info(spark: SparkSession, root: str) -> DataFrame:

@@ -328,6 +328,22 @@ by_name AS (SELECT name, count(*) AS candidates,
 SELECT w.title, coalesce(b.candidates, 0) AS candidates, b.imdb_id
 FROM wanted w LEFT JOIN by_name b ON b.name = lower(w.title)"""
 
+# Compares every chart title with every name; grams are distinct runs of three characters.
+CATALOG_TITLE_CANDIDATES = f"""
+WITH {SNAPSHOT_ROWS},
+wanted AS (SELECT title, lower(title) AS text FROM (SELECT DISTINCT title FROM snap WHERE title <> '')),
+movies AS (SELECT tconst, primaryTitle, originalTitle FROM title_basics WHERE titleType = 'movie'),
+named AS (SELECT DISTINCT tconst, lower({_trim(_unmark('name'))}) AS name FROM (
+  SELECT tconst, primaryTitle AS name FROM movies UNION ALL SELECT tconst, originalTitle FROM movies
+  UNION ALL SELECT titleId, title FROM title_akas WHERE titleId IN (SELECT tconst FROM movies))),
+names AS (SELECT name, count(*) AS movies, arg_min(tconst, (length(num), num, tconst)) AS imdb_id
+  FROM (SELECT *, ltrim(regexp_replace(tconst, '[^0-9]', '', 'g'), '0') AS num FROM named WHERE name <> '') GROUP BY name),
+title_grams AS (SELECT *, list_distinct([substr(text, k, 3) FOR k IN range(1, greatest(length(text) - 2, 1) + 1)]) AS a FROM wanted),
+name_grams AS (SELECT *, list_distinct([substr(name, k, 3) FOR k IN range(1, greatest(length(name) - 2, 1) + 1)]) AS b FROM names),
+shared AS (SELECT *, len(list_intersect(a, b)) AS n FROM title_grams JOIN name_grams ON len(b) BETWEEN 0.5 * len(a) AND 2 * len(a))
+SELECT title, name, CAST(n AS DOUBLE) / (len(a) + len(b) - n) AS similarity, movies, imdb_id
+FROM shared WHERE CAST(n AS DOUBLE) / (len(a) + len(b) - n) >= 0.6"""
+
 AUDIT_KEYS = f"""
 WITH titles AS ({CONFORM_TITLES}), people AS ({CONFORM_PEOPLE}),
 principals AS ({CONFORM_PRINCIPALS}), ratings AS ({CONFORM_TITLE_RATINGS}),
@@ -580,6 +596,7 @@ BY_QUERY: dict[str, str] = {
     "known_for_lookup": KNOWN_FOR_LOOKUP,
     "namesake_groups": NAMESAKE_GROUPS,
     "lookup_id_by_title": LOOKUP_ID_BY_TITLE,
+    "catalog_title_candidates": CATALOG_TITLE_CANDIDATES,
     "audit_keys": AUDIT_KEYS,
     "latest_responses": LATEST_RESPONSES,
     "parse_id_search_hits": PARSE_ID_SEARCH_HITS,

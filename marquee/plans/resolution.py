@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog_ops, extract, resolve, reviews
+from marquee.operators import catalog_ops, extract, name_search, resolve, reviews
+from marquee.operators.landing import landed_snapshots
 from marquee.plans import catalog as catalog_plans
 from marquee.plans.charts import snapshots_of
-from marquee.plans.pages import api, pages
+from marquee.plans.pages import all_pages, api, pages
 from marquee.session import run_dir
 
 NEW_SYNOPSES_SINCE = dt.datetime(2025, 1, 3, 0, 0)
@@ -185,3 +186,24 @@ def director_guide(spark: SparkSession, root: str) -> DataFrame:
     return directors.join(found, "query").join(films, "url").select(
         "name_id", "primary_name", "url", "title", "year", "tomato_meter", "box_office",
         F.coalesce("listed", F.lit(False)).alias("highest_rated"))
+
+
+def catalog_title_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog movies whose name, original name or alternative name is similar to a chart title."""
+    names = name_search.movie_names(catalog_plans.read_dump(spark, root, "title_basics"),
+                                    catalog_plans.read_dump(spark, root, "title_akas"))
+    path = f"{run_dir(spark, 'movie_names')}/names"  # read several times by the search
+    names.write.parquet(path)
+    return name_search.title_candidates(titles_of(spark, root), spark.read.parquet(path))
+
+
+def scores_when_charted(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed chart line with the review scores last fetched before its chart date."""
+    landed = all_pages(spark, root)
+    path = f"{run_dir(spark, 'scores_when_charted')}/lines"
+    landed_snapshots(extract.listing_links(landed), extract.product_details(landed)).drop("year").write.parquet(path)
+    lines = spark.read.parquet(path)
+    titles = resolve.chart_titles(lines)
+    urls = resolve.resolve_movie_url(titles, resolve.fuzzy_title_match(titles, api(spark, root)), extract.search_hits(landed))
+    return reviews.scores_as_of(lines.join(urls.select("title", "movie_url"), "title", "left"),
+                                extract.fetched_scores(landed))

@@ -33,6 +33,7 @@ QUERIES = {
     "known_for_lookup": catalog.known_for_lookup,
     "namesake_groups": catalog.namesake_groups,
     "lookup_id_by_title": catalog.lookup_id_by_title,
+    "catalog_title_candidates": resolution.catalog_title_candidates,
     "audit_keys": catalog.audit_keys,
     "latest_responses": pages.latest_responses,
     "parse_id_search_hits": pages.parse_id_search_hits,
@@ -56,7 +57,7 @@ QUERIES = {
 PLAN_ONLY = {
     **{k: v for k, v in QUERIES.items()
        if k not in {"chart_snapshots", "clean_chart_lines", "chart_history_backfill", "scd2_merge",
-                    "history_as_of",
+                    "history_as_of", "catalog_title_candidates",
                     "scd2_first_load", "snapshot_for_date", "chart_csv_export", "catalog_ingest",
                     "synopsis_refresh"}},
     "approx_distinct_titles": charts.approx_distinct_titles,
