@@ -65,7 +65,9 @@ def deduplicate(docs: DataFrame, folder: str, id_column: str = "doc_id",
     groups = written(marked.select("digest", "id").join(found, "digest"), f"{folder}/groups")
     hits = groups.where("copies > 1").select("id", "digest", "keep").distinct()
     texts = written(_of_rows(rows, hits).select("id", "keep", "digest", "text"), f"{folder}/hits")
-    stays = texts.where("id <=> keep").select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
+    # Written first, so that Spark can split the join where one text has very many copies.
+    stays = written(texts.where("id <=> keep").select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"]),
+                    f"{folder}/stays")
     other = texts.join(stays, "digest").where("text != kept_text").select("digest", "id", "text")
     if not other.isEmpty():
         groups = _regrouped(groups, rows, other.select("digest").distinct())
