@@ -9,6 +9,8 @@ arrived, row for row.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def merge_chart_stream(spark: SparkSession, stream: DataFrame, out: str,
         before = [s for s in steps if s.day < first]
         if before:  # else this run has applied nothing yet: stored steps are found by their input
             arrived = arrived.where(F.col("run_date") > F.lit(before[-1].day))
-        steps[:] = history_log.advance_history(spark, history, arrived, after=before)
+        # One write for all dates of the batch, as a restart repeats the whole batch anyway.
+        steps[:] = history_log.advance_history(spark, history, arrived, after=before, dates_at_once=sys.maxsize)
 
     run_until_drained(stream, handle, f"{out}/checkpoint", name)
     if not steps:  # nothing new has arrived
