@@ -1,35 +1,48 @@
 """Finding benchmark items inside documents, also where a few words were changed.
 
-Items and documents are compared as sequences of lower-cased words.  An item
-with at most ``e`` edits is cut into ``e + 1`` runs of words; an edit changes at
-most one of them, so wherever the item stands, one run stands there unchanged.
-Documents are searched for the runs by hash, and the exact edit distance around
-each run decides.  No item within its edits is missed, wherever the edits fall.
+Items and documents are compared as sequences of lower-cased words.  A random
+walk over a window reads one word a step and moves on or stays, as that word
+and step decide.  Two windows a few edits apart fall into step again after an
+edit, so their walks mostly read the same words: edit distance becomes Hamming
+distance.  Keys of a few sampled steps of several walks find the windows of
+documents that read like an item, and the exact edit distance decides.
+
+Windows begin at every word of a document and are as long as the item; items
+of over ``WINDOW`` words are looked for by windows of equal parts, of which one
+has at most its share of the edits.  Every walk has a key that an unchanged
+item always meets.  Of items with as many edits as allowed, over nine in ten are
+found wherever the edits fall.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.shared import written
+
 # An item counts as found when at most this share of its words is inserted, deleted or replaced.
 EDIT_SHARE = 0.2
-# Items of fewer words are common phrases and only count as found word for word.
-FEWEST_WORDS = 8
-# Words of a run that are hashed; of a longer run, its first ones.
-LONGEST_RUN = 8
-# Words of benchmark text held by a task at once; a larger benchmark is looked for in turns.
+# Words of the longest window, and the lengths for which steps are sampled; a window uses the next lower one.
+WINDOW, LENGTHS = 24, (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 19)
+# Walks over each window, keys of each walk, and the most steps that a key samples.
+WALKS, KEYS, SAMPLED = 6, 6, 3
+# Words of benchmark text held by the driver or a task at once; a larger benchmark is looked for in turns.
 WORDS_AT_ONCE = 4_000_000
-# Words of documents compared at once.
-BLOCK = 500_000
+# Words of documents compared at once, and those that walk together, which fit a processor's cache.
+BLOCK, ABREAST = 500_000, 1 << 14
+# Unknown words put before each document, where windows of items begin that lost their first words.
+MARGIN = 8
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words; each character counts as one.
 _UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
@@ -73,34 +86,58 @@ def nearest_end(item: list, words: list, anchored: bool = False) -> tuple[int, i
     return best
 
 
-def _run_keys(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the runs of ``length`` words from each start."""
-    keys = np.zeros(len(starts), np.uint64)
-    for step in range(length):
-        keys = (keys ^ text[starts + step]) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
-    return keys
+def _sampled_steps(length: int, walk: int) -> list[list[int]]:
+    """Steps of each key of a walk over windows of ``length`` words; short windows have fewer.
+
+    A walk needs two steps a word on average.  The first key keeps to as many
+    steps as there are words, which no walk can leave the window in.
+    """
+    rng = random.Random(length * 99 + walk)
+    return [sorted(rng.sample(range(steps), min(SAMPLED, 1 + length // 4)))
+            for steps in [length] + [2 * length] * (KEYS - 1)]
+
+
+def _bits(text: np.ndarray, walk: int) -> np.ndarray:
+    """64 random bits for every word, one for each step of a walk."""
+    bits = (text + np.uint64(walk + 1 << 40)) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return bits ^ bits >> np.uint64(32)
+
 
+def _walked(bits: np.ndarray, places: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """What walks from ``places`` read at every step, and where they end."""
+    seen = np.empty((steps, len(places)), np.uint64)
+    for step in range(steps):
+        np.take(bits, places, out=seen[step], mode="clip")
+        places = places + (seen[step] >> np.uint64(step) & np.uint64(1)).view(np.int64)
+    return seen, places
 
-class _Runs:
-    """Runs of equal length from the items, and where in its item each begins."""
 
-    def __init__(self, length: int, runs: list[tuple[int, int, np.ndarray]]):
-        self.length = length
-        items, begins, words = zip(*runs)
-        keys = _run_keys(np.concatenate(words), np.arange(len(runs)) * length, length)
+def _key(seen: np.ndarray, steps: list[int]) -> np.ndarray:
+    key = seen[steps[0]]
+    for step in steps[1:]:
+        key = key * np.uint64(5) + seen[step]
+    return key
+
+
+class _Samples:
+    """One key of every window of about the same length: sorted, with a table that rules out most others."""
+
+    def __init__(self, steps: list[int], keys: np.ndarray, windows: np.ndarray):
         order = np.argsort(keys, kind="stable")
-        self.keys, self.items, self.begins = keys[order], np.array(items)[order], np.array(begins)[order]
+        self.steps, self.keys, self.windows = steps, keys[order], windows[order]
+        self.shift = np.uint64(64 - min(len(keys).bit_length() + 8, 24))
+        self.taken = np.zeros(1 << 64 - int(self.shift), bool)
+        self.taken[self.keys >> self.shift] = True
 
-    def meetings(self, text: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place in ``text``, item and place in the item of every run that both have."""
-        starts = np.flatnonzero(known[self.length:] - known[:max(len(known) - self.length, 0)] == self.length)
-        mine = _run_keys(text, starts, self.length)
-        first = np.searchsorted(self.keys, mine)
-        hit = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == mine)
-        times = np.searchsorted(self.keys, mine[hit], "right") - first[hit]
-        place = np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        return np.repeat(starts[hit], times), self.items[place], self.begins[place]
+    def meetings(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Walks of ``seen`` and the windows that they share this key with."""
+        mine = _key(seen, self.steps)
+        hit = np.flatnonzero(self.taken[(mine >> self.shift).view(np.int64)])
+        first, last = (np.searchsorted(self.keys, mine[hit], side) for side in ("left", "right"))
+        times = last - first
+        place = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.repeat(hit, times), self.windows[place]
 
 
 class ItemFinder:
@@ -110,18 +147,40 @@ class ItemFinder:
         self.items = {k: words for k, words in enumerate(map(words_of, texts)) if words}
         self.edit_share = edit_share
         self.numbers: dict[str, int] = {}
-        runs = defaultdict(list)
+        windows, lengths, coded = [], [], []
         for k, words in self.items.items():
-            coded = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64)
-            parts = self.allowed(len(words)) + 1
+            numbers = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
+            parts = -(-len(words) // WINDOW)
             bounds = [len(words) * part // parts for part in range(parts + 1)]
             for begin, end in zip(bounds, bounds[1:]):
-                length = min(end - begin, LONGEST_RUN)
-                runs[length].append((k, begin, coded[begin:begin + length]))
-        self.runs = [_Runs(length, found) for length, found in runs.items()]
+                windows.append((k, begin))
+                lengths.append(end - begin)
+                coded.append(numbers[begin:end] + [0] * (WINDOW - end + begin))
+        self.windows = np.array(windows, np.int64).reshape(-1, 2)
+        self.lengths = np.array(lengths, np.int64)
+        self.coded = np.array(coded, np.uint32).reshape(-1, WINDOW)
+        self.fewest = self.lengths - np.floor(self.lengths * edit_share + 1e-9).astype(np.int64)
+        self.samples = [list(self._samples(walk)) for walk in range(WALKS)]
+        self.steps = 2 * max((s for s in LENGTHS if s <= max(lengths, default=0)), default=0)
+
+    def _samples(self, walk: int):
+        """Keys that a walk gives for the windows of each length."""
+        group = np.array([bisect_right(LENGTHS, n) - 1 for n in self.lengths.tolist()], np.int64)
+        for number in np.unique(group):
+            mine = np.flatnonzero(group == number)
+            text = np.pad(self.coded[mine], ((0, 0), (0, WINDOW))).astype(np.uint64).ravel()
+            starts = np.arange(len(mine)) * 2 * WINDOW
+            bits, steps = _bits(text, walk), 2 * LENGTHS[number]
+            seen, _ = _walked(bits, starts, steps)
+            moved = np.cumsum([row >> np.uint64(k) & np.uint64(1) for k, row in enumerate(seen)], axis=0)
+            for sampled in _sampled_steps(LENGTHS[number], walk):
+                last = sampled[-1]
+                inside = moved[last - 1] < self.lengths[mine] if last else np.ones(len(mine), bool)
+                if inside.any():
+                    yield _Samples(sampled, _key(seen, sampled)[inside], mine[inside])
 
     def allowed(self, words: int) -> int:
-        return math.floor(words * self.edit_share + 1e-9) if words >= FEWEST_WORDS else 0
+        return math.floor(words * self.edit_share + 1e-9)
 
     def find(self, texts: list[str | None]) -> list[list[tuple]]:
         """For each text its items: (item, edits, words, start, end), positions in characters."""
@@ -134,18 +193,49 @@ class ItemFinder:
                 begin, waiting, total = k + 1, [], 0
         return found
 
+    def _candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``text`` and the windows of items that read alike there."""
+        pairs = []
+        for walk, samples in enumerate(self.samples):
+            bits = _bits(text, walk)
+            for begin in range(0, len(text) if samples else 0, ABREAST):
+                seen, _ = _walked(bits, np.arange(begin, min(begin + ABREAST, len(text))), self.steps)
+                for sample in samples:
+                    starts, windows = sample.meetings(seen)
+                    if len(starts):
+                        pairs.append(np.unique((windows << 32) + starts + begin))
+        pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
+        places, windows = pairs & 0xFFFFFFFF, pairs >> 32
+        return places, windows
+
+    def _with_its_words(self, text: np.ndarray, places: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Whether so many of a window's words stand around its place that few edits can be enough."""
+        around = np.arange(-2 * MARGIN, WINDOW + 2 * MARGIN)
+        enough = np.zeros(len(places), bool)
+        for begin in range(0, len(places), 4096):
+            part = slice(begin, begin + 4096)
+            near = text.take(places[part, None] + around, mode="clip")
+            words = self.coded[windows[part]]
+            there = np.zeros(words.shape, bool)
+            for column in near.T:
+                there |= words == column[:, None]
+            enough[part] = (there & (words > 0)).sum(axis=1) >= self.fewest[windows[part]]
+        return enough
+
     def _found(self, texts: list, documents: list[list[str]]) -> list[list[tuple]]:
-        coded = [np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words)) for words in documents]
+        margin = np.zeros(MARGIN, np.uint64)
+        coded = [part for words in documents for part in (
+            margin, np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words)))]
         text = np.concatenate(coded)
-        known = np.concatenate([[0], np.cumsum(text > 0)])
-        offsets = np.cumsum([0] + [len(c) for c in coded])
+        offsets = np.cumsum([0] + [len(words) + MARGIN for words in documents])
+        places, windows = self._candidates(text)
+        likely = self._with_its_words(text.astype(np.uint32), places, windows)
+        places, (items, begins) = places[likely], self.windows[windows[likely]].T
+        owners = np.searchsorted(offsets, places, "right") - 1
+        starts = places - offsets[owners] - MARGIN - begins  # below 0 where a text lacks the item's opening
         pairs: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for runs in self.runs:
-            places, items, begins = runs.meetings(text, known)
-            owners = np.searchsorted(offsets, places, "right") - 1
-            starts = places - offsets[owners] - begins  # below 0 where a text lacks the item's opening
-            for owner, item, start in zip(owners.tolist(), items.tolist(), starts.tolist()):
-                pairs[owner, item].add(start)
+        for owner, item, start in zip(owners.tolist(), items.tolist(), starts.tolist()):
+            pairs[owner, item].add(start)
         found: list[list[tuple]] = [[] for _ in texts]
         for (owner, item), starts in sorted(pairs.items()):
             if place := self._verified(self.items[item], documents[owner], starts):
@@ -174,26 +264,33 @@ class ItemFinder:
         return None
 
 
-def items_found(text: Column, items: DataFrame, item_column: str = "item_id", item_text: str = "text",
-                edit_share: float = EDIT_SHARE) -> Column:
-    """Array column of the benchmark items in each whole text.
+def with_items_found(docs: DataFrame, items: DataFrame, folder: str, text_column: str = "text",
+                     item_column: str = "item_id", item_text: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
+    """Every row of ``docs`` as struct ``doc``, with the benchmark items in its whole text as array ``found``.
 
     Each entry has ``item`` (the benchmark's id), ``edits`` and ``words`` (of
     the item) and ``start`` and ``end`` of the passage in characters.  Null
-    and empty texts, and an empty benchmark, give empty arrays; items that
-    repeat are each reported.  The benchmark is read in parts of bounded size.
+    and empty texts, and an empty benchmark, give empty arrays; different ids
+    with the same text are each reported, rows that repeat both count once.
+
+    The benchmark is read in blocks of bounded size.  Where there are several,
+    the documents are written below ``folder`` after each, so that neither the
+    driver nor a task ever holds more than one.
     """
-    named = items.select(F.col(item_column).alias("item"), F.col(item_text).alias("text"))
+    named = items.select(F.col(item_column).alias("item"), F.col(item_text).alias("text")).distinct()
     size = named.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-size // (4 * WORDS_AT_ONCE)) or 1
+    blocks = -(-size // (4 * WORDS_AT_ONCE)) or 1
     kind = T.ArrayType(T.StructType([T.StructField("item", named.schema["item"].dataType)] + [
         T.StructField(name, T.IntegerType()) for name in ("edits", "words", "start", "end")]))
-    columns = []
-    for part in range(parts):
-        rows = named.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        names, finder = [r["item"] for r in rows], ItemFinder([r["text"] for r in rows], edit_share)
-        columns.append(_finding(names, finder, kind)(text))
-    return columns[0] if parts == 1 else F.concat(*columns)
+    searched = docs.select(F.struct("*").alias("doc"))
+    for block in range(blocks):
+        rows = named.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        finder = ItemFinder([r["text"] for r in rows], edit_share)
+        found = _finding([r["item"] for r in rows], finder, kind)(F.col("doc")[text_column])
+        searched = searched.select("doc", F.concat("found", found).alias("found") if block else found.alias("found"))
+        if block < blocks - 1:
+            searched = written(searched, f"{folder}/block={block}")
+    return searched
 
 
 def _finding(names: list, finder: ItemFinder, kind: T.ArrayType):

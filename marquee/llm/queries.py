@@ -45,8 +45,9 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document contains, with its edits and place."""
-    found = decontamination.items_found(F.col("text"), read_table(spark, root, "benchmark"))
-    hits = read_table(spark, root, "documents").select("doc_id", F.explode(found).alias("hit"))
+    found = decontamination.with_items_found(read_table(spark, root, "documents").select("doc_id", "text"),
+                                             read_table(spark, root, "benchmark"), run_dir(spark, "benchmark_leaks"))
+    hits = found.select("doc.doc_id", F.explode("found").alias("hit"))
     return hits.select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits", "hit.words",
                        "hit.start", "hit.end")
 

@@ -83,30 +83,53 @@ def test_leaks_with_edits_are_found_and_clean_texts_left_alone():
     assert not missed
 
 
-@pytest.mark.parametrize("length", [15, 30, 50, 59])
-@pytest.mark.parametrize("place", ["first", "middle", "last"])
-def test_items_are_found_wherever_their_edits_fall(length, place):
-    items = [words(100 + k, length) for k in range(40)]
+@pytest.mark.parametrize("length", [5, 10, 15, 20, 30, 59, 150])
+@pytest.mark.parametrize("place", ["first", "middle", "last", "spread"])
+def test_nine_in_ten_items_are_found_wherever_their_edits_fall(length, place):
+    items = [words(100 + k, length) for k in range(100)]
     edits = length // 5
-    at = {"first": 0, "middle": (length - edits) // 2, "last": length - edits}[place]
+    first = {"first": 0, "middle": (length - edits) // 2, "last": length - edits}.get(place)
+    rng = random.Random(3)
+    at = rng.sample(range(length), edits) if first is None else range(first, first + edits)
     finder = d.ItemFinder([" ".join(i) for i in items])
-    for changed in ([], ["edit"] * edits):  # left out, or reworded
-        quotes = [[*i[:at], *changed, *i[at + edits:]] for i in items]
-        inside = [" ".join([*words(1000 + k, 80), *q, *words(2000 + k, 80)]) for k, q in enumerate(quotes)]
-        for texts in (inside, [" ".join(q) for q in quotes]):
-            assert [[h[:3] for h in hits] for hits in finder.find(texts)] == [[(k, edits, length)] for k in range(40)]
+    for changed in ("", "edit"):  # left out, or reworded
+        quotes = [" ".join(changed if k in at else w for k, w in enumerate(i)) for i in items]
+        inside = [" ".join([*words(1000 + k, 80), q, *words(2000 + k, 80)]) for k, q in enumerate(quotes)]
+        for texts in (inside, quotes):
+            found = [[h[:3] for h in hits] for hits in finder.find(texts)]
+            for k, hits in enumerate(found):  # a word around the quote may happen to be one that was changed
+                assert not hits or hits == [(k, edits, length)] or hits == [
+                    (k, plain_edits(items[k], texts[k].split()), length)]
+            assert sum(map(bool, found)) >= 90
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 24, 25, 61])
+def test_unchanged_items_are_never_missed(length):
+    items = [[*words(k, length - 1), f"end{k}"] for k in range(300)]
+    finder = d.ItemFinder([" ".join(i) for i in items])
+    found = finder.find([" ".join([*words(1000 + k, k % 30), *i]) for k, i in enumerate(items)])
+    assert all((k, 0, length) in [h[:3] for h in hits] for k, hits in enumerate(found))
+
+
+def test_a_shared_opening_adds_no_comparisons(monkeypatch):
+    compared = []
+    monkeypatch.setattr(d, "nearest_end", lambda item, *_, **__: compared.append(item) or (len(item), 0))
+    finder = d.ItemFinder(["which of the following " + " ".join(words(k, 20)) for k in range(1000)])
+    finder.find(["which of the following " + " ".join(words(5000 + k, 60)) for k in range(100)])
+    assert len(compared) < 100
 
 
 @pytest.mark.parametrize("part", [d.WORDS_AT_ONCE, 30])
-def test_odd_texts_and_items(spark, odd_documents, odd_texts, monkeypatch, part):
+def test_odd_texts_and_items(spark, odd_documents, odd_texts, folder, monkeypatch, part):
     monkeypatch.setattr(d, "WORDS_AT_ONCE", part)
     base = words(1, 400)
     items = spark.createDataFrame([(1, None), (2, ""), (3, "one"), (4, " ".join(base[20:50])),
                                    (5, " ".join(base[20:50])), (None, " ".join(words(2, 60_000)[-25:]))],
                                   "item_id long, text string")
-    rows = odd_documents.select("doc_id", F.explode(d.items_found(F.col("text"), items)).alias("h")).collect()
+    found = d.with_items_found(odd_documents, items, folder)
+    rows = found.select("doc.doc_id", F.explode("found").alias("h")).collect()
     assert {(r["doc_id"], r["h"]["item"]) for r in rows} == {
         (k, i) for k in (4, 5, 6, 7) for i in (4, 5)} | {(11, None)} | {
         (k, 3) for k, text in enumerate(odd_texts) if "one" in (text or "").lower().split()}
-    none = odd_documents.select(F.size(d.items_found(F.col("text"), items.limit(0))).alias("n"))
+    none = d.with_items_found(odd_documents, items.limit(0), folder).select(F.size("found").alias("n"))
     assert {r["n"] for r in none.collect()} == {0}
