@@ -57,8 +57,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.items_found(F.col("text"), read_table(spark, sf_dir, "benchmark"))
-    return docs.where(F.size(found) == 0)
+    found = decontamination.with_items_found(docs, read_table(spark, sf_dir, "benchmark"), run_dir(spark, "benchmark_items"))
+    return found.where(F.size("found") == 0).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
