@@ -2,7 +2,8 @@
 
 Each round points every node at its smallest neighbour and drops what that
 makes redundant, so long chains shrink quickly and the number of links never
-grows.  Links of a busy node are joined, never gathered.
+grows.  Links of a busy node are joined, never gathered: each node's smallest
+neighbour is written first, so that Spark can split the join with its links.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from marquee.llm.shared import written
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, folder: str) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     around = both.select(F.col("high").alias("node"), F.col("low").alias("other"))
-    least = around.groupBy("node").agg(F.min("other").alias("least"))
+    least = written(around.groupBy("node").agg(F.min("other").alias("least")), folder)
     return (around.join(least, "node").where(F.col("other") > F.col("node"))
             .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
             .where(F.col("high") != F.col("low")).distinct())
@@ -46,5 +47,5 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     before, turn = None, 0
     while (now := _signature(links)) != before:
         before, turn = now, turn + 1
-        links = written(_small_star(_large_star(links)), f"{folder}/round={turn}")
+        links = written(_small_star(_large_star(links, f"{folder}/least={turn}")), f"{folder}/round={turn}")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, folder: str, id_column: str = "doc_id",
     roots = connected_components(linked_fingerprints(candidates, distance), f"{folder}/links")
     rooted = (groups.join(roots.withColumnRenamed("node", "print"), "print", "left")
               .select("print", "first", F.coalesce("root", "print").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
+    # Written first, so that Spark can split the join where one component has very many fingerprints.
+    smallest = written(rooted.groupBy("root").agg(F.min("first").alias("component")), f"{folder}/components")
     named = rooted.join(smallest, "root").select("print", "component")
     return marked.join(named, "print").select(
         F.col("id").alias(id_column), F.col("print").alias("fingerprint"),

@@ -254,17 +254,24 @@ def archive_pages(pages: DataFrame, folder: str, smallest_revisit: int = 0, page
     time = F.date_format(F.coalesce(F.col(time_column), F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = pages.select(F.col(page_column).alias("id"), F.col(url_column).alias("url"), time.alias("time"),
                         payload.alias("payload"), payload_digest(payload).alias("digest"))
-    firsts = rows.where(F.octet_length("payload") >= smallest_revisit).groupBy("digest").agg(F.min("id").alias("first"))
-    decided = rows.join(firsts, "digest", "left").select(
-        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("page"), "url", "time", "payload", "digest",
-        F.when(F.col("id") != F.col("first"), F.col("first").cast("string")).alias("first"))
+    # Decided on ids and digests alone, so that no task holds all copies of a payload.
+    digests = written(rows.select("id", "digest", (F.octet_length("payload") >= smallest_revisit).alias("may_revisit")),
+                      f"{folder}/digests")
+    firsts = written(digests.where("may_revisit").groupBy("digest").agg(F.min("id").alias("first")), f"{folder}/firsts")
+    revisits = written(digests.join(firsts, "digest").where("id != first").select(
+        F.col("id").alias("revisit"), F.col("digest").alias("known"), "first").distinct(), f"{folder}/revisits")
+    same = (F.col("id") == F.col("revisit")) & (F.col("digest") == F.col("known"))
+    decided = rows.join(revisits, same, "left").select(
+        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("page"), "url", "time",
+        F.when(F.col("first").isNull(), F.col("payload")).alias("payload"), "digest",
+        F.col("first").cast("string").alias("first"))
     listed = written(decided.mapInArrow(lambda b: _archived(b, uri), "name string, marks array<string>"),
                      f"{folder}/list")
     index = written(merged_index(listed, uri), f"{folder}/index")
-    read = written(listed.select("name").repartition("name").mapInArrow(
+    read = written(listed.select("name").repartition(max(1, listed.count())).mapInArrow(
         lambda b: _read_archives(b, uri), "page string, type string, bytes long, digest string, refers_to string"),
         f"{folder}/records")
-    sizes = read.where("type = 'response'").groupBy("digest").agg(F.max("bytes").alias("full"))
+    sizes = written(read.where("type = 'response'").groupBy("digest").agg(F.max("bytes").alias("full")), f"{folder}/sizes")
     places = index.groupBy("page").agg(F.min("position").alias("position"))
     return read.join(sizes, "digest").join(places, "page").select(
         F.col("page").try_cast(kind).alias(page_column), F.col("full").alias("payload_bytes"),

@@ -50,3 +50,15 @@ def test_archives_read_back(spark, folder, monkeypatch, fan_in):
 def test_empty_table(spark, folder):
     table = spark.createDataFrame([], "page_id long, url string, captured_at timestamp, html string")
     assert warc.archive_pages(table, folder).collect() == []
+
+
+def test_no_payload_is_dealt_by_digest(spark, folder):
+    """One payload on most pages is written once; a page id that repeats with other payloads keeps each."""
+    rows = [(k, "http://a.example", dt.datetime(2024, 1, 1), "Not found" if k % 10 else f"page {k}") for k in range(200)]
+    rows += [(7, "http://b.example", dt.datetime(2024, 1, 1), "other"), (None, None, None, "Not found"), (None, None, None, "new")]
+    table = spark.createDataFrame(rows, "page_id long, url string, captured_at timestamp, html string")
+    found = warc.archive_pages(table.repartition(4), folder).collect()
+    assert len(found) == len(rows)
+    copies = [r for r in found if r["payload_bytes"] == len("Not found")]
+    assert len(copies) == 181 and {r["refers_to"] for r in copies if r["record_type"] == "revisit"} == {1}
+    assert sorted((r["payload_bytes"], r["record_type"]) for r in found if r["page_id"] == 7) == [(5, "response"), (9, "revisit")]
