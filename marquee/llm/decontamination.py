@@ -104,19 +104,22 @@ def _bits(text: np.ndarray, walk: int) -> np.ndarray:
     return bits ^ bits >> np.uint64(32)
 
 
-def _walked(bits: np.ndarray, places: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """What walks from ``places`` read at every step, and where they end."""
-    seen = np.empty((steps, len(places)), np.uint64)
+def _walked(bits: np.ndarray, places: np.ndarray, steps: int) -> np.ndarray:
+    """What walks from ``places`` read at every step."""
+    seen, places = np.empty((steps, len(places)), np.uint64), places.copy()
     for step in range(steps):
         np.take(bits, places, out=seen[step], mode="clip")
-        places = places + (seen[step] >> np.uint64(step) & np.uint64(1)).view(np.int64)
-    return seen, places
+        moves = seen[step] >> np.uint64(step)
+        moves &= np.uint64(1)
+        places += moves.view(np.int64)
+    return seen
 
 
 def _key(seen: np.ndarray, steps: list[int]) -> np.ndarray:
-    key = seen[steps[0]]
+    key = seen[steps[0]].copy()
     for step in steps[1:]:
-        key = key * np.uint64(5) + seen[step]
+        key <<= np.uint64(1)
+        key += seen[step]
     return key
 
 
@@ -133,7 +136,9 @@ class _Samples:
     def meetings(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walks of ``seen`` and the windows that they share this key with."""
         mine = _key(seen, self.steps)
-        hit = np.flatnonzero(self.taken[(mine >> self.shift).view(np.int64)])
+        hit = np.flatnonzero(self.taken.take((mine >> self.shift).view(np.int64), mode="clip"))
+        if not len(hit):
+            return hit, hit
         first, last = (np.searchsorted(self.keys, mine[hit], side) for side in ("left", "right"))
         times = last - first
         place = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
@@ -171,7 +176,7 @@ class ItemFinder:
             text = np.pad(self.coded[mine], ((0, 0), (0, WINDOW))).astype(np.uint64).ravel()
             starts = np.arange(len(mine)) * 2 * WINDOW
             bits, steps = _bits(text, walk), 2 * LENGTHS[number]
-            seen, _ = _walked(bits, starts, steps)
+            seen = _walked(bits, starts, steps)
             moved = np.cumsum([row >> np.uint64(k) & np.uint64(1) for k, row in enumerate(seen)], axis=0)
             for sampled in _sampled_steps(LENGTHS[number], walk):
                 last = sampled[-1]
@@ -199,14 +204,13 @@ class ItemFinder:
         for walk, samples in enumerate(self.samples):
             bits = _bits(text, walk)
             for begin in range(0, len(text) if samples else 0, ABREAST):
-                seen, _ = _walked(bits, np.arange(begin, min(begin + ABREAST, len(text))), self.steps)
+                seen = _walked(bits, np.arange(begin, min(begin + ABREAST, len(text))), self.steps)
                 for sample in samples:
                     starts, windows = sample.meetings(seen)
                     if len(starts):
                         pairs.append(np.unique((windows << 32) + starts + begin))
         pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-        places, windows = pairs & 0xFFFFFFFF, pairs >> 32
-        return places, windows
+        return pairs & 0xFFFFFFFF, pairs >> 32
 
     def _with_its_words(self, text: np.ndarray, places: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Whether so many of a window's words stand around its place that few edits can be enough."""
@@ -299,4 +303,4 @@ def _finding(names: list, finder: ItemFinder, kind: T.ArrayType):
         return pd.Series([[dict(zip(kind.elementType.names, (names[item], *rest))) for item, *rest in hits]
                           for hits in finder.find(texts.tolist())], dtype=object)
 
-    return find
+    return find.asNondeterministic()  # or Spark searches again for each filter on what was found
