@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog_ops, audit
+from marquee.operators import audit, catalog_ops, collaboration
 from marquee.session import run_dir
 from marquee.sources import catalog
 from marquee.sources.tables import CATALOG_DUMPS, read_table
@@ -85,6 +85,14 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                         conform_titles(spark, root))
 
 
+def collaboration_distance(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """Everyone in the credits with their distance in shared titles from ``start``, by default the busiest person."""
+    credits = conform_principals(spark, root)
+    start = start or collaboration.busiest_person(credits)
+    reached = collaboration.distances(spark, credits, start, run_dir(spark, "collaboration"))
+    return collaboration.collaboration_distance(credits, conform_people(spark, root), reached)
+
+
 def audit_keys(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key violations of the conformed catalog tables, per table and rule."""
     return audit.audit_keys({

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import chart_stats, history_log, scd2, snapshots as snaps
+from marquee.operators import chart_patterns, chart_stats, history_log, scd2, snapshots as snaps
 from marquee.session import run_dir, state_dir
 from marquee.sources import chart_files
 from marquee.sources.tables import read_table
@@ -245,6 +245,25 @@ def stale_stores(spark: SparkSession, root: str) -> DataFrame:
     return chart_stats.stale_stores(newest_run_date(spark, root), rows, current)
 
 
+# ------------------------------------------------------------------ patterns
+
+# Least share of all charts that must hold both titles of a pair.
+PAIR_SUPPORT = 0.01
+# Total rank distance that a further level must save.
+SHIFT_PENALTY = 40
+
+
+def titles_charting_together(spark: SparkSession, root: str, support: float = PAIR_SUPPORT) -> DataFrame:
+    """Pairs of titles that share charts, with how much more often than chance they do."""
+    rows = staged(spark, "titles_charting_together")(snapshots_of(spark, root))
+    return chart_patterns.charting_together(rows, support)
+
+
+def rank_shift_dates(spark: SparkSession, root: str, penalty: int = SHIFT_PENALTY) -> DataFrame:
+    """Dates on which a title's rank on a store's chart moved to a lasting new level."""
+    return chart_patterns.rank_shifts(snapshots_of(spark, root), penalty)
+
+
 # ------------------------------------------------------------------ approximate
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
