@@ -24,6 +24,31 @@ def test_ngram_counts_equal_a_plain_count():
     assert {text(int(g)): int(n) for g, n in zip(grams, counts)} == plain
 
 
+def plain_profile(texts, size):
+    """The most frequent n-grams of some texts, equally frequent ones by their characters."""
+    counts: Counter = Counter()
+    for text in texts:
+        padded = f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} "
+        counts.update(padded[i:i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+    del counts[" "]
+    # Shorter n-grams come first among equally frequent ones.
+    return sorted(counts, key=lambda g: (-counts[g], len(g), g))[:size]
+
+
+def test_profiles_and_distances_equal_a_plain_version(spark):
+    size = 40
+    texts = {f"l{k}": [" ".join(words(10 * k + j, 25)) for j in range(3)] for k in range(4)}
+    rows = [(t, k) for k, own in texts.items() for t in own]
+    found = language_id.learn(spark.createDataFrame(rows, "text string, lang string"), size=size)
+    plain = {k: plain_profile(own, size) for k, own in texts.items()}
+    for text in [t for own in texts.values() for t in own] + [" ".join(words(k, 12)) for k in range(500, 520)] + ["a", "zz é"]:
+        own = plain_profile([text], size)
+        apart = {k: sum(abs(p.index(g) - i) if g in p else size for i, g in enumerate(own)) for k, p in plain.items()}
+        nearest = min(apart, key=lambda k: (apart[k], k))
+        language, score = found.predict(text)
+        assert language == nearest and abs(score - (1 - apart[nearest] / (size * len(own)))) < 1e-12
+
+
 def test_blocks_of_a_long_text_add_up(monkeypatch):
     text = "the quick brown fox " * 500
     whole = dict(zip(*map(list, language_id.ngram_counts(text))))
