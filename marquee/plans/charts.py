@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import chart_patterns, chart_stats, history_log, scd2, snapshots as snaps
+from marquee.operators import chart_patterns, chart_stats, exit_risk, history_log, scd2, snapshots as snaps
 from marquee.session import run_dir, state_dir
 from marquee.sources import chart_files
 from marquee.sources.tables import read_table
@@ -251,6 +251,7 @@ def stale_stores(spark: SparkSession, root: str) -> DataFrame:
 PAIR_SUPPORT = 0.01
 # Total rank distance that a further level must save.
 SHIFT_PENALTY = 40
+EXIT_RISK_SINCE = dt.date(2024, 7, 1)
 
 
 def titles_charting_together(spark: SparkSession, root: str, support: float = PAIR_SUPPORT) -> DataFrame:
@@ -264,6 +265,11 @@ def rank_shift_dates(spark: SparkSession, root: str, penalty: int = SHIFT_PENALT
     return chart_patterns.rank_shifts(snapshots_of(spark, root), penalty)
 
 
+def chart_exit_risk(spark: SparkSession, root: str, since: dt.date = EXIT_RISK_SINCE) -> DataFrame:
+    """How likely each title charting from ``since`` on is gone from the store's next chart."""
+    return exit_risk.exit_risk(staged(spark, "chart_exit_risk")(snapshots_of(spark, root)), since)
+
+
 # ------------------------------------------------------------------ approximate
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
