@@ -23,7 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import shared_folder, written
+from marquee.llm.shared import written
+from marquee.session import shared_folder
 from marquee.llm.tokens import encoder
 
 BLOCK = 256

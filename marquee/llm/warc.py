@@ -27,7 +27,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import shared_folder, written
+from marquee.llm.shared import written
+from marquee.session import shared_folder
 
 # Runs merged by one tree, captures in a row group of a run, and captures in a merging task's range.
 FAN_IN, GROUP_ROWS, RANGE_ROWS = 64, 4096, 500_000

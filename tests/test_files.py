@@ -175,3 +175,12 @@ def test_older_chart_lines_keep_quoted_breaks_and_empty_rows(spark, tmp_path):
     day = dt.date(2024, 1, 2)
     assert [tuple(r) for r in rows.orderBy("ordering").collect()] == [
         (7, day, 1, 'A, "B"', 1999, "One\nline"), (7, day, 2, None, None, None), (7, day, 3, "C", None, "Two")]
+
+
+def test_a_chart_has_one_file_of_a_fixed_name(spark, tmp_path):
+    # Made-up charts; writing one again leaves a single file.
+    rows = spark.createDataFrame([(s, dt.date(2024, 1, 1), 1, "A", 2001) for s in (1, 2, None)], CSV_SCHEMA)
+    for _ in range(2):
+        chart_files.write_chart_csv(rows, str(tmp_path / "csv"))
+    files = sorted(p.relative_to(tmp_path / "csv").as_posix() for p in (tmp_path / "csv").rglob("*") if p.is_file())
+    assert files == [f"store_id={s}/run_date=2024-01-01/chart.csv" for s in ("1", "2", "__HIVE_DEFAULT_PARTITION__")]
