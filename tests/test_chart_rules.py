@@ -65,3 +65,13 @@ def test_stale_store_counts_weeks_and_current_rows(spark):
     current = scd2.current_rows(scd2.history_from_snapshots(rows))
     got = [tuple(r) for r in chart_stats.stale_stores(D2, rows, current).collect()]
     assert got == [(2, D1, 1, 1)]
+
+
+def test_trimming_equals_pythons_strip(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.text import strip_ws
+    texts = [f"{chr(k)}a{chr(k)}b{chr(k)}" for k in range(1, 0x3100)] + ["", " ", "\n 　"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.s for r in df.select(strip_ws(F.col("t")).alias("s")).collect()] == [t.strip() for t in texts]
+    assert "regexp" not in str(strip_ws("t"))
