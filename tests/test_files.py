@@ -184,3 +184,11 @@ def test_a_chart_has_one_file_of_a_fixed_name(spark, tmp_path):
         chart_files.write_chart_csv(rows, str(tmp_path / "csv"))
     files = sorted(p.relative_to(tmp_path / "csv").as_posix() for p in (tmp_path / "csv").rglob("*") if p.is_file())
     assert files == [f"store_id={s}/run_date=2024-01-01/chart.csv" for s in ("1", "2", "__HIVE_DEFAULT_PARTITION__")]
+
+
+def test_chart_files_keep_the_order_asked_for(spark, tmp_path):
+    # Made-up chart lines, the last one first.
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2, None, 2002), (1, dt.date(2024, 1, 1), 1, 'A, "B"', 2001)], CSV_SCHEMA)
+    chart_files.write_chart_files(rows, str(tmp_path), ["title", "year"], ["ordering"], emptyValue="")
+    text = (tmp_path / "store_id=1" / "run_date=2024-01-01" / "chart.csv").read_text(encoding="utf-8")
+    assert text == 'title,year\n"A, ""B""",2001\n,2002\n'
