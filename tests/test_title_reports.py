@@ -85,3 +85,10 @@ def test_a_common_word_brings_no_pairs_together(spark):
     openings = name_search._openings(names.withColumnRenamed("name", "text"), rarity.withColumnRenamed("count", "names"), 0.6)
     hottest = openings.groupBy("gram").count().orderBy("count", ascending=False).first()
     assert hottest["count"] < 300
+
+
+def test_grams_have_codes_of_their_own(spark):
+    texts = ["a", "aa", "aaa", "a\0", "\0a", "ab", "ba", "abc", "cba", "\U0010ffff" * 3, "é", "e"]
+    df = spark.createDataFrame([(t,) for t in texts], "gram string")
+    codes = [r.code for r in df.select(name_search._code("gram").alias("code")).collect()]
+    assert len(set(codes)) == len(texts) and min(codes) > 0
