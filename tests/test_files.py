@@ -192,3 +192,17 @@ def test_chart_files_keep_the_order_asked_for(spark, tmp_path):
     chart_files.write_chart_files(rows, str(tmp_path), ["title", "year"], ["ordering"], emptyValue="")
     text = (tmp_path / "store_id=1" / "run_date=2024-01-01" / "chart.csv").read_text(encoding="utf-8")
     assert text == 'title,year\n"A, ""B""",2001\n,2002\n'
+
+
+def test_charts_named_by_date_share_the_folder_of_their_store(spark, tmp_path):
+    # Made-up chart lines, one chart without a date.
+    rows = spark.createDataFrame([(1, "2024-01-01", 1, "A"), (1, "2024-01-01", 2, "B"), (1, "2024-01-08", 1, "C"),
+                                  (2, None, 1, "D")], "store_id bigint, run_date string, ordering int, title string")
+    rows = rows.selectExpr("store_id", "cast(run_date as date) run_date", "ordering", "title", "'1999' year", "'' synopsis")
+    chart_files.write_chart_files(rows, str(tmp_path), ["title", "year", "synopsis"], ["ordering"], dated_names=True)
+    assert sorted(str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*.csv")) == [
+        "store_id=1/2024-01-01.csv", "store_id=1/2024-01-08.csv", "store_id=2/undated.csv"]
+    back = chart_files.read_legacy_chart_csv(spark, str(tmp_path)).selectExpr(
+        "store_id", "cast(run_date as string)", "ordering", "title").collect()
+    assert sorted(map(tuple, back), key=str) == [
+        (1, "2024-01-01", 1, "A"), (1, "2024-01-01", 2, "B"), (1, "2024-01-08", 1, "C"), (2, None, 1, "D")]
