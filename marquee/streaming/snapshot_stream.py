@@ -17,7 +17,7 @@ from marquee.streaming.common import run_until_drained, table_stream
 
 def append_captures(batch: DataFrame, out: str) -> None:
     """Add the latest captures among the batch's rows to ``out``/captures."""
-    rows = snaps.latest_captures(batch.select(*snaps.RAW_COLUMNS)).distinct()
+    rows = snaps.distinct_rows(snaps.latest_captures(batch))
     rows.write.mode("append").parquet(f"{out}/captures")
 
 

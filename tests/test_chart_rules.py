@@ -75,3 +75,11 @@ def test_trimming_equals_pythons_strip(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r.s for r in df.select(strip_ws(F.col("t")).alias("s")).collect()] == [t.strip() for t in texts]
     assert "regexp" not in str(strip_ws("t"))
+
+
+def test_whole_rows_are_reduced_only_after_they_are_dealt(spark):
+    """A task that reads a large part of the table must not keep all its rows to compare them."""
+    rows = spark.createDataFrame([(1, D1, 1, 7, "A", "1999", None, EARLY)], SCHEMA)
+    for reduced in (snaps.distinct_rows(rows), snaps._kept_rows(rows)):
+        plan = reduced._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan and plan.rindex("Aggregate") < plan.rindex("Exchange")
