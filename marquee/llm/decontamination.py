@@ -7,9 +7,10 @@ edit, so their walks mostly read the same words: edit distance becomes Hamming
 distance.  Keys of a few sampled steps of several walks find the windows of
 documents that read like an item, and the exact edit distance decides.
 
-Windows begin at every word of a document and are as long as the item; items
-of over ``WINDOW`` words are looked for by windows of equal parts, of which one
-has at most its share of the edits.  Every walk has a key that an unchanged
+Windows begin at every word of a document near which one of an item's rarest
+words stands (elsewhere too many would be missing) and are as long as the item;
+items of over ``WINDOW`` words are looked for by windows of equal parts, of which
+one has at most its share of the edits.  Every walk has a key that an unchanged
 item always meets.  Of items with as many edits as allowed, over nine in ten are
 found wherever the edits fall.
 """
@@ -43,6 +44,8 @@ WORDS_AT_ONCE = 4_000_000
 BLOCK, ABREAST = 500_000, 1 << 14
 # Unknown words put before each document, where windows of items begin that lost their first words.
 MARGIN = 8
+# Words before and after a place among which a window's own words are looked for.
+BEFORE, AFTER = 2 * MARGIN, WINDOW + 2 * MARGIN
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words; each character counts as one.
 _UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
@@ -198,23 +201,40 @@ class ItemFinder:
                 begin, waiting, total = k + 1, [], 0
         return found
 
+    def _promising(self, text: np.ndarray) -> np.ndarray:
+        """Places in ``text`` where any window can have enough of its words around.
+
+        A window may lack as many words as its edits.  So one of its rarest,
+        taken one more than that, stands near wherever the window is found.
+        """
+        times = np.bincount(text.view(np.int64), minlength=len(self.numbers) + 1)
+        often = np.where(self.coded > 0, times[self.coded], len(text) + 1)
+        rarest = np.take_along_axis(self.coded, np.argsort(often, axis=1), axis=1)
+        telling = np.zeros(len(times), bool)
+        telling[rarest[np.arange(WINDOW) <= (self.lengths - self.fewest)[:, None]]] = True
+        telling[0] = False
+        so_far = np.concatenate([np.zeros(BEFORE + 1, np.int64), np.cumsum(telling[text])])
+        so_far = np.pad(so_far, (0, AFTER), "edge")
+        return np.flatnonzero(so_far[BEFORE + AFTER:][:len(text)] > so_far[:len(text)])
+
     def _candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``text`` and the windows of items that read alike there."""
-        pairs = []
+        pairs, promising = [], self._promising(text)
         for walk, samples in enumerate(self.samples):
             bits = _bits(text, walk)
-            for begin in range(0, len(text) if samples else 0, ABREAST):
-                seen = _walked(bits, np.arange(begin, min(begin + ABREAST, len(text))), self.steps)
+            for begin in range(0, len(promising) if samples else 0, ABREAST):
+                places = promising[begin:begin + ABREAST]
+                seen = _walked(bits, places, self.steps)
                 for sample in samples:
                     starts, windows = sample.meetings(seen)
                     if len(starts):
-                        pairs.append(np.unique((windows << 32) + starts + begin))
+                        pairs.append(np.unique((windows << 32) + places[starts]))
         pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
         return pairs & 0xFFFFFFFF, pairs >> 32
 
     def _with_its_words(self, text: np.ndarray, places: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Whether so many of a window's words stand around its place that few edits can be enough."""
-        around = np.arange(-2 * MARGIN, WINDOW + 2 * MARGIN)
+        around = np.arange(-BEFORE, AFTER)
         enough = np.zeros(len(places), bool)
         for begin in range(0, len(places), 4096):
             part = slice(begin, begin + 4096)

@@ -119,6 +119,21 @@ def test_a_shared_opening_adds_no_comparisons(monkeypatch):
     assert len(compared) < 100
 
 
+def test_walks_begin_only_near_rare_words_and_miss_nothing(monkeypatch):
+    walked, rng, plain = [], random.Random(4), d._walked
+    items = [[w for rare in words(k, 15) for w in (rng.choice(["the", "of", "and"]), rare)] for k in range(30)]
+    texts = [rng.choices(["the", "of", "and"], k=500) for _ in items]
+    for text, item in zip(texts, items):
+        text[rng.randrange(500):0] = edited(item, 3, rng)
+    finder = d.ItemFinder([" ".join(i) for i in items])
+    texts = [" ".join(t) for t in texts]
+    monkeypatch.setattr(d, "_walked", lambda bits, places, steps: walked.append(len(places)) or plain(bits, places, steps))
+    found = finder.find(texts)
+    assert sum(walked) < d.WALKS * 30 * 530 / 3
+    monkeypatch.setattr(finder, "_promising", lambda text: d.np.arange(len(text)))
+    assert found == finder.find(texts) and all(found)
+
+
 @pytest.mark.parametrize("part", [d.WORDS_AT_ONCE, 30])
 def test_odd_texts_and_items(spark, odd_documents, odd_texts, folder, monkeypatch, part):
     monkeypatch.setattr(d, "WORDS_AT_ONCE", part)
