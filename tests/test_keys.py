@@ -33,3 +33,9 @@ def test_nested_rank_buckets(spark):
     got = surrogate_keys(df, "k", order_by=order, bucket_by=["d", rank_band("r"), "r"])
     want = df.withColumn("k", F.row_number().over(Window.orderBy(*order)))
     assert rows_by_key(got) == rows_by_key(want)
+
+
+def test_rows_are_numbered_once(spark):
+    df = spark.range(100).select("id", (F.col("id") % 5).alias("b"))
+    plan = surrogate_keys(df, "k", order_by=["b", "id"], bucket_by=["b"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("row_number()") == 1
